@@ -143,10 +143,19 @@ def normalize_label_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", folded)
 
 
-@F.pandas_udf(StringType())
-def normalize_label(values: pd.Series) -> pd.Series:
-    """Vectorised ``normalize_label_text`` for a string column.
+def normalize_label(c: Column | str) -> Column:
+    """Vectorised ``normalize_label_text`` over a string column (a pandas UDF).
 
     Spark has no Unicode normalisation function, so this runs in Python; callers
-    apply it to distinct values after aggregating, never to every input row."""
-    return values.map(normalize_label_text, na_action="ignore")
+    apply it to distinct values after aggregating, never to every input row.
+    The function is built here, as a closure, so it is shipped to the Python
+    workers by value and they need nothing but the standard library."""
+
+    def fold(values: pd.Series) -> pd.Series:
+        def one(value: str) -> str:
+            folded = unicodedata.normalize("NFC", value).strip().upper()
+            return unicodedata.normalize("NFC", folded)
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, StringType())(_col(c))

@@ -57,6 +57,7 @@ def normalized_daily_counts(snapshots: DataFrame) -> DataFrame:
         exact.withColumn(CATEGORY, normalize_label(F.col(CATEGORY)))
         .groupBy(CATEGORY, "insert_date")
         .agg(F.sum("count").cast("bigint").alias("count"))
+        .select(CATEGORY, "count", "insert_date")
     )
 
 
