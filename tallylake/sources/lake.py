@@ -227,7 +227,7 @@ def publish_partitions(
         .partitionBy(date_column)
         .parquet(stage_root)
     )
-    present = {r[0] for r in scoped.select(date_column).distinct().collect()}
+    present = {str(r[0]) for r in scoped.select(date_column).distinct().collect()}
     for d in dates:
         if d not in present:
             publish_partition(result.limit(0), stage_root, d, date_column)
