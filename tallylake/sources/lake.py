@@ -161,19 +161,17 @@ def scan_extract(
 ) -> DataFrame:
     """Read header CSV files as text columns bound by header name.
 
-    Raises ``ExtractError`` for a zero-byte file or when a required column is
-    missing.  Every file's header is checked against the first one
+    Raises ``ExtractError`` when the extract is empty (a zero-byte file has no
+    header; Spark's file sources skip zero-byte files beside others) or when a
+    required column is missing.  Every file's header is checked against the first one
     (``enforceSchema=false``), so files with different or reordered headers fail
     the read instead of binding values to the wrong columns."""
     try:
-        files = list_files(spark, path)
-        empty = files.where(F.col("length") == 0).select("path").limit(1).collect()
+        columns = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
     except AnalysisException as exc:
         raise ExtractError(f"no extract files at {path}") from exc
-    if empty:
-        raise ExtractError(f"zero-byte extract file: {empty[0]['path']}")
-    probe = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    columns = probe.columns
+    if not columns:
+        raise ExtractError(f"extract at {path} is empty: a zero-byte file has no header")
     missing = [c for c in required if c not in columns]
     if missing:
         raise ExtractError(f"extract at {path} has no column(s) {missing}; header is {columns}")

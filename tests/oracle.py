@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 from collections import Counter
 
@@ -64,3 +66,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             f"{len(actual)} rows vs {len(expected)} expected; "
             f"missing (first 10): {missing}; unexpected (first 10): {extra}"
         )
+
+
+def explain_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df`` as printed by ``DataFrame.explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
