@@ -141,19 +141,6 @@ def land_extracts(extracts: DataFrame, raw_root: str, date_column: str = "run_da
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files under ``path`` (recursively) with their sizes: ``path``, ``length``.
-
-    Uses the ``binaryFile`` source with the content column pruned, so nothing but
-    the listing is read."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "length")
-    )
-
-
 def scan_extract(
     spark: SparkSession,
     path: str,
