@@ -180,3 +180,45 @@ def land_current_extract(snapshots: DataFrame, lake: Lake, run_date: str) -> boo
         return False
     lk.land_extract(rows.drop("run_date"), lake.raw(TRACKER), run_date)
     return True
+
+
+def raw_landed_dates(spark: SparkSession, raw_root: str) -> list[str]:
+    """Run dates that have a landed extract in the raw zone."""
+    return _dates(lk.read_raw_zone(spark, raw_root, required=(CATEGORY,)), "run_date")
+
+
+def backfill_from_raw(
+    spark: SparkSession,
+    raw_root: str,
+    stage_root: str,
+    ledger_root: str,
+    first: str | None = None,
+    last: str | None = None,
+    only: Sequence[str] | None = None,
+    job: str = "backfill",
+) -> list[str]:
+    """Publish the landed run dates of the raw zone in one pass.
+
+    Each date's folder holds exactly its current landing, so every row counts.
+    ``first``/``last`` bound the range; ``only`` restricts to listed dates."""
+    raw = lk.read_raw_zone(spark, raw_root, required=(CATEGORY,))
+    if first is not None:
+        raw = raw.where(F.col("run_date") >= validate_run_date(first))
+    if last is not None:
+        raw = raw.where(F.col("run_date") <= validate_run_date(last))
+    if only is not None:
+        raw = raw.where(F.col("run_date").isin(list(only)))
+    dates = _dates(raw.select("run_date"), "run_date")
+    if dates:
+        lk.publish_partitions(daily_counts(raw), stage_root, dates)
+        lk.record_commits(spark, ledger_root, dates, job)
+    return dates
+
+
+def catch_up_from_raw(spark: SparkSession, raw_root: str, stage_root: str, ledger_root: str) -> list[str]:
+    """Publish the raw zone's landed dates that have no completed publish."""
+    done = {r[0] for r in lk.committed_dates(spark, ledger_root).collect()}
+    missing = [d for d in raw_landed_dates(spark, raw_root) if d not in done]
+    if not missing:
+        return []
+    return backfill_from_raw(spark, raw_root, stage_root, ledger_root, only=missing, job="catch_up")

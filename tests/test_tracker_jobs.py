@@ -243,3 +243,28 @@ def test_daily_tracker_plan_reads_one_column_without_python(spark, scratch_dir):
 
 def test_tables_folder_layout(tables_small):
     assert tb.table_path(tables_small, "loan_snapshots").endswith("sf0.001/loan_snapshots.parquet")
+
+
+def test_raw_zone_catch_up_and_command_line(spark, scratch_dir):
+    from tallylake.plans import cli
+
+    lake = Lake(scratch_dir)
+    stage, ledger = lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)
+    write_extract(lake, "2024-01-01", "loan_id,loan_category\n1,HOME\n")
+    write_extract(lake, "2024-01-02", "loan_id,loan_category\n1,HOME\n2,CAR\n")
+    assert tj.catch_up_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger) == ["2024-01-01", "2024-01-02"]
+    assert tj.catch_up_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger) == []
+    incoming = os.path.join(scratch_dir, "incoming.csv")
+    with open(incoming, "w", encoding="utf-8") as f:
+        f.write("loan_id,loan_category\n1,GOLD\n")
+    cli.main(["land", "--lake", scratch_dir, "--extract", incoming, "--run-date", "2024-01-03"])
+    cli.main(["catch-up", "--lake", scratch_dir])
+    cli.main(["daily", "--lake", scratch_dir, "--run-date", "2024-01-01"])
+    assert history_rows(lk.read_stage(spark, stage)) == [
+        ("CAR", 1, "2024-01-02"),
+        ("GOLD", 1, "2024-01-03"),
+        ("HOME", 1, "2024-01-01"),
+        ("HOME", 1, "2024-01-02"),
+    ]
+    with pytest.raises(RunDateError):
+        cli.main(["daily", "--lake", scratch_dir, "--run-date", "2024-13-01"])
