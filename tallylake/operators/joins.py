@@ -25,15 +25,13 @@ def join_small(
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only if it is small."""
-    side = F.broadcast(small) if small.count() <= max_broadcast_rows else small
+    """Join ``large`` with ``small``, broadcasting ``small`` only if it is small.
+
+    A side built from driver-side rows (a local relation) already sits in
+    driver memory, so its size is known and it is broadcast without a count."""
+    if small.isLocal():
+        side = F.broadcast(small)
+    else:
+        side = F.broadcast(small) if small.count() <= max_broadcast_rows else small
     return large.join(side, on, how)
 
-
-def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Join condition equating columns of the same name, with NULL equal to NULL."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

@@ -6,17 +6,23 @@ greatest ``landed_at`` of the run date) replaces the earlier ones.  Almost every
 loan report therefore starts from ``current_rows``: the rows of the latest
 landing of each run date.
 
-The landing list is tiny next to the rows (one entry per landed file), so it is
-aggregated first and joined back with a size-checked broadcast; the large table
-is never shuffled to find its latest landing.
+The landing list is tiny next to the rows: one entry per landed file, at most a
+few per calendar day.  It is aggregated from two columns, brought to the driver
+as a short list (checked against a size limit) and joined back as a broadcast
+side, so the large table is read once and never shuffled to find its latest
+landing.  Above the limit the same join runs as a shuffle join instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import join_small
+# Landings or dates below which the list is planned on the driver and broadcast.
+MAX_LISTED = 100_000
+
+LANDING_SCHEMA = "run_date string, landed_at timestamp_ntz"
+STEP_SCHEMA = "run_date string, previous_run_date string, date_index int"
 
 
 def landings(snapshots: DataFrame) -> DataFrame:
@@ -29,9 +35,29 @@ def latest_landings(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("run_date").agg(F.max("landed_at").alias("landed_at"))
 
 
-def current_rows(snapshots: DataFrame) -> DataFrame:
-    """Rows of the latest landing of each run date, all columns unchanged."""
-    kept = join_small(snapshots, latest_landings(snapshots), ["run_date", "landed_at"], "left_semi")
+def _short_list(df: DataFrame) -> list[Row] | None:
+    """Collect ``df`` if it has at most ``MAX_LISTED`` rows, else None."""
+    rows = df.limit(MAX_LISTED + 1).collect()
+    return rows if len(rows) <= MAX_LISTED else None
+
+
+def latest_landing_list(snapshots: DataFrame) -> list[Row] | None:
+    """The latest landing of each run date as a short driver-side list, or None
+    when there are too many landings to list."""
+    return _short_list(latest_landings(snapshots))
+
+
+def current_rows(snapshots: DataFrame, latest: list[Row] | None = None) -> DataFrame:
+    """Rows of the latest landing of each run date, all columns unchanged.
+
+    ``latest`` may pass a landing list already collected for this input."""
+    if latest is None:
+        latest = latest_landing_list(snapshots)
+    if latest is None:
+        side = latest_landings(snapshots)
+    else:
+        side = F.broadcast(snapshots.sparkSession.createDataFrame(latest, LANDING_SCHEMA))
+    kept = snapshots.join(side, ["run_date", "landed_at"], "left_semi")
     return kept.select(*snapshots.columns)
 
 
@@ -45,12 +71,17 @@ def landed_date_steps(snapshots: DataFrame) -> DataFrame:
 
     Columns ``run_date``, ``previous_run_date`` (NULL for the first landed date)
     and ``date_index`` (1 for the first landed date).  The previous date is the
-    greatest landed date before, not the calendar day before.  The input of the
-    window is the distinct date list, one row per calendar day at most.
-    """
-    order = Window.orderBy("run_date")
-    return landed_dates(snapshots).select(
-        "run_date",
-        F.lag("run_date").over(order).alias("previous_run_date"),
-        F.row_number().over(order).alias("date_index"),
-    )
+    greatest landed date before, not the calendar day before.  The date list is
+    numbered on the driver when it is short (one entry per calendar day), else
+    by a window over the distinct dates."""
+    dates = _short_list(landed_dates(snapshots))
+    if dates is None:
+        order = Window.orderBy("run_date")
+        return landed_dates(snapshots).select(
+            "run_date",
+            F.lag("run_date").over(order).alias("previous_run_date"),
+            F.row_number().over(order).alias("date_index"),
+        )
+    ordered = sorted(r[0] for r in dates if r[0] is not None)
+    steps = [(d, ordered[i - 1] if i else None, i + 1) for i, d in enumerate(ordered)]
+    return F.broadcast(snapshots.sparkSession.createDataFrame(steps, STEP_SCHEMA))

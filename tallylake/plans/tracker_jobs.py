@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.landings import current_rows, landed_dates
+from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list
 from tallylake.operators.tracker import (
     CATEGORY,
     category_count,
@@ -85,12 +85,15 @@ def publish_counts(
     ledger_root: str,
     dates: Sequence[str],
     job: str,
+    latest: list | None = None,
 ) -> None:
-    """Publish the current-landing counts of ``dates`` in one pass and log them."""
+    """Publish the current-landing counts of ``dates`` in one pass and log them.
+
+    ``latest`` may pass the landing list of ``snapshots`` if already collected."""
     if not dates:
         return
-    rows = current_rows(snapshots.where(F.col("run_date").isin(list(dates))))
-    lk.publish_partitions(daily_counts(rows), stage_root, dates)
+    scoped = snapshots.where(F.col("run_date").isin(list(dates)))
+    lk.publish_partitions(daily_counts(current_rows(scoped, latest)), stage_root, dates)
     lk.record_commits(spark, ledger_root, dates, job)
 
 
@@ -112,8 +115,12 @@ def backfill(
         scoped = scoped.where(F.col("run_date") >= validate_run_date(first))
     if last is not None:
         scoped = scoped.where(F.col("run_date") <= validate_run_date(last))
-    dates = _dates(landed_dates(scoped), "run_date")
-    publish_counts(spark, scoped, stage_root, ledger_root, dates, job)
+    latest = latest_landing_list(scoped)
+    if latest is None:
+        dates = _dates(landed_dates(scoped), "run_date")
+    else:
+        dates = sorted(r["run_date"] for r in latest)
+    publish_counts(spark, scoped, stage_root, ledger_root, dates, job, latest)
     return dates
 
 

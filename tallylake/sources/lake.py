@@ -212,12 +212,24 @@ def publish_partitions(
         .partitionBy(date_column)
         .parquet(stage_root)
     )
-    present = {str(r[0]) for r in scoped.select(date_column).distinct().collect()}
+    present = written_dates(result.sparkSession, stage_root, date_column, dates)
     for d in dates:
         if d not in present:
             publish_partition(result.limit(0), stage_root, d, date_column)
 
 
+def written_dates(spark: SparkSession, root: str, date_column: str, dates: list[str]) -> set[str]:
+    """Which of ``dates`` have a partition folder with data under ``root``.
+
+    Reads only the partition values of the listed dates (partition pruning),
+    never recomputing what was written."""
+    try:
+        stored = spark.read.parquet(root).where(F.col(date_column).isin(dates))
+    except AnalysisException:
+        return set()
+    return {str(r[0]) for r in stored.select(date_column).distinct().collect()}
+
+
 def read_stage(spark: SparkSession, stage_root: str, schema: StructType | str = STAGE_COUNTS_SCHEMA) -> DataFrame:
     """Read a stage history with its declared schema (the date stays text)."""
     try:
