@@ -41,6 +41,42 @@ def _short_list(df: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= MAX_LISTED else None
 
 
+def landing_list(snapshots: DataFrame) -> list[Row] | None:
+    """Every landing (``run_date``, ``landed_at``) as a short driver-side list,
+    or None when there are too many to list."""
+    return _short_list(snapshots.select("run_date", "landed_at").distinct())
+
+
+def landing_rounds(snapshots: DataFrame) -> list[DataFrame]:
+    """The landings split into rounds: first landings of each run date, then
+    second landings, and so on, each round a small (run_date, landed_at) table.
+
+    Applying the rounds in order applies every run date's landings in
+    ``landed_at`` order."""
+    listed = landing_list(snapshots)
+    spark = snapshots.sparkSession
+    if listed is None:
+        ranked = landings(snapshots).withColumn(
+            "landing_round", F.row_number().over(Window.partitionBy("run_date").orderBy("landed_at"))
+        )
+        count = ranked.agg(F.max("landing_round")).first()[0] or 0
+        return [
+            ranked.where(F.col("landing_round") == n).select("run_date", "landed_at") for n in range(1, count + 1)
+        ]
+    per_date: dict[str, list] = {}
+    for run_date, landed_at in sorted(listed, key=lambda r: (r[0], r[1])):
+        per_date.setdefault(run_date, []).append(landed_at)
+    depth = max((len(v) for v in per_date.values()), default=0)
+    return [
+        F.broadcast(
+            spark.createDataFrame(
+                [(d, times[n]) for d, times in per_date.items() if len(times) > n], LANDING_SCHEMA
+            )
+        )
+        for n in range(depth)
+    ]
+
+
 def latest_landing_list(snapshots: DataFrame) -> list[Row] | None:
     """The latest landing of each run date as a short driver-side list, or None
     when there are too many landings to list."""

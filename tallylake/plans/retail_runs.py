@@ -32,7 +32,7 @@ def _staged_purchases(spark: SparkSession, tables_dir: str) -> tuple[Lake, str,
     lake, namespace = _lake(spark)
     stage = lake.stage(rl.PURCHASES)
     rl.land_purchases(tb.purchase_lines(spark, tables_dir), stage)
-    cat.create_namespace(spark, namespace)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
     name = f"{namespace}.user_purchase_staging"
     rl.define_purchase_table(spark, name, stage)
     return lake, namespace, name
@@ -128,7 +128,7 @@ def review_staging_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, namespace = _lake(spark)
     stage = lake.stage(rl.REVIEWS)
     rl.land_reviews(tb.movie_reviews(spark, tables_dir), stage)
-    cat.create_namespace(spark, namespace)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
     name = f"{namespace}.classified_movie_review"
     rl.define_review_table(spark, name, stage)
     return sc.typed_reviews(spark.table(name))
@@ -141,8 +141,8 @@ REVIEW_STAGING_TABLE_SQL = (
 
 def behavior_metric_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the customer metric into its managed table, every input date replaced."""
-    _, namespace = _lake(spark)
-    cat.create_namespace(spark, namespace)
+    lake, namespace = _lake(spark)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
     name = f"{namespace}.user_behavior_metric"
     purchases, reviews = tb.purchase_lines(spark, tables_dir), tb.movie_reviews(spark, tables_dir)
     rl.create_metric_table(spark, name)
@@ -162,7 +162,7 @@ def warehouse_catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, prefix = _lake(spark)
     loans_ns, retail_ns = f"{prefix}_loans", f"{prefix}_retail"
     for ns in (loans_ns, retail_ns):
-        cat.create_namespace(spark, ns)
+        cat.create_namespace(spark, ns, location=lake.catalog(ns))
     tj.seed_stage(spark, tb.published_counts(spark, tables_dir), lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER))
     cat.define_external_table(
         spark, f"{loans_ns}.loan_tracker", sc.TRACKER_COLUMNS_DDL, lake.stage(tj.TRACKER),

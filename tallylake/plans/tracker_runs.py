@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.landings import current_rows, landings
+from tallylake.operators.landings import current_rows, landing_rounds
 from tallylake.operators.tracker import CURRENT_ROWS_SQL
 from tallylake.plans import tracker_jobs as tj
 from tallylake.sources import catalog as cat
@@ -77,19 +77,11 @@ SELECT * FROM current_rows WHERE run_date = (SELECT max(run_date) FROM loan_snap
 def land_in_landing_order(snapshots: DataFrame, raw_root: str) -> None:
     """Apply every landing to the raw zone in ``landed_at`` order.
 
-    Landings are grouped into rounds by their rank within the run date (first
-    landing, second landing, ...); each round is one dynamic-overwrite write, so
-    a later landing replaces its date's folder and other dates stay untouched."""
-    from pyspark.sql import Window
-
-    ranked = landings(snapshots).withColumn(
-        "landing_round", F.row_number().over(Window.partitionBy("run_date").orderBy("landed_at"))
-    )
-    rounds = [r[0] for r in ranked.select("landing_round").distinct().orderBy("landing_round").collect()]
-    for n in rounds:
-        chosen = ranked.where(F.col("landing_round") == n).select("run_date", "landed_at")
-        rows = snapshots.join(F.broadcast(chosen), ["run_date", "landed_at"], "left_semi")
-        lk.land_extracts(rows, raw_root)
+    Landings are applied in rounds (first landing of each run date, then second
+    landings, ...); each round is one dynamic-overwrite write, so a later
+    landing replaces its date's folder and other dates stay untouched."""
+    for round_landings in landing_rounds(snapshots):
+        lk.land_extracts(snapshots.join(round_landings, ["run_date", "landed_at"], "left_semi"), raw_root)
 
 
 def loan_raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +191,7 @@ SELECT loan_category, count(*), run_date FROM current_rows GROUP BY loan_categor
 
 def serve_tracker_table(spark: SparkSession, lake: Lake, namespace: str) -> str:
     """Create the namespace and (re)define the tracker table over the stage."""
-    cat.create_namespace(spark, namespace)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
     name = f"{namespace}.loan_tracker"
     cat.define_external_table(
         spark, name, TRACKER_COLUMNS, lake.stage(tj.TRACKER), "parquet", partitioned_by=["insert_date"]

@@ -63,6 +63,12 @@ def define_external_table(
     refresh_table(spark, name, partitioned=bool(partitioned_by))
 
 
+def define_bare_dated_parquet_table(spark: SparkSession, name: str, columns: str, location: str) -> None:
+    """(Re)define an unpartitioned Parquet table over bare date folders
+    (``location/<YYYY-MM-DD>/``) whose files carry the date as a column."""
+    define_external_table(spark, name, columns, location, "parquet", options={"recursiveFileLookup": "true"})
+
+
 def create_managed_table(spark: SparkSession, name: str, columns: str, partitioned_by: Sequence[str] = ()) -> None:
     """Create a table that owns its files, if it does not exist yet."""
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""

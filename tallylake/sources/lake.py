@@ -7,6 +7,7 @@ Layout under a lake root (any Hadoop-compatible URI):
 - ``stage/<dataset>/insert_date=<YYYY-MM-DD>/``: published daily results as
   Parquet, the partition column kept in the folder name.  Publishing a date
   overwrites its leaf folder only, so every other date's files stay untouched.
+- ``catalog/<namespace>.db/``: files of managed tables of a namespace.
 - ``ledger/<dataset>/``: a small Parquet log of completed publishes.  A row is
   appended only after a date's write has committed, even when the date's result
   is empty, so a restarted job can tell finished dates from interrupted ones.
@@ -98,6 +99,10 @@ class Lake:
     def ledger(self, dataset: str) -> str:
         return f"{self.root.rstrip('/')}/ledger/{dataset}"
 
+    def catalog(self, namespace: str) -> str:
+        """Location of a catalog namespace (its managed tables) inside the lake."""
+        return f"{self.root.rstrip('/')}/catalog/{namespace}.db"
+
 
 def date_folder(root: str, column: str, value: str) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
@@ -125,15 +130,24 @@ def land_extract(extract: DataFrame, raw_root: str, run_date: str) -> None:
     )
 
 
-def land_extracts(extracts: DataFrame, raw_root: str, date_column: str = "run_date") -> None:
+def land_extracts(
+    extracts: DataFrame,
+    raw_root: str,
+    date_column: str = "run_date",
+    max_rows_per_file: int = 5_000_000,
+) -> None:
     """Land many run dates in one pass, replacing exactly the dates present.
 
     Equivalent to calling ``land_extract`` once per date: dynamic partition
-    overwrite replaces each written date's folder and leaves the others."""
+    overwrite replaces each written date's folder and leaves the others.  Rows
+    are not shuffled: each task writes the dates it holds, so input clustered by
+    date (as daily extracts are) gives a few files per date, and no file exceeds
+    ``max_rows_per_file`` rows."""
     text_columns = [F.col(c).cast("string").alias(c) for c in extracts.columns if c != date_column]
     (
         extracts.select(*text_columns, date_column)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy(date_column)
@@ -171,6 +185,35 @@ def scan_extract(
     )
 
 
+# A run date written as a bare folder name, e.g. ``.../2024-01-02/loan.csv``.
+BARE_DATE_FOLDER_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+
+
+def read_bare_dated_csv(spark: SparkSession, root: str, date_column: str = "run_date") -> DataFrame:
+    """Read header CSV files kept in bare date folders (``root/<YYYY-MM-DD>/``).
+
+    Such folders are not ``key=value`` partitions, so files are found by
+    recursive lookup and the date is taken from each file's path."""
+    columns = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").csv(root).columns
+    if not columns:
+        raise ExtractError(f"extract at {root} is empty: a zero-byte file has no header")
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_READ_OPTIONS)
+        .option("enforceSchema", "false")
+        .option("recursiveFileLookup", "true")
+        .csv(root)
+    )
+    date = F.regexp_extract(F.col("_metadata.file_path"), BARE_DATE_FOLDER_PATTERN, 1)
+    return df.withColumn(date_column, F.when(date != "", date))
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet, replacing whatever ``path`` held."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def read_raw_zone(spark: SparkSession, raw_root: str, required: Sequence[str] = ()) -> DataFrame:
     """Read every landed date of a raw zone, binding columns by header name.
 
@@ -184,11 +227,7 @@ def read_raw_zone(spark: SparkSession, raw_root: str, required: Sequence[str] =
 def publish_partition(result: DataFrame, stage_root: str, insert_date: str, date_column: str = "insert_date") -> None:
     """Replace one date's stage folder with ``result`` (written even when empty)."""
     validate_run_date(insert_date)
-    (
-        result.drop(date_column)
-        .write.mode("overwrite")
-        .parquet(date_folder(stage_root, date_column, insert_date))
-    )
+    write_parquet(result.drop(date_column), date_folder(stage_root, date_column, insert_date))
 
 
 def publish_partitions(
@@ -199,7 +238,9 @@ def publish_partitions(
 ) -> None:
     """Replace the stage folders of ``dates`` with ``result`` in one pass.
 
-    Dates present in ``result`` are replaced by dynamic partition overwrite;
+    ``result`` is a per-date result (counts, metrics), small for each date, so
+    each date is written by one task as one file.  Dates present in ``result``
+    are replaced by dynamic partition overwrite;
     dates listed but absent from ``result`` are cleared with an empty write, so
     a date with no rows is still published (and empty)."""
     dates = sorted({validate_run_date(d) for d in dates})
@@ -207,7 +248,8 @@ def publish_partitions(
         return
     scoped = result.where(F.col(date_column).isin(dates))
     (
-        scoped.write.mode("overwrite")
+        scoped.repartition(F.col(date_column))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
         .parquet(stage_root)

@@ -268,3 +268,23 @@ def test_raw_zone_catch_up_and_command_line(spark, scratch_dir):
     ]
     with pytest.raises(RunDateError):
         cli.main(["daily", "--lake", scratch_dir, "--run-date", "2024-13-01"])
+
+
+def test_bare_date_folders_are_read_with_their_dates(spark, scratch_dir):
+    from tallylake.operators.tracker import daily_counts
+    from tallylake.sources import catalog as cat
+
+    root = Path(scratch_dir) / "raw"
+    for day, body in [("2024-01-01", "loan_id,loan_category\n1,HOME\n2,HOME\n"), ("2024-01-02", "loan_id,loan_category\n1,CAR\n")]:
+        (root / day).mkdir(parents=True)
+        (root / day / "loan.csv").write_text(body, encoding="utf-8")
+    rows = lk.read_bare_dated_csv(spark, str(root))
+    counts = sorted((r["loan_category"], r["count"], r["insert_date"]) for r in daily_counts(rows).collect())
+    assert counts == [("CAR", 1, "2024-01-02"), ("HOME", 2, "2024-01-01")]
+    stage = Path(scratch_dir) / "stage"
+    for day in ("2024-01-01", "2024-01-02"):
+        lk.write_parquet(daily_counts(rows).where(F.col("insert_date") == day), str(stage / day))
+    cat.create_namespace(spark, "bare_case")
+    cat.define_bare_dated_parquet_table(spark, "bare_case.loan_tracker", "loan_category STRING, count BIGINT, insert_date STRING", str(stage))
+    got = sorted(tuple(r) for r in cat.run_sql(spark, "SELECT * FROM bare_case.loan_tracker WHERE count > :n", {"n": 0}).collect())
+    assert got == [("CAR", 1, "2024-01-02"), ("HOME", 2, "2024-01-01")]
