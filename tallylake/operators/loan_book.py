@@ -4,7 +4,9 @@ Unless a function says otherwise it works on the latest landing of every run
 date (``current_rows``) and compares categories exactly.  Reports that relate
 dates (day-over-day change, rolling and weekly averages) aggregate to
 (category, date) first and then work on those few rows, so the large table is
-read once and shuffled only as partial aggregates.
+read once and shuffled only as partial aggregates.  Joins between such
+aggregates carry no broadcast hint: adaptive execution measures each side at
+run time and broadcasts it only below its size threshold.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def category_day_change(snapshots: DataFrame) -> DataFrame:
         F.col("previous_run_date").alias("prev_date"), F.col("run_date").alias("next_date")
     )
     before = (
-        daily.join(F.broadcast(shift), daily["run_date"] == shift["prev_date"])
+        daily.join(shift, daily["run_date"] == shift["prev_date"])
         .select(F.col(CATEGORY).alias("prev_category"), F.col("next_date"), F.col("count").alias("before"))
     )
     both = today.join(
@@ -65,7 +67,7 @@ def category_day_change(snapshots: DataFrame) -> DataFrame:
         F.col("before"),
     )
     firsts = steps.select("run_date", F.col("previous_run_date").isNull().alias("is_first"))
-    return both.join(F.broadcast(firsts), "run_date").select(
+    return both.join(firsts, "run_date").select(
         CATEGORY,
         "run_date",
         "count",
@@ -91,17 +93,17 @@ def category_rolling_7d(snapshots: DataFrame) -> DataFrame:
     ends = days.withColumnRenamed("run_date", "window_end")
     sums = (
         _window_ends(daily, "run_date", 7)
-        .join(F.broadcast(ends), "window_end")
+        .join(ends, "window_end")
         .groupBy(CATEGORY, "window_end")
         .agg(F.sum("count").alias("total"))
     )
     sizes = (
         _window_ends(days, "run_date", 7)
-        .join(F.broadcast(ends), "window_end")
+        .join(ends, "window_end")
         .groupBy("window_end")
         .agg(F.count(F.lit(1)).cast("int").alias("days_in_window"))
     )
-    return sums.join(F.broadcast(sizes), "window_end").select(
+    return sums.join(sizes, "window_end").select(
         CATEGORY,
         F.col("window_end").alias("run_date"),
         "days_in_window",
@@ -122,7 +124,7 @@ def category_weekly(snapshots: DataFrame) -> DataFrame:
         .groupBy(week("run_date").alias("week_start"), CATEGORY)
         .agg(F.sum("count").alias("total"), F.max("count").alias("max_count"))
     )
-    return per_week.join(F.broadcast(days), "week_start").select(
+    return per_week.join(days, "week_start").select(
         "week_start",
         CATEGORY,
         "landed_days",
@@ -149,7 +151,7 @@ def category_missing_days(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
         )
         .where(F.col("retired_on").isNull() | (F.col("retired_on") > F.col("d")))
         .select(CATEGORY, _text_date(F.col("d")).alias("run_date"))
-        .join(F.broadcast(days), "run_date")
+        .join(days, "run_date")
     )
     present = _daily(snapshots).select(CATEGORY, "run_date")
     return expected.join(present, [CATEGORY, "run_date"], "left_anti").select(CATEGORY, "run_date")
@@ -360,8 +362,8 @@ def published_counts_reconciliation(published: DataFrame, snapshots: DataFrame)
     both_dates = published.select("insert_date").distinct().join(
         landed_dates(snapshots).withColumnRenamed("run_date", "insert_date"), "insert_date"
     )
-    pub = pub.join(F.broadcast(both_dates), "insert_date").alias("pub")
-    rec = recomputed.join(F.broadcast(both_dates), "insert_date").alias("rec")
+    pub = pub.join(both_dates, "insert_date").alias("pub")
+    rec = recomputed.join(both_dates, "insert_date").alias("rec")
     joined = pub.join(
         rec,
         (F.col("pub.insert_date") == F.col("rec.insert_date"))
@@ -384,3 +386,65 @@ def published_counts_reconciliation(published: DataFrame, snapshots: DataFrame)
         .otherwise("stale")
     )
     return joined.withColumn("status", status)
+
+
+def category_count_anomalies(snapshots: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Flag category counts that move sharply against their recent level.
+
+    For each category with rows on landed date D, the baseline is its average
+    daily count over the landed dates in the calendar range D-7..D-1 (absent
+    days count 0).  Rows are returned where such a baseline exists;
+    ``deviation`` is (count - baseline) / baseline and ``is_anomaly`` marks
+    |deviation| > ``threshold``.  A broken or partial extract shows up here as
+    many categories falling at once."""
+    days = landed_dates(snapshots)
+    daily = _daily(snapshots)
+    ends = days.withColumnRenamed("run_date", "window_end")
+
+    def later_days(df: DataFrame) -> DataFrame:
+        shifted = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("offset"))
+        return shifted.withColumn(
+            "window_end", _text_date(F.date_add(iso_date(F.col("run_date")), F.col("offset")))
+        ).join(ends, "window_end")
+
+    sums = later_days(daily).groupBy(CATEGORY, "window_end").agg(F.sum("count").alias("total"))
+    sizes = later_days(days).groupBy("window_end").agg(F.count(F.lit(1)).alias("days_before"))
+    today = daily.withColumnRenamed("run_date", "window_end")
+    joined = (
+        today.join(sizes, "window_end")
+        .join(sums, [today[CATEGORY].eqNullSafe(sums[CATEGORY]), today["window_end"] == sums["window_end"]], "left")
+        .select(
+            today["window_end"].alias("run_date"),
+            today[CATEGORY],
+            today["count"],
+            (F.coalesce(sums["total"], F.lit(0)) / F.col("days_before")).alias("baseline"),
+        )
+    )
+    deviation = F.when(F.col("baseline") > 0, (F.col("count") - F.col("baseline")) / F.col("baseline"))
+    return joined.withColumn("deviation", deviation).withColumn(
+        "is_anomaly", F.coalesce(F.abs(F.col("deviation")) > F.lit(threshold), F.lit(False))
+    )
+
+
+def portfolio_balance_trend(snapshots: DataFrame) -> DataFrame:
+    """Loans and outstanding balance of the whole book per landed date, with the
+    change from the previous landed date (exact to the cent)."""
+    per_day = current_rows(snapshots).groupBy("run_date").agg(
+        F.countDistinct("loan_id").alias("loans"),
+        F.sum(plain_decimal("balance")).cast("decimal(22,2)").alias("balance_total"),
+    )
+    steps = landed_date_steps(snapshots).select("run_date", "previous_run_date")
+    before = per_day.select(
+        F.col("run_date").alias("previous_run_date"), F.col("balance_total").alias("previous_balance_total")
+    )
+    return (
+        per_day.join(steps, "run_date")
+        .join(before, "previous_run_date", "left")
+        .select(
+            "run_date",
+            "loans",
+            "balance_total",
+            "previous_balance_total",
+            (F.col("balance_total") - F.col("previous_balance_total")).cast("decimal(22,2)").alias("balance_change"),
+        )
+    )

@@ -440,3 +440,50 @@ r AS (
 )
 SELECT open_month, run_month, count(DISTINCT loan_id) AS loans FROM r WHERE open_month IS NOT NULL GROUP BY ALL
 """
+
+
+def loan_category_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counts that deviate more than 25% from their previous-week level."""
+    return lb.category_count_anomalies(_snapshots(spark, tables_dir), 0.25)
+
+
+LOAN_CATEGORY_COUNT_ANOMALIES_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {DAILY_SQL},
+days AS (SELECT DISTINCT run_date FROM loan_snapshots),
+w AS (
+  SELECT e.run_date AS d_end, s.run_date AS d_in FROM days e JOIN days s
+  ON CAST(s.run_date AS DATE) BETWEEN CAST(e.run_date AS DATE) - 7 AND CAST(e.run_date AS DATE) - 1
+),
+sizes AS (SELECT d_end, count(*) AS n FROM w GROUP BY d_end),
+sums AS (
+  SELECT daily.loan_category, w.d_end, sum(daily.c) AS total
+  FROM w JOIN daily ON daily.run_date = w.d_in GROUP BY ALL
+),
+b AS (
+  SELECT t.run_date, t.loan_category, t.c AS count, coalesce(s.total, 0) / z.n AS baseline
+  FROM daily t JOIN sizes z ON z.d_end = t.run_date
+  LEFT JOIN sums s ON s.d_end = t.run_date AND s.loan_category IS NOT DISTINCT FROM t.loan_category
+)
+SELECT *, CASE WHEN baseline > 0 THEN (count - baseline) / baseline END AS deviation,
+       coalesce(abs(CASE WHEN baseline > 0 THEN (count - baseline) / baseline END) > 0.25, false) AS is_anomaly
+FROM b
+"""
+
+
+def loan_portfolio_balance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and outstanding balance of the book per landed date, with day-over-day change."""
+    return lb.portfolio_balance_trend(_snapshots(spark, tables_dir))
+
+
+LOAN_PORTFOLIO_BALANCE_TREND_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {LANDED_STEPS_SQL},
+p AS (
+  SELECT run_date, count(DISTINCT loan_id) AS loans,
+    CAST(sum(CASE WHEN regexp_full_match(balance, {PLAIN_DECIMAL_RE})
+             THEN TRY_CAST(balance AS DECIMAL(20,2)) END) AS DECIMAL(22,2)) AS balance_total
+  FROM current_rows GROUP BY run_date
+)
+SELECT p.run_date, p.loans, p.balance_total, q.balance_total AS previous_balance_total,
+       CAST(p.balance_total - q.balance_total AS DECIMAL(22,2)) AS balance_change
+FROM p JOIN dates d ON d.run_date = p.run_date LEFT JOIN p q ON q.run_date = d.prev
+"""

@@ -115,7 +115,8 @@ def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
-    present = {str(r[0]) for r in scoped.select("insert_date").distinct().collect()}
+    stored = spark.table(name).where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates]))
+    present = {str(r[0]) for r in stored.select("insert_date").distinct().collect()}
     for d in dates:
         if d not in present:
             load_metric_date(spark, name, metric, d)
