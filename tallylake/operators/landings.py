@@ -102,15 +102,16 @@ def landed_dates(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("run_date").distinct()
 
 
-def landed_date_steps(snapshots: DataFrame) -> DataFrame:
+def landed_date_steps(snapshots: DataFrame, latest: list[Row] | None = None) -> DataFrame:
     """Each landed run date with the previous landed one.
 
     Columns ``run_date``, ``previous_run_date`` (NULL for the first landed date)
     and ``date_index`` (1 for the first landed date).  The previous date is the
     greatest landed date before, not the calendar day before.  The date list is
     numbered on the driver when it is short (one entry per calendar day), else
-    by a window over the distinct dates."""
-    dates = _short_list(landed_dates(snapshots))
+    by a window over the distinct dates.  ``latest`` may pass the landing list
+    of ``snapshots`` if already collected (its run dates are the landed dates)."""
+    dates = latest if latest is not None else _short_list(landed_dates(snapshots))
     if dates is None:
         order = Window.orderBy("run_date")
         return landed_dates(snapshots).select(

@@ -3,8 +3,9 @@
 Loans are identified by ``loan_id`` (NULL ids are ignored) and the calendar is
 the list of landed run dates: the previous date of D is the greatest landed
 date before D.  Comparisons between D and its previous date move the earlier
-date's rows onto D with a join against the small date calendar, then compare
-with equi-joins, so no per-loan group is ever collected into one task.
+date's rows onto D with a join against the small date calendar (broadcast when
+its list is short, see ``landed_date_steps``), then compare
+by grouping or equi-joins, so no per-loan group is ever collected into one task.
 """
 
 from __future__ import annotations
@@ -14,20 +15,20 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.parse import iso_or_day_first_date
 from tallylake.operators.joins import join_small
-from tallylake.operators.landings import current_rows, landed_date_steps, landed_dates
+from tallylake.operators.landings import current_rows, landed_date_steps, landed_dates, latest_landing_list
 
 STATE_COLUMNS = [
     "customer_id", "loan_category", "amount", "interest_rate", "term_months", "loan_status", "branch_code",
 ]
 
 
-def _loans(snapshots: DataFrame) -> DataFrame:
-    return current_rows(snapshots).where(F.col("loan_id").isNotNull())
+def _loans(snapshots: DataFrame, latest: list | None = None) -> DataFrame:
+    return current_rows(snapshots, latest).where(F.col("loan_id").isNotNull())
 
 
-def _next_date_map(snapshots: DataFrame) -> DataFrame:
+def _next_date_map(steps: DataFrame) -> DataFrame:
     """(run_date = previous landed date P, next_date = D) for every D with a P."""
-    return landed_date_steps(snapshots).where(F.col("previous_run_date").isNotNull()).select(
+    return steps.where(F.col("previous_run_date").isNotNull()).select(
         F.col("previous_run_date").alias("run_date"), F.col("run_date").alias("next_date")
     )
 
@@ -43,41 +44,37 @@ def current_state(snapshots: DataFrame) -> DataFrame:
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """Loans added, removed or changed between each landed date and the previous one.
 
-    A loan's state on a date is its set of distinct state tuples.  Tuples of P
-    are moved onto D and matched tuple by tuple (NULL equal to NULL); a loan
-    whose tuples all match on both sides is unchanged."""
-    tuples = _loans(snapshots).select("loan_id", "run_date", *STATE_COLUMNS).distinct()
-    moved = join_small(tuples, _next_date_map(snapshots), "run_date").select(
+    A loan's state on a date is its set of distinct state tuples.  Rows of the
+    previous landed date P are moved onto D and unioned with D's rows, tagged by
+    side; grouping by (loan, D, tuple) shows which side holds each tuple (NULL
+    equal to NULL, as grouping does), and a second grouping by (loan, D) tells
+    added, removed, changed and unchanged loans apart.  Both groupings combine
+    map-side, so a loan with many rows never lands whole in one task, and no
+    join between the two dates' rows is needed."""
+    latest = latest_landing_list(snapshots)
+    steps = landed_date_steps(snapshots, latest)
+    rows = _loans(snapshots, latest).select("loan_id", "run_date", *STATE_COLUMNS)
+    moved = rows.join(_next_date_map(steps), "run_date").select(
         "loan_id", F.col("next_date").alias("run_date"), *STATE_COLUMNS
     )
-    a = tuples.withColumn("on_d", F.lit(1)).alias("a")
-    b = moved.withColumn("on_p", F.lit(1)).alias("b")
-    keys = ["loan_id", "run_date", *STATE_COLUMNS]
-    cond = None
-    for k in keys:
-        term = F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
-        cond = term if cond is None else cond & term
-    matched = a.join(b, cond, "full").select(
-        F.coalesce("a.loan_id", "b.loan_id").alias("loan_id"),
-        F.coalesce("a.run_date", "b.run_date").alias("run_date"),
-        F.col("a.on_d").alias("on_d"),
-        F.col("b.on_p").alias("on_p"),
+    tagged = rows.withColumn("side", F.lit(1)).unionByName(moved.withColumn("side", F.lit(2)))
+    per_tuple = tagged.groupBy("loan_id", "run_date", *STATE_COLUMNS).agg(
+        F.max((F.col("side") == 1).cast("int")).alias("on_d"),
+        F.max((F.col("side") == 2).cast("int")).alias("on_p"),
     )
-    per_loan = matched.groupBy("run_date", "loan_id").agg(
+    per_loan = per_tuple.groupBy("run_date", "loan_id").agg(
         F.max("on_d").alias("has_d"),
         F.max("on_p").alias("has_p"),
-        F.max((F.col("on_d").isNull() | F.col("on_p").isNull()).cast("int")).alias("unmatched"),
-    )
-    steps = landed_date_steps(snapshots).where(F.col("previous_run_date").isNotNull()).select(
-        "run_date", "previous_run_date"
+        F.min(F.col("on_d") * F.col("on_p")).alias("all_matched"),
     )
+    pairs = steps.where(F.col("previous_run_date").isNotNull()).select("run_date", "previous_run_date")
     change = (
-        F.when(F.col("has_p").isNull(), "added")
-        .when(F.col("has_d").isNull(), "removed")
-        .when(F.col("unmatched") == 1, "changed")
+        F.when(F.col("has_p") == 0, "added")
+        .when(F.col("has_d") == 0, "removed")
+        .when(F.col("all_matched") == 0, "changed")
     )
     return (
-        join_small(per_loan, steps, "run_date")
+        per_loan.join(pairs, "run_date")
         .select("run_date", "previous_run_date", "loan_id", change.alias("change"))
         .where(F.col("change").isNotNull())
     )
@@ -88,15 +85,19 @@ def status_history(snapshots: DataFrame) -> DataFrame:
 
     Gaps-and-islands: with landed dates numbered 1, 2, ..., the index minus the
     pair's row number is constant along an unbroken span."""
-    pairs = _loans(snapshots).select("loan_id", "loan_category", "loan_status", "run_date").distinct()
-    steps = landed_date_steps(snapshots).select("run_date", "date_index")
-    indexed = join_small(pairs, steps, "run_date")
+    latest = latest_landing_list(snapshots)
+    pairs = _loans(snapshots, latest).select("loan_id", "loan_category", "loan_status", "run_date").distinct()
+    steps = landed_date_steps(snapshots, latest).select("run_date", "date_index")
+    indexed = pairs.join(steps, "run_date")
     key = ["loan_id", "loan_category", "loan_status"]
     island = F.col("date_index") - F.row_number().over(Window.partitionBy(*key).orderBy("date_index"))
     spans = indexed.withColumn("island", island).groupBy(*key, "island").agg(
         F.min("run_date").alias("valid_from"), F.max("run_date").alias("valid_to")
     )
-    last = landed_dates(snapshots).agg(F.max("run_date")).first()[0]
+    if latest is not None:
+        last = max((r["run_date"] for r in latest), default=None)
+    else:
+        last = landed_dates(snapshots).agg(F.max("run_date")).first()[0]
     return spans.select(*key, "valid_from", "valid_to", (F.col("valid_to") == F.lit(last)).alias("is_current"))
 
 
@@ -105,14 +106,15 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
 
     Only loans with exactly one distinct status (NULL counts as a value) on
     both days take part; staying in a status is a transition too."""
-    statuses = _loans(snapshots).select("loan_id", "run_date", "loan_status").distinct()
+    latest = latest_landing_list(snapshots)
+    statuses = _loans(snapshots, latest).select("loan_id", "run_date", "loan_status").distinct()
     single = (
         statuses.groupBy("loan_id", "run_date")
         .agg(F.count(F.lit(1)).alias("n"), F.first("loan_status").alias("status"))
         .where(F.col("n") == 1)
         .drop("n")
     )
-    before = join_small(single, _next_date_map(snapshots), "run_date").select(
+    before = single.join(_next_date_map(landed_date_steps(snapshots, latest)), "run_date").select(
         "loan_id", F.col("next_date").alias("run_date"), F.col("status").alias("from_status")
     )
     return (
