@@ -76,7 +76,7 @@ def category_variants(snapshots: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the counts above, over the input tables as views.
+# The counts above stated in SQL (DuckDB dialect), over the input tables as views.
 CURRENT_ROWS_SQL = """
 current_rows AS (
   SELECT s.* FROM loan_snapshots s

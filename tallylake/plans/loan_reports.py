@@ -1,4 +1,4 @@
-"""Loan reports run from the input tables, each with reference SQL where its
+"""Loan reports run from the input tables, each stated once more in SQL where its
 result can be stated exactly.
 
 Every function takes a session and the folder of input tables and returns a

@@ -1,5 +1,5 @@
 """Purchase, review and customer reports run from the input tables, with
-reference SQL (DuckDB dialect) where the result can be stated exactly."""
+the same results stated in SQL (DuckDB dialect) where they can be stated exactly."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as that SQL.
+"""Every report that is also stated in SQL returns the same rows as that SQL.
 
 The SQL runs in DuckDB over the same input tables; the comparison is a
 multiset comparison (order is checked separately where it matters).  The
@@ -81,7 +81,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("run, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_tables(spark, tables_odd, run, sql):
+def test_matches_sql_on_odd_tables(spark, tables_odd, run, sql):
     assert_same_rows(spark_rows(run(spark, tables_odd)), duck_rows(tables_odd, sql))
 
 
@@ -90,7 +90,7 @@ def test_matches_reference_sql_on_odd_tables(spark, tables_odd, run, sql):
     [(tr.daily_loan_tracker, tr.DAILY_LOAN_TRACKER_SQL), (rr.customer_behavior_metric, rr.CUSTOMER_BEHAVIOR_METRIC_SQL)],
     ids=["daily_loan_tracker", "customer_behavior_metric"],
 )
-def test_matches_reference_sql_on_small_tables(spark, tables_small, run, sql):
+def test_matches_sql_on_small_tables(spark, tables_small, run, sql):
     assert_same_rows(spark_rows(run(spark, tables_small)), duck_rows(tables_small, sql))
 
 
