@@ -1,4 +1,7 @@
-"""Text parsing rules, label folding, and importing the package without a session."""
+"""Text parsing rules, label folding, and importing the package without a session.
+
+The text values parsed here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Purchase typing, the customer metric and its table loads on hand-made rows."""
+"""Purchase typing, the customer metric and its table loads on hand-made rows.
+
+All invoices, customers, prices and reviews here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs fed with files that arrive over time, late and re-landed ones included."""
+"""Streaming jobs fed with files that arrive over time, late and re-landed ones included.
+
+The extracts, purchase lines and reviews written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The daily tracker and its many-day jobs on small hand-made extracts."""
+"""The daily tracker and its many-day jobs on small hand-made extracts.
+
+Every extract, loan id and category in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -122,7 +125,7 @@ def test_republishing_a_date_replaces_it_and_leaves_other_dates_byte_for_byte(sp
 
 
 def made_up_snapshots(spark):
-    """Three run dates; 2024-01-02 landed twice, the later landing replacing the first."""
+    """Made-up rows: three run dates; 2024-01-02 landed twice, the later landing replacing the first."""
     rows = [
         ("L1", "HOME", "2024-01-01", "2024-01-02 01:00:00"),
         ("L2", "CAR", "2024-01-01", "2024-01-02 01:00:00"),
