@@ -15,6 +15,8 @@ from tallylake.operators import loan_history as lh
 from tallylake.operators import tracker as tr
 from tallylake.operators.tracker import CURRENT_ROWS_SQL
 from tallylake.sources import tables as tb
+from tallylake.sources.lake import Lake
+from tallylake.sources.workspace import fresh_folder
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +300,14 @@ SELECT DISTINCT {_ALL_LOAN_COLUMNS} FROM current_rows
 
 
 def loan_extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of every landing that fail a check, one row per failed check."""
-    return lb.extract_quarantine(_snapshots(spark, tables_dir), tb.loan_category_codes(spark, tables_dir))
+    """Rows of every landing that fail a check, one row per failed check.
+
+    The failures are written to a side table in a fresh lake and read back;
+    the rows that pass stay available as ``loan_book.extract_passing``."""
+    side = Lake(fresh_folder(spark, "loan-lake")).stage("loan_extract_quarantine")
+    quarantined = lb.extract_quarantine(_snapshots(spark, tables_dir), tb.loan_category_codes(spark, tables_dir))
+    quarantined.write.mode("overwrite").parquet(side)
+    return spark.read.parquet(side)
 
 
 LOAN_EXTRACT_QUARANTINE_SQL = f"""

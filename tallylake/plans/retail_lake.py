@@ -233,10 +233,3 @@ def catch_up_metric(
     load_metric_with_ledger(spark, name, purchases, reviews, ledger_root, due)
     return due
 
-
-def lake_paths(lake: Lake) -> dict[str, str]:
-    return {
-        "purchases": lake.stage(PURCHASES),
-        "reviews": lake.stage(REVIEWS),
-        "metric_ledger": lake.ledger("user_behavior_metric"),
-    }

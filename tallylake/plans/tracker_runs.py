@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
 from tallylake.operators.landings import current_rows, landing_rounds
 from tallylake.operators.tracker import CURRENT_ROWS_SQL
 from tallylake.plans import tracker_jobs as tj
@@ -21,7 +22,6 @@ from tallylake.sources import tables as tb
 from tallylake.sources.lake import Lake
 from tallylake.sources.workspace import fresh_folder
 
-TRACKER_COLUMNS = "loan_category STRING, count BIGINT, insert_date STRING"
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -194,7 +194,7 @@ def serve_tracker_table(spark: SparkSession, lake: Lake, namespace: str) -> str:
     cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
     name = f"{namespace}.loan_tracker"
     cat.define_external_table(
-        spark, name, TRACKER_COLUMNS, lake.stage(tj.TRACKER), "parquet", partitioned_by=["insert_date"]
+        spark, name, TRACKER_COLUMNS_DDL, lake.stage(tj.TRACKER), "parquet", partitioned_by=["insert_date"]
     )
     return name
 

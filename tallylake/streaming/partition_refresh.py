@@ -24,9 +24,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.schemas import PURCHASE_RAW_COLUMNS_DDL
 from tallylake.operators.purchases import customer_daily_spend
 from tallylake.operators.tracker import daily_counts
+from tallylake.plans.retail_lake import read_purchase_stage
 from tallylake.sources import lake as lk
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -93,18 +93,9 @@ def stream_loan_tracker(
     )
 
 
-def read_purchase_zone(spark: SparkSession, stage_root: str) -> DataFrame:
-    return (
-        spark.read.schema(PURCHASE_RAW_COLUMNS_DDL)
-        .options(**lk.CSV_READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .csv(stage_root)
-    )
-
-
 def refresh_daily_spend(spark: SparkSession, stage_root: str, output_root: str, dates: list[str]) -> None:
     """Recompute customer spend for the given load dates from their staging folders."""
-    lines = read_purchase_zone(spark, stage_root).where(F.col("insert_date").isin(dates))
+    lines = read_purchase_stage(spark, stage_root).where(F.col("insert_date").isin(dates))
     lk.publish_partitions(customer_daily_spend(lines), output_root, dates)
 
 

@@ -291,3 +291,14 @@ def test_bare_date_folders_are_read_with_their_dates(spark, scratch_dir):
     cat.define_bare_dated_parquet_table(spark, "bare_case.loan_tracker", "loan_category STRING, count BIGINT, insert_date STRING", str(stage))
     got = sorted(tuple(r) for r in cat.run_sql(spark, "SELECT * FROM bare_case.loan_tracker WHERE count > :n", {"n": 0}).collect())
     assert got == [("CAR", 1, "2024-01-02"), ("HOME", 2, "2024-01-01")]
+
+
+def test_quarantine_and_passing_rows_split_every_landed_row(spark, tables_odd):
+    from tallylake.operators import loan_book as lb
+
+    snapshots, codes = tb.loan_snapshots(spark, tables_odd), tb.loan_category_codes(spark, tables_odd)
+    failing = lb.quarantine_checks(snapshots, codes).where(F.size("reasons") > 0).count()
+    passing = lb.extract_passing(snapshots, codes)
+    assert passing.count() + failing == snapshots.count()
+    assert passing.columns == snapshots.columns
+    assert passing.where(F.col("loan_id").isNull()).count() == 0
