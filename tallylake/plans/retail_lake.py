@@ -97,13 +97,16 @@ def load_metric_date(spark: SparkSession, name: str, metric: DataFrame, insert_d
 def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates: Iterable[str]) -> None:
     """Replace the partitions of ``dates`` in one pass; other dates stay.
 
-    Present dates are replaced by a dynamic-overwrite insert; listed dates with
-    no metric rows are cleared one by one."""
+    The metric rows are computed once (checkpointed); present dates are
+    replaced by a dynamic-overwrite insert and listed dates with no metric rows
+    are cleared one by one."""
     dates = sorted({lk.validate_run_date(str(d)) for d in dates})
     if not dates:
         return
-    scoped = metric.where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates])).select(
-        "customerid", "amount_spent", "review_score", "review_count", "insert_date"
+    scoped = lk.materialize(
+        metric.where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates])).select(
+            "customerid", "amount_spent", "review_score", "review_count", "insert_date"
+        )
     )
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
@@ -115,8 +118,7 @@ def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
-    stored = spark.table(name).where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates]))
-    present = {str(r[0]) for r in stored.select("insert_date").distinct().collect()}
+    present = {str(r[0]) for r in scoped.select("insert_date").distinct().collect()}
     for d in dates:
         if d not in present:
             load_metric_date(spark, name, metric, d)

@@ -246,7 +246,7 @@ def publish_partitions(
     dates = sorted({validate_run_date(d) for d in dates})
     if not dates:
         return
-    scoped = result.where(F.col(date_column).isin(dates))
+    scoped = materialize(result.where(F.col(date_column).isin(dates)))
     (
         scoped.repartition(F.col(date_column))
         .write.mode("overwrite")
@@ -254,22 +254,22 @@ def publish_partitions(
         .partitionBy(date_column)
         .parquet(stage_root)
     )
-    present = written_dates(result.sparkSession, stage_root, date_column, dates)
+    present = {str(r[0]) for r in scoped.select(date_column).distinct().collect()}
     for d in dates:
         if d not in present:
             publish_partition(result.limit(0), stage_root, d, date_column)
 
 
-def written_dates(spark: SparkSession, root: str, date_column: str, dates: list[str]) -> set[str]:
-    """Which of ``dates`` have a partition folder with data under ``root``.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder.
 
-    Reads only the partition values of the listed dates (partition pruning),
-    never recomputing what was written."""
-    try:
-        stored = spark.read.parquet(root).where(F.col(date_column).isin(dates))
-    except AnalysisException:
-        return set()
-    return {str(r[0]) for r in stored.select(date_column).distinct().collect()}
+    A result that is both written and inspected (which dates it holds) is read
+    back from the checkpoint instead of being recomputed, and its lineage is
+    cut, so a lost executor does not send the job back to the input."""
+    from tallylake.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def read_stage(spark: SparkSession, stage_root: str, schema: StructType | str = STAGE_COUNTS_SCHEMA) -> DataFrame:

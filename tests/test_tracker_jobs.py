@@ -302,3 +302,13 @@ def test_quarantine_and_passing_rows_split_every_landed_row(spark, tables_odd):
     assert passing.count() + failing == snapshots.count()
     assert passing.columns == snapshots.columns
     assert passing.where(F.col("loan_id").isNull()).count() == 0
+
+
+def test_publishing_many_dates_clears_a_listed_date_without_rows(spark, scratch_dir):
+    stage = os.path.join(scratch_dir, "stage")
+    schema = "loan_category string, count bigint, insert_date string"
+    old = spark.createDataFrame([("HOME", 5, "2024-01-01"), ("CAR", 7, "2024-01-02"), ("GOLD", 1, "2024-01-03")], schema)
+    lk.publish_partitions(old, stage, ["2024-01-01", "2024-01-02", "2024-01-03"])
+    new = spark.createDataFrame([("HOME", 6, "2024-01-01")], schema)
+    lk.publish_partitions(new, stage, ["2024-01-01", "2024-01-02"])
+    assert history_rows(lk.read_stage(spark, stage)) == [("GOLD", 1, "2024-01-03"), ("HOME", 6, "2024-01-01")]
