@@ -140,3 +140,11 @@ def vintage_cohort(snapshots: DataFrame) -> DataFrame:
         .groupBy("open_month", "run_month")
         .agg(F.countDistinct("loan_id").alias("loans"))
     )
+
+
+def status_transition_rates(snapshots: DataFrame) -> DataFrame:
+    """Roll rates: the share of the loans in each from-status on the previous
+    landed date that moved to each to-status on D (shares of a from-status sum to 1)."""
+    moves = status_transitions(snapshots)
+    total = F.sum("loans").over(Window.partitionBy("run_date", "from_status"))
+    return moves.select("run_date", "from_status", "to_status", "loans", (F.col("loans") / total).alias("rate"))

@@ -495,3 +495,16 @@ SELECT p.run_date, p.loans, p.balance_total, q.balance_total AS previous_balance
        CAST(p.balance_total - q.balance_total AS DECIMAL(22,2)) AS balance_change
 FROM p JOIN dates d ON d.run_date = p.run_date LEFT JOIN p q ON q.run_date = d.prev
 """
+
+
+def loan_status_transition_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll rates between consecutive landed dates, as shares of each from-status."""
+    return lh.status_transition_rates(_snapshots(spark, tables_dir))
+
+
+LOAN_STATUS_TRANSITION_RATES_SQL = f"""
+WITH m AS ({LOAN_STATUS_TRANSITIONS_SQL})
+SELECT run_date, from_status, to_status, loans,
+       loans / sum(loans) OVER (PARTITION BY run_date, from_status) AS rate
+FROM m
+"""

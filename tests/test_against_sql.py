@@ -51,6 +51,7 @@ CASES = [
     (lr.loan_vintage_cohort, lr.LOAN_VINTAGE_COHORT_SQL),
     (lr.loan_category_count_anomalies, lr.LOAN_CATEGORY_COUNT_ANOMALIES_SQL),
     (lr.loan_portfolio_balance_trend, lr.LOAN_PORTFOLIO_BALANCE_TREND_SQL),
+    (lr.loan_status_transition_rates, lr.LOAN_STATUS_TRANSITION_RATES_SQL),
     (rr.customer_daily_spend, rr.CUSTOMER_DAILY_SPEND_SQL),
     (rr.customer_behavior_metric, rr.CUSTOMER_BEHAVIOR_METRIC_SQL),
     (rr.review_customer_score, rr.REVIEW_CUSTOMER_SCORE_SQL),
