@@ -14,8 +14,11 @@ result is empty.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from tallylake.sources import lake as lk
 from tallylake.sources.lake import Lake, validate_run_date
 
 TRACKER = "loan_tracker"
+# A run-date partition folder in a lake path.
+RUN_DATE_FOLDER = re.compile(r"/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
 
 
 def _dates(df: DataFrame, column: str) -> list[str]:
@@ -190,8 +195,15 @@ def land_current_extract(snapshots: DataFrame, lake: Lake, run_date: str) -> boo
 
 
 def raw_landed_dates(spark: SparkSession, raw_root: str) -> list[str]:
-    """Run dates that have a landed extract in the raw zone."""
-    return _dates(lk.read_raw_zone(spark, raw_root, required=(CATEGORY,)), "run_date")
+    """Run dates that have a landed extract in the raw zone, header-only ones included.
+
+    Taken from the file listing (``inputFiles``), so no extract is read."""
+    try:
+        files = spark.read.format("text").load(raw_root).inputFiles()
+    except AnalysisException:
+        return []
+    found = {m.group(1) for m in (RUN_DATE_FOLDER.search(f) for f in files) if m}
+    return sorted(found)
 
 
 def backfill_from_raw(
@@ -208,15 +220,15 @@ def backfill_from_raw(
 
     Each date's folder holds exactly its current landing, so every row counts.
     ``first``/``last`` bound the range; ``only`` restricts to listed dates."""
-    raw = lk.read_raw_zone(spark, raw_root, required=(CATEGORY,))
-    if first is not None:
-        raw = raw.where(F.col("run_date") >= validate_run_date(first))
-    if last is not None:
-        raw = raw.where(F.col("run_date") <= validate_run_date(last))
-    if only is not None:
-        raw = raw.where(F.col("run_date").isin(list(only)))
-    dates = _dates(raw.select("run_date"), "run_date")
+    dates = [
+        d
+        for d in raw_landed_dates(spark, raw_root)
+        if (first is None or d >= validate_run_date(first))
+        and (last is None or d <= validate_run_date(last))
+        and (only is None or d in set(only))
+    ]
     if dates:
+        raw = lk.read_raw_zone(spark, raw_root, required=(CATEGORY,)).where(F.col("run_date").isin(dates))
         lk.publish_partitions(daily_counts(raw), stage_root, dates)
         lk.record_commits(spark, ledger_root, dates, job)
     return dates

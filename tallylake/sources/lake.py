@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallylake.sources.workspace import checkpoint_root
+
 # CSV writer options that keep every value as it was: quotes are doubled inside
 # quoted fields, and leading or trailing blanks are not trimmed.
 CSV_WRITE_OPTIONS = {
@@ -164,9 +166,9 @@ def scan_extract(
 
     Raises ``ExtractError`` when the extract is empty (a zero-byte file has no
     header; Spark's file sources skip zero-byte files beside others) or when a
-    required column is missing.  Every file's header is checked against the first one
-    (``enforceSchema=false``), so files with different or reordered headers fail
-    the read instead of binding values to the wrong columns."""
+    required column is missing.  Every file's header is checked against the
+    first one (``enforceSchema=false``), so files with different or reordered
+    headers fail the read instead of binding values to the wrong columns."""
     try:
         columns = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
     except AnalysisException as exc:
@@ -239,10 +241,10 @@ def publish_partitions(
     """Replace the stage folders of ``dates`` with ``result`` in one pass.
 
     ``result`` is a per-date result (counts, metrics), small for each date, so
-    each date is written by one task as one file.  Dates present in ``result``
-    are replaced by dynamic partition overwrite;
-    dates listed but absent from ``result`` are cleared with an empty write, so
-    a date with no rows is still published (and empty)."""
+    each date is written by one task as one file.  The result is checkpointed
+    once; dates present in it are replaced by dynamic partition overwrite, and
+    dates listed but absent from it are cleared with an empty write, so a date
+    with no rows is still published (and empty)."""
     dates = sorted({validate_run_date(d) for d in dates})
     if not dates:
         return
@@ -266,8 +268,6 @@ def materialize(df: DataFrame) -> DataFrame:
     A result that is both written and inspected (which dates it holds) is read
     back from the checkpoint instead of being recomputed, and its lineage is
     cut, so a lost executor does not send the job back to the input."""
-    from tallylake.sources.workspace import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

@@ -312,3 +312,15 @@ def test_publishing_many_dates_clears_a_listed_date_without_rows(spark, scratch_
     new = spark.createDataFrame([("HOME", 6, "2024-01-01")], schema)
     lk.publish_partitions(new, stage, ["2024-01-01", "2024-01-02"])
     assert history_rows(lk.read_stage(spark, stage)) == [("GOLD", 1, "2024-01-03"), ("HOME", 6, "2024-01-01")]
+
+
+def test_raw_zone_backfill_publishes_a_header_only_date_as_empty(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    stage, ledger = lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)
+    write_extract(lake, "2024-02-01", "loan_id,loan_category\n1,HOME\n")
+    write_extract(lake, "2024-02-02", "loan_id,loan_category\n")
+    assert tj.raw_landed_dates(spark, lake.raw(tj.TRACKER)) == ["2024-02-01", "2024-02-02"]
+    assert tj.backfill_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger) == ["2024-02-01", "2024-02-02"]
+    assert history_rows(lk.read_stage(spark, stage)) == [("HOME", 1, "2024-02-01")]
+    assert os.path.isdir(lk.date_folder(stage, "insert_date", "2024-02-02"))
+    assert tj.catch_up_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger) == []
