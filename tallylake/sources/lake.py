@@ -187,6 +187,28 @@ def scan_extract(
     )
 
 
+def scan_extract_files(
+    spark: SparkSession, paths: Sequence[str], base_path: str, required: Sequence[str] = ("loan_category",)
+) -> DataFrame:
+    """Read the listed header CSV files of a date-partitioned zone, by header name.
+
+    ``base_path`` is the zone's root, so the partition column (``run_date``)
+    is taken from each file's folder."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("basePath", base_path)
+    columns = reader.csv(list(paths)).columns
+    missing = [c for c in required if c not in columns]
+    if missing:
+        raise ExtractError(f"extract files have no column(s) {missing}; header is {columns}")
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_READ_OPTIONS)
+        .option("basePath", base_path)
+        .option("enforceSchema", "false")
+        .csv(list(paths))
+    )
+
+
 # A run date written as a bare folder name, e.g. ``.../2024-01-02/loan.csv``.
 BARE_DATE_FOLDER_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 

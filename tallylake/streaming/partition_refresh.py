@@ -3,60 +3,65 @@
 The lake's input zones are date-partitioned folders in which a landing replaces
 a date's folder (a re-landed loan extract, a reloaded purchase file).  A
 running sum over arriving rows would add a replaced landing on top of the old
-one, so these jobs use the stream for what it guarantees, exactly-once
-notification of each new file, and recompute each touched date from its folder:
-
-1. A ``binaryFile`` stream over the zone lists new files; only their paths are
-   read, never their content.
-2. Each micro-batch collects the distinct dates of its files (a short list).
-3. Those dates are recomputed from their current folders, which hold exactly
-   the latest landing, and their output partitions are overwritten.
-
-Recomputing a date is idempotent, so a micro-batch replayed after a failure, or
-a restart from the checkpoint, never double counts; dates not touched by new
+one.  These jobs therefore take from the stream what it guarantees, the
+exactly-once notification of each new file, and keep the results per date:
+
+- A ``binaryFile`` stream over the zone lists the new files of each
+  micro-batch; only their paths come from the stream.
+- Loan counts (``stream_loan_tracker``): the batch's new files are read once
+  and counted per file and category into a per-file count store (one folder
+  per micro-batch, overwritten on a replay).  Each touched run date is then
+  published as the sum over the files its folder holds now, so a re-landing
+  replaces the old counts and every landed file is read exactly once.
+- Customer spend (``stream_daily_spend``): each touched load date is
+  recomputed from its current folder.
+
+Both are idempotent per micro-batch, so a batch replayed after a failure, or a
+restart from the checkpoint, never double counts, and dates not touched by new
 files are never rewritten.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.purchases import customer_daily_spend
-from tallylake.operators.tracker import daily_counts
 from tallylake.plans.retail_lake import read_purchase_stage
 from tallylake.sources import lake as lk
 
+# A landed file's date folder and name at the end of its path.
+FILE_KEY_PATTERN = r"(run_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)$"
+FILE_KEY_RE = re.compile(FILE_KEY_PATTERN)
+FILE_COUNTS_SCHEMA = "file string, run_date string, loan_category string, count bigint"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SPEND_SCHEMA = "customerid int, insert_date date, amount_spent decimal(18,5), lines bigint"
 
 
-def watch_dates(
+def watch_files(
     spark: SparkSession,
     zone_root: str,
     date_column: str,
-    on_dates: Callable[[list[str]], None],
+    on_files: Callable[[list[str], list[str], int], None],
     checkpoint: str,
     file_glob: str = "*.csv",
 ) -> None:
-    """Process every file that landed under ``zone_root`` since the last run.
+    """Hand every file that landed under ``zone_root`` since the last run to
+    ``on_files(paths, dates, batch_id)``, one micro-batch at a time.
 
     Runs the stream until the files available now are processed
     (``availableNow``), then returns; call it again to pick up later files."""
-    pattern = rf"/{date_column}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/"
+    pattern = re.compile(rf"/{date_column}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dates = sorted(
-            {
-                r[0]
-                for r in batch.select(F.regexp_extract("path", pattern, 1).alias("d")).distinct().collect()
-                if r[0]
-            }
-        )
-        if dates:
-            on_dates(dates)
+        paths = sorted(r[0] for r in batch.select("path").collect())
+        dates = sorted({m.group(1) for m in (pattern.search(p) for p in paths) if m})
+        if paths:
+            on_files(paths, dates, batch_id)
 
     query = (
         spark.readStream.format("binaryFile")
@@ -73,24 +78,61 @@ def watch_dates(
     query.awaitTermination()
 
 
-def refresh_loan_counts(spark: SparkSession, raw_root: str, stage_root: str, ledger_root: str, dates: list[str]) -> None:
-    """Recount the given run dates from their raw folders and publish them."""
-    raw = lk.read_raw_zone(spark, raw_root, required=("loan_category",)).where(F.col("run_date").isin(dates))
-    lk.publish_partitions(daily_counts(raw), stage_root, dates)
+def file_key(path: F.Column) -> F.Column:
+    """A file's identity inside a raw zone: its date folder and file name, the
+    same whatever URI scheme the path was written with."""
+    return F.regexp_extract(path, FILE_KEY_PATTERN, 1)
+
+
+def count_files(spark: SparkSession, raw_root: str, paths: list[str], counts_root: str, batch_id: int) -> None:
+    """Read the given landed files once and store their rows per file and category."""
+    rows = lk.scan_extract_files(spark, paths, raw_root, required=("loan_category",))
+    partial = rows.groupBy(
+        file_key(F.col("_metadata.file_path")).alias("file"), "run_date", "loan_category"
+    ).agg(F.count(F.lit(1)).alias("count"))
+    partial.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
+
+
+def current_file_keys(spark: SparkSession, raw_root: str, dates: list[str]) -> list[str]:
+    """Keys of the files the given run-date folders hold now (a listing, no reads)."""
+    folders = [lk.date_folder(raw_root, "run_date", d) for d in dates]
+    try:
+        files = spark.read.format("text").option("basePath", raw_root).load(folders).inputFiles()
+    except AnalysisException:
+        return []
+    keys = (FILE_KEY_RE.search(f) for f in files)
+    return sorted({k.group(1) for k in keys if k})
+
+
+def publish_current_counts(
+    spark: SparkSession, raw_root: str, counts_root: str, stage_root: str, ledger_root: str, dates: list[str]
+) -> None:
+    """Publish each run date as the sum of the stored counts of the files it holds now."""
+    keys = spark.createDataFrame([(k,) for k in current_file_keys(spark, raw_root, dates)], "file string")
+    stored = spark.read.schema(FILE_COUNTS_SCHEMA).parquet(counts_root).where(F.col("run_date").isin(dates))
+    counts = (
+        stored.join(F.broadcast(keys), "file", "left_semi")
+        .groupBy("loan_category", "run_date")
+        .agg(F.sum("count").cast("bigint").alias("count"))
+        .select("loan_category", "count", F.col("run_date").alias("insert_date"))
+    )
+    lk.publish_partitions(counts, stage_root, dates)
     lk.record_commits(spark, ledger_root, dates, "stream")
 
 
 def stream_loan_tracker(
     spark: SparkSession, raw_root: str, stage_root: str, ledger_root: str, checkpoint: str
 ) -> None:
-    """Publish the category counts of every run date whose extract landed since the last run."""
-    watch_dates(
-        spark,
-        raw_root,
-        "run_date",
-        lambda dates: refresh_loan_counts(spark, raw_root, stage_root, ledger_root, dates),
-        checkpoint,
-    )
+    """Publish the category counts of every run date whose extract landed since the last run.
+
+    Per-file counts are kept beside the checkpoint (``<checkpoint>-file-counts``)."""
+    counts_root = f"{checkpoint.rstrip('/')}-file-counts"
+
+    def on_files(paths: list[str], dates: list[str], batch_id: int) -> None:
+        count_files(spark, raw_root, paths, counts_root, batch_id)
+        publish_current_counts(spark, raw_root, counts_root, stage_root, ledger_root, dates)
+
+    watch_files(spark, raw_root, "run_date", on_files, checkpoint)
 
 
 def refresh_daily_spend(spark: SparkSession, stage_root: str, output_root: str, dates: list[str]) -> None:
@@ -101,11 +143,11 @@ def refresh_daily_spend(spark: SparkSession, stage_root: str, output_root: str,
 
 def stream_daily_spend(spark: SparkSession, stage_root: str, output_root: str, checkpoint: str) -> None:
     """Keep per-customer daily spend current as purchase staging files arrive."""
-    watch_dates(
+    watch_files(
         spark,
         stage_root,
         "insert_date",
-        lambda dates: refresh_daily_spend(spark, stage_root, output_root, dates),
+        lambda paths, dates, batch_id: refresh_daily_spend(spark, stage_root, output_root, dates),
         checkpoint,
     )
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tallylake.plans import retail_lake as rl
 from tallylake.sources import lake as lk
 from tallylake.sources.lake import Lake
@@ -74,3 +76,23 @@ def test_review_sentiment_counts_every_file_once_across_restarts(spark, scratch_
     rs.stream_review_sentiment(spark, landing, out, checkpoint)
     rows = sorted(tuple(r) for r in rs.read_review_sentiment(spark, out).orderBy("insert_date").collect())
     assert rows == [("2024-01-01", 3, 1, 1, 1, 0.5), ("2024/01/02", 1, 1, 0, 0, 1.0)]
+
+
+def test_each_landed_file_is_counted_once_and_header_only_landings_publish_empty(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    raw, stage, ledger = lake.raw("loan_tracker"), lake.stage("loan_tracker"), lake.ledger("loan_tracker")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    land(spark, raw, "2024-01-01", [("1", "HOME")], "2024-01-02 00:10:00")
+    pr.stream_loan_tracker(spark, raw, stage, ledger, checkpoint)
+    land(spark, raw, "2024-01-02", [("1", "HOME"), ("2", "CAR")], "2024-01-03 00:10:00")
+    pr.stream_loan_tracker(spark, raw, stage, ledger, checkpoint)
+    stored = spark.read.parquet(checkpoint + "-file-counts")
+    per_file = stored.groupBy("file").agg(F.countDistinct("batch_id").alias("batches")).collect()
+    with_rows = lk.read_raw_zone(spark, raw).select(pr.file_key(F.col("_metadata.file_path"))).distinct().count()
+    assert len(per_file) == with_rows and all(r["batches"] == 1 for r in per_file)
+    # The first date is landed again with a header only: it is published empty.
+    spark.createDataFrame([], EXTRACT).coalesce(1).write.mode("overwrite").options(**lk.CSV_WRITE_OPTIONS).csv(
+        lk.date_folder(raw, "run_date", "2024-01-01")
+    )
+    pr.stream_loan_tracker(spark, raw, stage, ledger, checkpoint)
+    assert counts(spark, stage) == [("CAR", 1, "2024-01-02"), ("HOME", 1, "2024-01-02")]
