@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import line_value, money, typed_purchase_lines
+from tallylake.sources.lake import materialize
 
 RAW_PURCHASE_COLUMNS = [
     "InvoiceNo", "StockCode", "detail", "Quantity", "InvoiceDate", "UnitPrice", "customerid", "Country",
@@ -200,9 +201,10 @@ SEGMENT_RULES = [
 def customer_segments(raw: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """Segment customers by recency, frequency and monetary quintile scores.
 
-    Quintile cut points come from ``approxQuantile`` (four numbers per measure,
-    returned to the driver); scoring and naming are plain column expressions."""
-    rfm = customer_rfm(raw).withColumn("monetary_d", F.col("monetary").cast("double"))
+    The per-customer measures are computed once (checkpointed), quintile cut
+    points come from ``approxQuantile`` (four numbers per measure, returned to
+    the driver), and scoring and naming are plain column expressions."""
+    rfm = materialize(customer_rfm(raw).withColumn("monetary_d", F.col("monetary").cast("double")))
     cuts = rfm.approxQuantile(
         ["recency_days", "frequency", "monetary_d"], [0.2, 0.4, 0.6, 0.8], relative_error
     )

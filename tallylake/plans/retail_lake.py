@@ -183,8 +183,11 @@ def load_metric_with_ledger(
     reviews: DataFrame,
     ledger_root: str,
     dates: Iterable[str],
+    prints: DataFrame | None = None,
 ) -> None:
-    """Load ``dates`` and record the fingerprints of the input they were built from."""
+    """Load ``dates`` and record the fingerprints of the input they were built from.
+
+    ``prints`` may pass the input's fingerprints if already computed."""
     from tallylake.operators.reviews import behavior_metric
 
     dates = sorted(set(dates))
@@ -192,9 +195,9 @@ def load_metric_with_ledger(
         return
     create_metric_table(spark, name)
     load_metric_dates(spark, name, behavior_metric(purchases, reviews), dates)
-    prints = input_fingerprints(purchases, reviews).where(
-        F.col("insert_date").isin([F.lit(d).cast("date") for d in dates])
-    )
+    if prints is None:
+        prints = input_fingerprints(purchases, reviews)
+    prints = prints.where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates]))
     wanted = spark.createDataFrame([(d,) for d in dates], "d string").select(F.col("d").cast("date").alias("insert_date"))
     (
         wanted.join(prints, "insert_date", "left")
@@ -206,11 +209,17 @@ def load_metric_with_ledger(
     )
 
 
-def due_metric_dates(spark: SparkSession, purchases: DataFrame, reviews: DataFrame, ledger_root: str) -> list[str]:
+def due_metric_dates(
+    spark: SparkSession,
+    purchases: DataFrame,
+    reviews: DataFrame,
+    ledger_root: str,
+    prints: DataFrame | None = None,
+) -> list[str]:
     """Dates whose input changed since their last load, or that were never loaded.
 
     A date whose input disappeared entirely is due too, so its rows are cleared."""
-    now = input_fingerprints(purchases, reviews).alias("now")
+    now = (prints if prints is not None else input_fingerprints(purchases, reviews)).alias("now")
     then = loaded_fingerprints(spark, ledger_root).alias("then")
     cols = ["purchase_rows", "purchase_hash", "review_rows", "review_hash"]
     same = None
@@ -230,8 +239,12 @@ def catch_up_metric(
     spark: SparkSession, name: str, purchases: DataFrame, reviews: DataFrame, ledger_root: str
 ) -> list[str]:
     """Recompute and load only the due dates; a second run with no new input
-    finds nothing and writes nothing.  Returns the dates loaded."""
-    due = due_metric_dates(spark, purchases, reviews, ledger_root)
-    load_metric_with_ledger(spark, name, purchases, reviews, ledger_root, due)
+    finds nothing and writes nothing.  Returns the dates loaded.
+
+    The input is fingerprinted once (one scan per side, checkpointed) and the
+    same fingerprints decide the due dates and go to the ledger."""
+    prints = lk.materialize(input_fingerprints(purchases, reviews))
+    due = due_metric_dates(spark, purchases, reviews, ledger_root, prints)
+    load_metric_with_ledger(spark, name, purchases, reviews, ledger_root, due, prints)
     return due
 

@@ -152,3 +152,15 @@ def test_sentiment_classifier_holds_out_labels_and_scores_every_review(spark, ta
     assert all(0.0 <= p <= 1.0 for p in probabilities)
     if result.held_out_reviews >= 500:
         assert result.held_out_accuracy >= 0.75
+
+
+def test_customer_segments_score_every_customer_once(spark, tables_odd):
+    from tallylake.operators import purchases as pu
+
+    segments = rr.customer_segments(spark, tables_odd).collect()
+    rfm = {r["customerid"] for r in rr.customer_rfm(spark, tables_odd).collect()}
+    assert sorted(r["customerid"] for r in segments) == sorted(rfm)
+    names = {name for name, _ in pu.SEGMENT_RULES} | {"others"}
+    for r in segments:
+        assert r["segment"] in names
+        assert all(1 <= r[c] <= 5 for c in ("r_score", "f_score", "m_score"))
