@@ -53,3 +53,8 @@ def tables_odd() -> str:
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tallylake-case-")
+
+
+@pytest.fixture(scope="session")
+def tables_large() -> str:
+    return f"{data_root()}/sf0.1"

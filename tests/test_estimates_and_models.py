@@ -164,3 +164,11 @@ def test_customer_segments_score_every_customer_once(spark, tables_odd):
     for r in segments:
         assert r["segment"] in names
         assert all(1 <= r[c] <= 5 for c in ("r_score", "f_score", "m_score"))
+
+
+def test_sentiment_classifier_reaches_the_accuracy_bound_with_enough_held_out_reviews(spark, tables_large):
+    from tallylake.operators import sentiment as st
+
+    result = st.classify_reviews(tb.movie_reviews(spark, tables_large))
+    assert result.held_out_reviews >= 500
+    assert result.held_out_accuracy >= 0.75
