@@ -104,29 +104,32 @@ def iso_or_day_first_date(c: Column | str) -> Column:
     return F.coalesce(iso_date(c), day_first_date(c))
 
 
-def _timestamp_from(c: Column, pattern: str, y: int, mo: int, d: int, h: int, mi: int, s: int | None) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    secs = part(s) if s is not None else F.lit(0)
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            years=part(y), months=part(mo), days=part(d), hours=part(h), mins=part(mi), secs=secs
-        ),
-    )
-
-
 def invoice_timestamp(c: Column | str) -> Column:
     """Read 'YYYY-MM-DD HH:MM:SS' or 'MM/DD/YYYY HH:MM' as a zone-less timestamp.
 
-    The parts are assembled with ``try_make_timestamp_ntz``, so the result does
-    not depend on the session time zone; impossible values give NULL."""
+    One pattern test picks the format; the parts are then cut out by position
+    (fixed-width form) or by splitting on the separators, and assembled with
+    ``try_make_timestamp_ntz``, so the result does not depend on the session
+    time zone and impossible values give NULL."""
     c = _col(c)
-    return F.coalesce(
-        _timestamp_from(c, ISO_TIMESTAMP_PATTERN, 1, 2, 3, 4, 5, 6),
-        _timestamp_from(c, US_TIMESTAMP_PATTERN, 3, 1, 2, 4, 5, None),
+
+    def num(part: Column) -> Column:
+        return part.cast("int")
+
+    iso = F.try_make_timestamp_ntz(
+        years=num(F.substring(c, 1, 4)),
+        months=num(F.substring(c, 6, 2)),
+        days=num(F.substring(c, 9, 2)),
+        hours=num(F.substring(c, 12, 2)),
+        mins=num(F.substring(c, 15, 2)),
+        secs=num(F.substring(c, 18, 2)),
+    )
+    parts = F.split(c, "[/ :]")
+    us = F.try_make_timestamp_ntz(
+        years=num(parts[2]), months=num(parts[0]), days=num(parts[1]), hours=num(parts[3]), mins=num(parts[4]),
+        secs=F.lit(0),
     )
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), iso).when(c.rlike(US_TIMESTAMP_PATTERN), us)
 
 
 def cut(c: Column | str, length: int) -> Column:
