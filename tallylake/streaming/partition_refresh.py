@@ -49,12 +49,15 @@ def watch_files(
     on_files: Callable[[list[str], list[str], int], None],
     checkpoint: str,
     file_glob: str = "*.csv",
+    max_files_per_batch: int = 10_000,
 ) -> None:
     """Hand every file that landed under ``zone_root`` since the last run to
     ``on_files(paths, dates, batch_id)``, one micro-batch at a time.
 
     Runs the stream until the files available now are processed
-    (``availableNow``), then returns; call it again to pick up later files."""
+    (``availableNow``), then returns; call it again to pick up later files.  A
+    micro-batch holds at most ``max_files_per_batch`` files, so the path list
+    brought to the driver stays bounded however many files land at once."""
     pattern = re.compile(rf"/{date_column}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,6 +71,7 @@ def watch_files(
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files_per_batch)
         .load(zone_root)
         .select("path")
         .writeStream.foreachBatch(handle)
