@@ -324,3 +324,17 @@ def test_raw_zone_backfill_publishes_a_header_only_date_as_empty(spark, scratch_
     assert history_rows(lk.read_stage(spark, stage)) == [("HOME", 1, "2024-02-01")]
     assert os.path.isdir(lk.date_folder(stage, "insert_date", "2024-02-02"))
     assert tj.catch_up_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger) == []
+
+
+def test_command_line_backfill_and_serve(spark, scratch_dir):
+    from tallylake.plans import cli
+
+    lake = Lake(scratch_dir)
+    write_extract(lake, "2024-03-01", "loan_id,loan_category\n1,HOME\n2,HOME\n")
+    write_extract(lake, "2024-03-02", "loan_id,loan_category\n1,CAR\n")
+    cli.main(["backfill", "--lake", scratch_dir, "--first", "2024-03-02", "--last", "2024-03-02"])
+    assert history_rows(lk.read_stage(spark, lake.stage(tj.TRACKER))) == [("CAR", 1, "2024-03-02")]
+    cli.main(["backfill", "--lake", scratch_dir])
+    cli.main(["serve", "--lake", scratch_dir, "--namespace", "cli_case"])
+    rows = sorted(tuple(r) for r in spark.table("cli_case.loan_tracker").collect())
+    assert rows == [("CAR", 1, "2024-03-02"), ("HOME", 2, "2024-03-01")]
