@@ -167,7 +167,7 @@ GROUP BY loan_category, run_date
 """
 
 
-def refreshed_history(spark: SparkSession, tables_dir: str) -> tuple[Lake, DataFrame]:
+def _refreshed_history(spark: SparkSession, tables_dir: str) -> tuple[Lake, DataFrame]:
     """Bring a copy of the existing history up to date; return the lake and history."""
     lake, snapshots = _seeded_lake(spark, tables_dir)
     stage = lake.stage(tj.TRACKER)
@@ -177,7 +177,7 @@ def refreshed_history(spark: SparkSession, tables_dir: str) -> tuple[Lake, DataF
 
 def loan_backfill_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every landed date over the existing history, restartably."""
-    return refreshed_history(spark, tables_dir)[1]
+    return _refreshed_history(spark, tables_dir)[1]
 
 
 LOAN_BACKFILL_RESTART_SQL = f"""
@@ -217,7 +217,7 @@ def category_history(
     spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
 ) -> DataFrame:
     """Dashboard dataset: the up-to-date history in ``[first, last]``, read through SQL."""
-    lake, _ = refreshed_history(spark, tables_dir)
+    lake, _ = _refreshed_history(spark, tables_dir)
     name = serve_tracker_table(spark, lake, _namespace(lake))
     return tj.history_range(spark.table(name), first, last).select("loan_category", "count", "insert_date")
 
