@@ -219,7 +219,9 @@ def backfill_from_raw(
     """Publish the landed run dates of the raw zone in one pass.
 
     Each date's folder holds exactly its current landing, so every row counts.
-    ``first``/``last`` bound the range; ``only`` restricts to listed dates."""
+    Days whose extracts have different column orders are read apart and
+    combined by column name.  ``first``/``last`` bound the range; ``only``
+    restricts to listed dates."""
     dates = [
         d
         for d in raw_landed_dates(spark, raw_root)
@@ -228,7 +230,7 @@ def backfill_from_raw(
         and (only is None or d in set(only))
     ]
     if dates:
-        raw = lk.read_raw_zone(spark, raw_root, required=(CATEGORY,)).where(F.col("run_date").isin(dates))
+        raw = lk.read_raw_dates(spark, raw_root, dates, required=(CATEGORY,))
         lk.publish_partitions(daily_counts(raw), stage_root, dates)
         lk.record_commits(spark, ledger_root, dates, job)
     return dates

@@ -245,6 +245,42 @@ def read_raw_zone(spark: SparkSession, raw_root: str, required: Sequence[str] =
     return scan_extract(spark, raw_root, required=(*required, "run_date"))
 
 
+def read_raw_dates(
+    spark: SparkSession, raw_root: str, dates: Sequence[str], required: Sequence[str] = ("loan_category",)
+) -> DataFrame:
+    """Read the listed run dates of a raw zone, tolerating header drift between days.
+
+    Each date's header is probed (one line of one file per date); dates that
+    share a header are read together, and the groups are combined by column
+    name.  Within one date, files whose headers differ still fail the read."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for d in sorted(set(dates)):
+        folder = date_folder(raw_root, "run_date", d)
+        columns = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(folder).columns)
+        if not columns:
+            raise ExtractError(f"extract at {folder} is empty: a zero-byte file has no header")
+        missing = [c for c in required if c not in columns]
+        if missing:
+            raise ExtractError(f"extract at {folder} has no column(s) {missing}; header is {list(columns)}")
+        groups.setdefault(columns, []).append(d)
+    frames = []
+    for columns, group_dates in groups.items():
+        schema = StructType([StructField(c, StringType()) for c in (*columns, "run_date")])
+        frames.append(
+            spark.read.schema(schema)
+            .options(**CSV_READ_OPTIONS)
+            .option("enforceSchema", "false")
+            .option("basePath", raw_root)
+            .csv([date_folder(raw_root, "run_date", d) for d in group_dates])
+        )
+    if not frames:
+        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in (*required, "run_date")]))
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame, allowMissingColumns=True)
+    return combined
+
+
 # ---------------------------------------------------------------- stage zone
 
 

@@ -338,3 +338,17 @@ def test_command_line_backfill_and_serve(spark, scratch_dir):
     cli.main(["serve", "--lake", scratch_dir, "--namespace", "cli_case"])
     rows = sorted(tuple(r) for r in spark.table("cli_case.loan_tracker").collect())
     assert rows == [("CAR", 1, "2024-03-02"), ("HOME", 2, "2024-03-01")]
+
+
+def test_raw_zone_backfill_reads_days_with_drifted_headers_by_name(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    stage, ledger = lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)
+    write_extract(lake, "2024-04-01", "loan_id,loan_category,amount\n1,HOME,10\n2,CAR,20\n")
+    write_extract(lake, "2024-04-02", "amount,loan_category,loan_id\n10,GOLD,1\n20,GOLD,2\n30,HOME,3\n")
+    tj.backfill_from_raw(spark, lake.raw(tj.TRACKER), stage, ledger)
+    assert history_rows(lk.read_stage(spark, stage)) == [
+        ("CAR", 1, "2024-04-01"),
+        ("GOLD", 2, "2024-04-02"),
+        ("HOME", 1, "2024-04-01"),
+        ("HOME", 1, "2024-04-02"),
+    ]
