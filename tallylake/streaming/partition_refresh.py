@@ -89,11 +89,21 @@ def file_key(path: F.Column) -> F.Column:
 
 
 def count_files(spark: SparkSession, raw_root: str, paths: list[str], counts_root: str, batch_id: int) -> None:
-    """Read the given landed files once and store their rows per file and category."""
-    rows = lk.scan_extract_files(spark, paths, raw_root, required=("loan_category",))
-    partial = rows.groupBy(
-        file_key(F.col("_metadata.file_path")).alias("file"), "run_date", "loan_category"
-    ).agg(F.count(F.lit(1)).alias("count"))
+    """Read the given landed files once and store their rows per file and category.
+
+    Files are read per run date, so days whose column order drifted are each
+    bound by their own header."""
+    by_date: dict[str, list[str]] = {}
+    for path in paths:
+        key = FILE_KEY_RE.search(path)
+        by_date.setdefault(key.group(1).split("/")[0] if key else "", []).append(path)
+    partial = None
+    for group in by_date.values():
+        rows = lk.scan_extract_files(spark, group, raw_root, required=("loan_category",))
+        counted = rows.groupBy(
+            file_key(F.col("_metadata.file_path")).alias("file"), "run_date", "loan_category"
+        ).agg(F.count(F.lit(1)).alias("count"))
+        partial = counted if partial is None else partial.unionByName(counted)
     partial.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
 
 
