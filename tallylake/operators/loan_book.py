@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.parse import is_plain_decimal, iso_date, plain_decimal, plain_double
 from tallylake.operators.joins import join_small
-from tallylake.operators.landings import current_rows, landed_date_steps, landed_dates, landings
+from tallylake.operators.landings import (
+    current_rows,
+    landed_date_steps,
+    landed_dates,
+    landings,
+    latest_landing_list,
+)
 from tallylake.operators.tracker import CATEGORY, current_daily_counts
 
 EXTRACT_COLUMNS = [
@@ -25,9 +31,9 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def _daily(snapshots: DataFrame) -> DataFrame:
+def _daily(snapshots: DataFrame, latest: list | None = None) -> DataFrame:
     """(loan_category, run_date, count) over the latest landings."""
-    return current_daily_counts(snapshots).withColumnRenamed("insert_date", "run_date")
+    return current_daily_counts(snapshots, latest).withColumnRenamed("insert_date", "run_date")
 
 
 def _text_date(c) -> F.Column:
@@ -46,8 +52,9 @@ def category_day_change(snapshots: DataFrame) -> DataFrame:
 
     One row per (category, D) where the category has rows on D or on the
     landed date before D; the first landed date has no previous count."""
-    daily = _daily(snapshots)
-    steps = landed_date_steps(snapshots)
+    latest = latest_landing_list(snapshots)
+    daily = _daily(snapshots, latest)
+    steps = landed_date_steps(snapshots, latest)
     today = daily.select(CATEGORY, "run_date", F.col("count").alias("today"))
     shift = steps.where(F.col("previous_run_date").isNotNull()).select(
         F.col("previous_run_date").alias("prev_date"), F.col("run_date").alias("next_date")
@@ -429,11 +436,12 @@ def category_count_anomalies(snapshots: DataFrame, threshold: float = 0.25) -> D
 def portfolio_balance_trend(snapshots: DataFrame) -> DataFrame:
     """Loans and outstanding balance of the whole book per landed date, with the
     change from the previous landed date (exact to the cent)."""
-    per_day = current_rows(snapshots).groupBy("run_date").agg(
+    latest = latest_landing_list(snapshots)
+    per_day = current_rows(snapshots, latest).groupBy("run_date").agg(
         F.countDistinct("loan_id").alias("loans"),
         F.sum(plain_decimal("balance")).cast("decimal(22,2)").alias("balance_total"),
     )
-    steps = landed_date_steps(snapshots).select("run_date", "previous_run_date")
+    steps = landed_date_steps(snapshots, latest).select("run_date", "previous_run_date")
     before = per_day.select(
         F.col("run_date").alias("previous_run_date"), F.col("balance_total").alias("previous_balance_total")
     )

@@ -42,9 +42,11 @@ def daily_counts(rows: DataFrame, key: str = CATEGORY, date_column: str = "run_d
     )
 
 
-def current_daily_counts(snapshots: DataFrame) -> DataFrame:
-    """Counts per exact category over the latest landing of every run date."""
-    return daily_counts(current_rows(snapshots))
+def current_daily_counts(snapshots: DataFrame, latest: list | None = None) -> DataFrame:
+    """Counts per exact category over the latest landing of every run date.
+
+    ``latest`` may pass the landing list of ``snapshots`` if already collected."""
+    return daily_counts(current_rows(snapshots, latest))
 
 
 def normalized_daily_counts(snapshots: DataFrame) -> DataFrame:
