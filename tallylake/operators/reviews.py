@@ -101,11 +101,10 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def spend_vs_sentiment(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Total spend per purchasing customer beside their review count and positive share."""
-    lines = typed_purchase_lines(purchases).where(F.col("customerid").isNotNull())
-    spend = lines.groupBy("customerid").agg(money(F.sum(line_value())).alias("amount_spent"))
-    opinions = (
+def opinions_per_customer(reviews: DataFrame) -> DataFrame:
+    """Per customer id read from ``cid``: ``reviews``, ``positive`` and
+    ``classified`` (verdict not NULL), repeats counted; unmatched ids left out."""
+    return (
         reviews.select(review_customer_id("cid").alias("customerid"), "positive_review")
         .where(F.col("customerid").isNotNull())
         .groupBy("customerid")
@@ -115,6 +114,13 @@ def spend_vs_sentiment(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
             F.count("positive_review").alias("classified"),
         )
     )
+
+
+def spend_vs_sentiment(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Total spend per purchasing customer beside their review count and positive share."""
+    lines = typed_purchase_lines(purchases).where(F.col("customerid").isNotNull())
+    spend = lines.groupBy("customerid").agg(money(F.sum(line_value())).alias("amount_spent"))
+    opinions = opinions_per_customer(reviews)
     joined = spend.join(opinions, "customerid", "left")
     return joined.select(
         "customerid",
@@ -123,3 +129,29 @@ def spend_vs_sentiment(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce("positive", F.lit(0)).alias("positive"),
         F.when(F.col("classified") > 0, F.col("positive") / F.col("classified")).alias("positive_share"),
     )
+
+
+def sentiment_by_segment(segments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review sentiment of each customer segment.
+
+    ``segments`` maps ``customerid`` to ``segment`` (one row per customer).
+    Reviews are tied to customers as elsewhere (cid read as an integer); per
+    segment: customers, reviewers among them, reviews, positive reviews and
+    the positive share of classified reviews (NULL when none is classified)."""
+    opinions = opinions_per_customer(reviews)
+    joined = segments.select("customerid", "segment").join(opinions, "customerid", "left")
+    per_segment = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("reviews").alias("reviewers"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce(F.sum("positive"), F.lit(0)).cast("bigint").alias("positive"),
+        F.coalesce(F.sum("classified"), F.lit(0)).cast("bigint").alias("classified"),
+    )
+    return per_segment.select(
+        "segment",
+        "customers",
+        "reviewers",
+        "reviews",
+        "positive",
+        F.when(F.col("classified") > 0, F.col("positive") / F.col("classified")).alias("positive_share"),
+    )

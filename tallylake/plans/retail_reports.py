@@ -371,3 +371,9 @@ SELECT cal.date, l.n IS NOT NULL AS landed, coalesce(l.n, 0) AS loan_rows, coale
 FROM cal LEFT JOIN l ON l.date = cal.date LEFT JOIN p ON p.date = cal.date
 LEFT JOIN r ON r.t = strftime(cal.date, '%Y-%m-%d')
 """
+
+
+def review_sentiment_by_customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review sentiment of each RFM customer segment."""
+    segments = pu.customer_segments(_purchases(spark, tables_dir))
+    return rv.sentiment_by_segment(segments, _reviews(spark, tables_dir))

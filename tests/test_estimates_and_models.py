@@ -172,3 +172,12 @@ def test_sentiment_classifier_reaches_the_accuracy_bound_with_enough_held_out_re
     result = st.classify_reviews(tb.movie_reviews(spark, tables_large))
     assert result.held_out_reviews >= 500
     assert result.held_out_accuracy >= 0.75
+
+
+def test_segment_sentiment_accounts_for_every_customer_and_review(spark, tables_odd):
+    per_segment = rr.review_sentiment_by_customer_segment(spark, tables_odd).collect()
+    per_customer = rr.customer_spend_vs_sentiment(spark, tables_odd).collect()
+    assert sum(r["customers"] for r in per_segment) == len(per_customer)
+    assert sum(r["reviews"] for r in per_segment) == sum(r["reviews"] for r in per_customer)
+    assert sum(r["positive"] for r in per_segment) == sum(r["positive"] for r in per_customer)
+    assert sum(r["reviewers"] for r in per_segment) == sum(1 for r in per_customer if r["reviews"] > 0)
