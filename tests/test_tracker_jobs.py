@@ -352,3 +352,18 @@ def test_raw_zone_backfill_reads_days_with_drifted_headers_by_name(spark, scratc
         ("HOME", 1, "2024-04-01"),
         ("HOME", 1, "2024-04-02"),
     ]
+
+
+def test_raw_dates_and_file_scans_name_the_missing_column(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    write_extract(lake, "2024-05-01", "loan_id,amount\n1,10\n")
+    with pytest.raises(ExtractError, match="loan_category"):
+        lk.read_raw_dates(spark, lake.raw(tj.TRACKER), ["2024-05-01"])
+    path = str(Path(lk.date_folder(lake.raw(tj.TRACKER), "run_date", "2024-05-01")) / "loan.csv")
+    with pytest.raises(ExtractError, match="loan_category"):
+        lk.scan_extract_files(spark, [path], lake.raw(tj.TRACKER))
+
+
+def test_raw_dates_of_an_empty_date_list_is_an_empty_table(spark, scratch_dir):
+    df = lk.read_raw_dates(spark, Lake(scratch_dir).raw(tj.TRACKER), [])
+    assert df.count() == 0 and "loan_category" in df.columns and "run_date" in df.columns
