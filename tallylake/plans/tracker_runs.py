@@ -226,3 +226,20 @@ CATEGORY_HISTORY_SQL = f"""
 SELECT * FROM ({LOAN_BACKFILL_RESTART_SQL}) h
 ORDER BY insert_date, loan_category NULLS FIRST
 """
+
+
+def loan_raw_zone_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up from the raw CSV zone itself, as the command line does.
+
+    Every landing is applied to the raw zone in landed_at order, the existing
+    history is laid out as the stage, and the landed dates without a completed
+    publish are counted from their CSV folders and published.  Returns the rows
+    published by the catch-up."""
+    lake, snapshots = _seeded_lake(spark, tables_dir)
+    land_in_landing_order(snapshots, lake.raw(tj.TRACKER))
+    stage = lake.stage(tj.TRACKER)
+    dates = tj.catch_up_from_raw(spark, lake.raw(tj.TRACKER), stage, lake.ledger(tj.TRACKER))
+    return lk.read_stage(spark, stage).where(F.col("insert_date").isin(dates))
+
+
+LOAN_RAW_ZONE_CATCH_UP_SQL = LOAN_CATCH_UP_SQL

@@ -26,6 +26,7 @@ CASES = [
     (tr.loan_backfill_restart, tr.LOAN_BACKFILL_RESTART_SQL),
     (tr.loan_tracker_table, tr.LOAN_TRACKER_TABLE_SQL),
     (tr.category_history, tr.CATEGORY_HISTORY_SQL),
+    (tr.loan_raw_zone_catch_up, tr.LOAN_RAW_ZONE_CATCH_UP_SQL),
     (lr.loan_tracker_normalized, lr.LOAN_TRACKER_NORMALIZED_SQL),
     (lr.loan_category_variants, lr.LOAN_CATEGORY_VARIANTS_SQL),
     (lr.loan_category_share, lr.LOAN_CATEGORY_SHARE_SQL),
