@@ -1,7 +1,7 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
 Similar documents are put into groups, and each group stores the union of its
-members' rarest shingles.  A document that shares none of them can't reach the
+members' rarest shingles.  A document that shares too few of them can't reach the
 similarity with any member, so it never meets the group.  The others come as
 queries: the overlap with the union of all shingles bounds the similarity, and
 only if the bound allows a link is the group opened and compared.
@@ -28,9 +28,12 @@ from tallylake.sources.workspace import checkpoint_root
 
 # Cells that count how common shingles are.  They only set the order in which a
 # document's shingles are tried; any order gives the same links.
-COUNT_CELLS = 1 << 23
+CELL_BITS = 22
 CELL_BLOCK = 1 << 16
 CLASS_BITS = 6
+# Besides the shingles that similar sets must share one of, one more in so many
+# is listed, so that similar sets must share a twentieth of their shingles.
+EXTRA = 20
 # Shingles of all members that one task compares at a time.
 BLOCK_SHINGLES = 1_500_000
 
@@ -39,35 +42,37 @@ def shingle_classes(docs: DataFrame, size: int, text: str = "text") -> np.ndarra
     """How common the shingles of each hash cell are: 0 for usual ones, then a class per doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(COUNT_CELLS, dtype=np.int32)
+        cells = np.zeros(1 << CELL_BITS, dtype=np.int32)
         for batch in batches:
             for _, data, offsets in slices(batch, text):
-                runs = shingles(data, offsets, size)[0] >> np.uint64(HASH_BITS - 23)
-                cells += np.bincount(runs.astype(np.int64), minlength=COUNT_CELLS).astype(np.int32)
-        blocks = [b.tobytes() for b in cells.reshape(-1, CELL_BLOCK)]
+                runs = shingles(data, offsets, size)[0] >> np.uint64(HASH_BITS - CELL_BITS)
+                cells += np.bincount(runs.astype(np.int64), minlength=1 << CELL_BITS).astype(np.int32)
+        # Most counts of one task fit in a byte.
+        blocks = [b.astype(np.min_scalar_type(b.max())).tobytes() for b in cells.reshape(-1, CELL_BLOCK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = np.frombuffer(counts.as_buffer(), dtype=np.int32)
+                part = np.frombuffer(counts.as_buffer(), dtype=f"u{len(counts.as_buffer()) // CELL_BLOCK}")
                 totals[block] = totals.get(block, 0) + part.astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=["block", "counts"])
 
     parts = docs.select(text).mapInArrow(count, "block int, counts binary").repartition("block")
-    counts = np.zeros((COUNT_CELLS // CELL_BLOCK, CELL_BLOCK), dtype=np.int64)
-    for block, total in parts.mapInArrow(add, "block int, counts binary").collect():
-        counts[block] = np.frombuffer(total, dtype=np.int64)
-    usual = 2 * counts.mean() + 8
-    return np.ceil(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.uint8)
+    blocks = {block: np.frombuffer(total, dtype=np.int64) for block, total in parts.mapInArrow(add, "block int, counts binary").collect()}
+    usual = 2 * sum(int(b.sum()) for b in blocks.values()) / (1 << CELL_BITS) + 8
+    classes = np.zeros(((1 << CELL_BITS) // CELL_BLOCK, CELL_BLOCK), dtype=np.uint8)
+    for block, counts in blocks.items():
+        classes[block] = np.ceil(np.log2(np.maximum(counts / usual, 1)))
+    return classes.ravel()
 
 
 def describe_sets(docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
-    """Per row, in place of the text: set_id, n_shingles, fame and the rarest shingles.
+    """Per row, in place of the text: set_id, n_shingles, least_shared, fame and the rarest shingles.
 
-    ``rarest`` holds so many shingles that two sets similar enough share one of
-    them.  ``fame`` is lower the more common a set's shingles are.
+    ``rarest`` holds so many shingles that two sets similar enough share at least
+    ``least_shared`` of them.  ``fame`` is lower the more common a set's shingles are.
     """
     classes = docs.sparkSession.sparkContext.broadcast(shingle_classes(docs, size, text))
     others = [c for c in docs.columns if c != text]
@@ -80,12 +85,13 @@ def describe_sets(docs: DataFrame, size: int, percent: int, text: str = "text")
                 begin = np.concatenate([[0], np.cumsum(n)])
                 ids = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(runs))])
                 ids = mix(ids[begin[1:]] - ids[begin[:-1]] + n.astype(np.uint64)).view(np.int64)
-                common = classes.value[(runs >> np.uint64(HASH_BITS - 23)).astype(np.int64)]
+                common = classes.value[(runs >> np.uint64(HASH_BITS - CELL_BITS)).astype(np.int64)]
                 fame = -1000 * np.bincount(doc, weights=common, minlength=rows.num_rows) / np.maximum(n, 1)
                 token = (runs >> np.uint64(CLASS_BITS)) | (common.astype(np.uint64) << np.uint64(HASH_BITS - CLASS_BITS))
                 packed = np.sort(token | (doc.astype(np.uint64) << np.uint64(HASH_BITS)))
                 # doc is ascending, so places within a document are as before sorting.
-                tried = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+                least = (percent * n + 99) // 100
+                tried = np.where(n > 0, np.minimum(n - least + 1 + n // EXTRA, n), 0)
                 first = np.arange(len(packed)) - begin[doc] < tried[doc]
                 rarest = (packed[first] & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(tried)]).astype(np.int32)
@@ -93,12 +99,13 @@ def describe_sets(docs: DataFrame, size: int, percent: int, text: str = "text")
                     *(rows.column(c) for c in others),
                     pa.array(ids),
                     pa.array(n, pa.int64()),
+                    pa.array(1 + least // EXTRA, pa.int64()),
                     pa.array(fame.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rarest)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=[*others, "set_id", "n_shingles", "fame", "rarest"])
+                yield pa.RecordBatch.from_arrays(columns, names=[*others, "set_id", "n_shingles", "least_shared", "fame", "rarest"])
 
-    schema = StructType([docs.schema[c] for c in others]).add("set_id", "long").add("n_shingles", "long")
+    schema = StructType([docs.schema[c] for c in others]).add("set_id", "long").add("n_shingles", "long").add("least_shared", "long")
     return docs.mapInArrow(described, schema.add("fame", "integer").add("rarest", ArrayType(LongType())))
 
 
@@ -188,12 +195,21 @@ def _compare(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataF
     return texts.groupBy("leader", "block").applyInArrow(compared, "a long, b long")
 
 
-def _leaders(sets: DataFrame) -> DataFrame:
-    """Per shared rare shingle, the sets that have it beside the most common-looking one, its leader."""
-    rare = sets.select("set_id", "n_shingles", "fame", F.explode("rarest").alias("token"))
+def _shared(sets: DataFrame) -> DataFrame:
+    """The rare shingles of all sets that share enough of them with others to be similar to one."""
+    rare = sets.select("set_id", "n_shingles", "least_shared", "fame", F.explode("rarest").alias("token"))
+    order = Window.partitionBy("token").orderBy("set_id")
+    alone = F.lag("set_id").over(order).isNull() & F.lead("set_id").over(order).isNull()
+    common = rare.withColumn("alone", alone).where("NOT alone").drop("alone").checkpoint()
+    enough = common.groupBy("set_id", "least_shared").count().where("count >= least_shared").select("set_id")
+    return common.join(enough, "set_id")
+
+
+def _leaders(shared: DataFrame) -> DataFrame:
+    """Beside every shared shingle of a set, the set with the most common shingles that has it too."""
     order = Window.partitionBy("token").orderBy("fame", "set_id")
     first = {f"leader{k}": F.first(c).over(order) for k, c in (("", "set_id"), ("_fame", "fame"), ("_size", "n_shingles"))}
-    return rare.withColumns(first).where("set_id <> leader").drop("fame")
+    return shared.withColumns(first)
 
 
 def _groups(shared: DataFrame) -> DataFrame:
@@ -203,7 +219,7 @@ def _groups(shared: DataFrame) -> DataFrame:
     ``home`` marks the one place where a set belongs.
     """
     best = F.min(F.struct("leader_fame", "leader", "leader_size"))
-    followers = shared.groupBy("set_id", "n_shingles").agg(best.alias("best")).select("set_id", "n_shingles", "best.*")
+    followers = shared.where("set_id <> leader").groupBy("set_id", "n_shingles").agg(best.alias("best")).select("set_id", "n_shingles", "best.*")
     weights = followers.groupBy("leader", "leader_size").agg(F.sum("n_shingles").alias("weight"))
     blocks = (F.floor(F.col("weight") / BLOCK_SHINGLES) + 1).cast("int")
     weights = weights.select("leader", "leader_size", blocks.alias("blocks"))
@@ -225,7 +241,7 @@ def _groups(shared: DataFrame) -> DataFrame:
 def _queries(shared: DataFrame, groups: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The sets that have to be compared with a group other than their own.
 
-    That is, where they share a rare shingle, sizes allow a link and the group's
+    That is, where they share enough rare shingles, sizes allow a link and the group's
     leader isn't connected with them yet.  Between two groups that are connected
     within, the smaller one queries the larger one.
     """
@@ -241,8 +257,7 @@ def _queries(shared: DataFrame, groups: DataFrame, links: DataFrame, percent: in
     homes = known.where("home").join(facts, ["leader", "block"]).select(
         "set_id", "n_shingles", "component", "whole", F.struct("members", "leader", "block").alias("home")
     )
-    tokens = shared.select("token", "set_id").unionByName(shared.select("token", F.col("leader").alias("set_id"))).distinct()
-    placed = tokens.join(homes, "set_id")
+    placed = shared.select("token", "set_id", "least_shared").join(homes, "set_id")
     # The token-group matrix: a group has a shingle if any of its members does.
     matrix = placed.select("token", F.col("home").alias("other"), F.col("whole").alias("other_whole")).distinct()
     matrix = matrix.join(facts.select(F.struct("members", "leader", "block").alias("other"), "leading", "least", "most"), "other")
@@ -253,7 +268,8 @@ def _queries(shared: DataFrame, groups: DataFrame, links: DataFrame, percent: in
         & (F.col("n_shingles") * percent <= F.col("most") * 100)
         & (~F.col("whole") | ~F.col("other_whole") | (F.col("home") < F.col("other")))
     )
-    return placed.join(matrix, "token").where(meets).select("set_id", "other.leader", "other.block").distinct()
+    overlap = placed.join(matrix, "token").where(meets).groupBy("set_id", "least_shared", "other").count()
+    return overlap.where("count >= least_shared").select("set_id", "other.leader", "other.block")
 
 
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text", row_id: str = "doc_id") -> DataFrame:
@@ -271,7 +287,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, text: st
     keyed = docs.select(F.col(row_id).alias("id"), F.xxhash64(row_id, text).alias("row_key"), F.col(text).alias("text"))
     described = describe_sets(keyed, size, percent).checkpoint()
     rows = described.select("id", "row_key", "set_id", "n_shingles")
-    shared = _leaders(described.where("n_shingles > 0").dropDuplicates(["set_id"])).checkpoint()
+    shared = _leaders(_shared(described.where("n_shingles > 0").dropDuplicates(["set_id"]))).checkpoint()
     groups = _groups(shared).checkpoint()
 
     key_of = rows.groupBy("set_id").agg(F.min("row_key").alias("row_key"))
