@@ -24,12 +24,12 @@ def text_digest(text: str = "text") -> Column:
 
 def frequent_winners(keyed: DataFrame, row_id: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """Size and largest id of each repeated digest among the frequent ones."""
-    found = keyed.select("text_sha256").stat.freqItems(["text_sha256"], share)
-    candidates = found.select(F.explode("text_sha256_freqItems").alias("text_sha256"))
+    found = keyed.select("_digest").stat.freqItems(["_digest"], share)
+    candidates = found.select(F.explode("_digest_freqItems").alias("_digest"))
     return (
-        keyed.select("text_sha256", row_id)
-        .join(F.broadcast(candidates), "text_sha256")
-        .groupBy("text_sha256")
+        keyed.select("_digest", row_id)
+        .join(F.broadcast(candidates), "_digest")
+        .groupBy("_digest")
         .agg(F.max(row_id).alias("_winner"), F.count(F.lit(1)).alias("_size"))
         .where("_size > 1 AND _winner IS NOT NULL")
     )
@@ -37,15 +37,15 @@ def frequent_winners(keyed: DataFrame, row_id: str, share: float = FREQUENT_SHAR
 
 def _split(docs: DataFrame, text: str, row_id: str, share: float) -> tuple[DataFrame, DataFrame]:
     """Rows known to lose within a frequent group, and all others."""
-    keyed = docs.drop("text_sha256", "keep_id", "group_size", "kept", "_winner", "_size", "_place")
-    keyed = keyed.withColumn("text_sha256", text_digest(text))
-    marked = keyed.join(F.broadcast(frequent_winners(keyed, row_id, share)), "text_sha256", "left")
+    keyed = docs.drop("_digest", "_winner", "_size", "_place")
+    keyed = keyed.withColumn("_digest", text_digest(text))
+    marked = keyed.join(F.broadcast(frequent_winners(keyed, row_id, share)), "_digest", "left")
     loses = F.coalesce(F.col("_winner").isNotNull() & ~F.col(row_id).eqNullSafe(F.col("_winner")), F.lit(False))
     return marked.where(loses), marked.where(~loses)
 
 
 def _place(row_id: str) -> Column:
-    return F.row_number().over(Window.partitionBy("text_sha256").orderBy(F.col(row_id).desc_nulls_last()))
+    return F.row_number().over(Window.partitionBy("_digest").orderBy(F.col(row_id).desc_nulls_last()))
 
 
 def mark_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", share: float = FREQUENT_SHARE) -> DataFrame:
@@ -55,8 +55,8 @@ def mark_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", sha
     row stays even if ids repeat.  Rows without an id lose to rows with one.
     Null and empty texts are equal.  Input columns of the added names are replaced.
     """
-    losers, others = _split(docs, text, row_id, share)
-    group = Window.partitionBy("text_sha256")
+    losers, others = _split(docs.drop("text_sha256", "keep_id", "group_size", "kept"), text, row_id, share)
+    group = Window.partitionBy("_digest")
     settled = losers.withColumns(
         {"keep_id": F.col("_winner"), "group_size": F.col("_size"), "kept": F.lit(False)}
     )
@@ -67,7 +67,7 @@ def mark_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", sha
             "kept": _place(row_id) == 1,
         }
     )
-    return settled.unionByName(compared).drop("_winner", "_size")
+    return settled.unionByName(compared).withColumnRenamed("_digest", "text_sha256").drop("_winner", "_size")
 
 
 def drop_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id", share: float = FREQUENT_SHARE) -> DataFrame:

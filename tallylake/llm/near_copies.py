@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -57,24 +58,27 @@ def shingle_classes(docs: DataFrame, size: int, text: str = "text") -> np.ndarra
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 part = np.frombuffer(counts.as_buffer(), dtype=f"u{len(counts.as_buffer()) // CELL_BLOCK}")
                 totals[block] = totals.get(block, 0) + part.astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=["block", "counts"])
+        # A byte holds eight times the logarithm, which is all that the driver needs.
+        levels = [np.rint(8 * np.log2(1 + t)).astype(np.uint8).tobytes() for t in totals.values()]
+        columns = [pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary()), pa.array([int(t.sum()) for t in totals.values()], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "levels", "total"])
 
     parts = docs.select(text).mapInArrow(count, "block int, counts binary").repartition("block")
-    blocks = {block: np.frombuffer(total, dtype=np.int64) for block, total in parts.mapInArrow(add, "block int, counts binary").collect()}
-    usual = 2 * sum(int(b.sum()) for b in blocks.values()) / (1 << CELL_BITS) + 8
+    rows = parts.mapInArrow(add, "block int, levels binary, total long").collect()
+    usual = 2 * sum(r["total"] for r in rows) / (1 << CELL_BITS) + 8
+    class_of_level = np.ceil(np.log2(np.maximum((2 ** (np.arange(256) / 8) - 1) / usual, 1))).astype(np.uint8)
     classes = np.zeros(((1 << CELL_BITS) // CELL_BLOCK, CELL_BLOCK), dtype=np.uint8)
-    for block, counts in blocks.items():
-        classes[block] = np.ceil(np.log2(np.maximum(counts / usual, 1)))
+    for r in rows:
+        classes[r["block"]] = class_of_level[np.frombuffer(r["levels"], dtype=np.uint8)]
     return classes.ravel()
 
 
-def describe_sets(docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
+def describe_sets(docs: DataFrame, classes: Broadcast, size: int, percent: int, text: str = "text") -> DataFrame:
     """Per row, in place of the text: set_id, n_shingles, least_shared, fame and the rarest shingles.
 
     ``rarest`` holds so many shingles that two sets similar enough share at least
     ``least_shared`` of them.  ``fame`` is lower the more common a set's shingles are.
     """
-    classes = docs.sparkSession.sparkContext.broadcast(shingle_classes(docs, size, text))
     others = [c for c in docs.columns if c != text]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +289,9 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, text: st
     """
     checkpoint_root(docs.sparkSession)
     keyed = docs.select(F.col(row_id).alias("id"), F.xxhash64(row_id, text).alias("row_key"), F.col(text).alias("text"))
-    described = describe_sets(keyed, size, percent).checkpoint()
+    classes = docs.sparkSession.sparkContext.broadcast(shingle_classes(keyed, size))
+    described = describe_sets(keyed, classes, size, percent).checkpoint()
+    classes.destroy()
     rows = described.select("id", "row_key", "set_id", "n_shingles")
     shared = _leaders(_shared(described.where("n_shingles > 0").dropDuplicates(["set_id"]))).checkpoint()
     groups = _groups(shared).checkpoint()

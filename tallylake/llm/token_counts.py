@@ -141,7 +141,8 @@ def in_reverse(text: str, changes: list[dict]) -> list[Edit]:
     """Valid edits from the back of the text to its front, so that places stay right."""
     chosen: list[Edit] = []
     free = 0
-    spans = [(max(0, min(c["start"], len(text))), min(c["end"], len(text)), c["replacement"] or "") for c in changes if c]
+    # Places arrive as floats if any edit of the batch is null.
+    spans = [(max(0, min(int(c["start"]), len(text))), min(int(c["end"]), len(text)), c["replacement"] or "") for c in changes if c]
     for start, end, new in sorted(spans):
         if start >= free:
             free = max(start, end)
