@@ -91,8 +91,9 @@ _SPELLED = re.compile(rf"(?<!\w)(?:[0-9]+[ -])*(?:{_WORD})(?:[ -](?:{_WORD}|[0-9
 _DIGIT_WORD = re.compile(_WORD, re.IGNORECASE)
 _GAP = re.compile(r"[ -]")
 _BRACKETED = re.compile(r"\s?[(\[{<]\s?(at|dot|punkt|punto|point)\s?[)\]}>]\s?", re.IGNORECASE)
-# "name at host dot org": plain words count only as a whole address.
-_SPOKEN = re.compile(r"(?<![\w.+-])[\w.+-]+( at )[\w-]+(?:(?: dot |\.)[\w-]+)*?( dot )[\w-]+(?:(?: dot )[\w-]+)*", re.IGNORECASE)
+# "name at host dot org": plain words count only with a well-known ending.
+_ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|it|nl|ch|uk|us|ca"
+_SPOKEN = re.compile(rf"(?<![\w.+-])[\w.+-]+ at [\w-]+(?:(?: dot |\.)[\w-]+)*? dot (?:{_ENDINGS})(?![\w-])", re.IGNORECASE)
 _SPOKEN_PART = re.compile(r" (at|dot) ", re.IGNORECASE)
 
 
