@@ -27,11 +27,11 @@ SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Calendar date as YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Calendar date as DD/MM/YYYY.
-DAY_FIRST_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+DAY_FIRST_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 # Invoice time as 'YYYY-MM-DD HH:MM:SS'.
-ISO_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+ISO_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 # Invoice time as 'MM/DD/YYYY HH:MM'.
-US_TIMESTAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+US_TIMESTAMP_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,10 +44,19 @@ def is_plain_decimal(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
 
 
+def fitting(value: Column, kind: str, what: str) -> Column:
+    """``value`` as the given type; a value too large for it is an error, not a NULL."""
+    cast = value.try_cast(kind)
+    too_large = F.raise_error(F.concat(F.lit(f"{what} does not fit {kind}: "), value.cast("string")))
+    return F.when(value.isNotNull() & cast.isNull(), too_large.cast(kind)).otherwise(cast)
+
+
 def plain_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
-    """Read plain decimal text as ``decimal(precision, scale)``; NULL otherwise."""
+    """Read plain decimal text as ``decimal(precision, scale)``; NULL otherwise.
+
+    A readable number too large for the type is an error, so no sum can miss it."""
     c = _col(c)
-    return F.when(is_plain_decimal(c), c.try_cast(f"decimal({precision},{scale})"))
+    return F.when(is_plain_decimal(c), fitting(c, f"decimal({precision},{scale})", "amount"))
 
 
 def plain_double(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.parse import (
+    fitting,
     cut,
     invoice_timestamp,
     iso_date,
@@ -78,8 +79,8 @@ def line_value(quantity: Column | str = "Quantity", price: Column | str = "UnitP
 
 
 def money(total: Column) -> Column:
-    """A money total in the declared ``decimal(18,5)``; NULL if it cannot fit."""
-    return total.try_cast(AMOUNT_SPENT_TYPE)
+    """A money total in the declared ``decimal(18,5)``; an error if it does not fit."""
+    return fitting(total, AMOUNT_SPENT_TYPE, "money total")
 
 
 def purchase_field_failures(raw: DataFrame) -> DataFrame:

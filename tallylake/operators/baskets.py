@@ -53,13 +53,20 @@ def frequent_itemsets(raw: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 
 def frequently_bought_together(raw: DataFrame, min_invoices: int = 20) -> DataFrame:
-    """Pairs of stock codes held together by at least ``min_invoices`` baskets."""
-    baskets = invoice_baskets(raw)
-    model = fit_fp_growth(baskets, min_invoices)
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(F.array_sort("items").alias("p"), "freq")
-    return pairs.select(
-        F.col("p")[0].alias("stock_a"), F.col("p")[1].alias("stock_b"), F.col("freq").cast("bigint").alias("invoices")
-    )
+    """Pairs of stock codes held together by at least ``min_invoices`` baskets.
+
+    Codes in fewer baskets can't form such a pair, so they are left out before
+    the remaining codes of each basket are paired.  Adaptive execution splits
+    baskets with very many codes (``spark.sql.adaptive.skewJoin.enabled``)."""
+    held = raw.where(
+        F.col("InvoiceNo").isNotNull() & ~F.col("InvoiceNo").startswith("C") & F.col("StockCode").isNotNull()
+    ).select("InvoiceNo", "StockCode").distinct()
+    common = held.groupBy("StockCode").count().where(F.col("count") >= min_invoices).select("StockCode")
+    a = held.join(common, "StockCode").select("InvoiceNo", F.col("StockCode").alias("stock_a"))
+    b = a.select("InvoiceNo", F.col("stock_a").alias("stock_b"))
+    pairs = a.join(b, "InvoiceNo").where(F.col("stock_a") < F.col("stock_b"))
+    counted = pairs.groupBy("stock_a", "stock_b").agg(F.count(F.lit(1)).alias("invoices"))
+    return counted.where(F.col("invoices") >= min_invoices)
 
 
 def association_rules(raw: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:

@@ -1,7 +1,6 @@
 """One combined row per calendar day: loan book, purchase revenue and reviews.
 
-The calendar covers every whole calendar quarter touched by the landed loan run
-dates.  Each source is aggregated to one row per day before the day rows are
+The caller names the first and the last day.  Each source is aggregated to one row per day before the day rows are
 joined onto the calendar, so every join is between small per-day tables.
 """
 
@@ -15,17 +14,12 @@ from tallylake.functions.schemas import line_value, money, typed_purchase_lines
 from tallylake.operators.landings import current_rows
 
 
-def reporting_calendar(snapshots: DataFrame) -> DataFrame:
-    """Dates of the whole quarters spanned by the landed run dates: ``date``."""
-    bounds = snapshots.agg(
-        F.trunc(F.min(iso_date("run_date")), "quarter").alias("first"),
-        F.max(iso_date("run_date")).alias("last_run"),
-    )
-    last = F.date_sub(F.add_months(F.trunc("last_run", "quarter"), 3), 1)
-    return bounds.select(F.explode(F.sequence("first", last)).alias("date"))
-
-
-def daily_kpi_summary(snapshots: DataFrame, purchases: DataFrame, reviews: DataFrame) -> DataFrame:
+def daily_kpi_summary(
+    snapshots: DataFrame, purchases: DataFrame, reviews: DataFrame, first_day: str, last_day: str
+) -> DataFrame:
+    """One row per day from ``first_day`` to ``last_day``, both YYYY-MM-DD and included."""
+    days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    calendar = snapshots.sparkSession.range(1).select(F.explode(days).alias("date"))
     loans = current_rows(snapshots).groupBy(iso_date("run_date").alias("date")).agg(
         F.count(F.lit(1)).alias("loan_rows")
     )
@@ -38,7 +32,7 @@ def daily_kpi_summary(snapshots: DataFrame, purchases: DataFrame, reviews: DataF
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.col("positive_review"), F.lit(1))).alias("positive_reviews"),
     )
-    calendar = reporting_calendar(snapshots).withColumn("day_text", F.date_format("date", "yyyy-MM-dd"))
+    calendar = calendar.withColumn("day_text", F.date_format("date", "yyyy-MM-dd"))
     return (
         calendar.join(loans, "date", "left")
         .join(sales, "date", "left")

@@ -2,9 +2,8 @@
 
 Inputs are the raw staging lines (text plus the ``insert_date`` load date).
 Lines are typed with ``typed_purchase_lines``; identifiers that a report groups
-by (invoice, stock code, country) are taken as sent, uncut.  NULL invoice
-numbers and stock codes identify no invoice or product and are left out of
-per-invoice and per-product reports; NULL countries form a group.  Every sum of
+by (invoice, stock code, country) are taken as sent, uncut.  Lines
+with a NULL invoice number, stock code or country form a group of their own.  Every sum of
 line values skips lines with a NULL factor and is NULL when no line has a value.
 """
 
@@ -41,7 +40,6 @@ def invoice_totals(raw: DataFrame) -> DataFrame:
     """One row per invoice: lines, total value, buyer, time, and whether it is a return."""
     return (
         _typed(raw)
-        .where(F.col("invoice_raw").isNotNull())
         .groupBy(F.col("invoice_raw").alias("InvoiceNo"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -86,22 +84,21 @@ def top_products_by_revenue(raw: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` products by net revenue, ties broken by stock code."""
     per = (
         _typed(raw)
-        .where(F.col("stock_raw").isNotNull())
         .groupBy(F.col("stock_raw").alias("StockCode"))
-        .agg(money(F.sum("value")).alias("revenue"), F.sum("Quantity").cast("bigint").alias("quantity"))
+        .agg(F.sum("value").alias("revenue"), F.sum("Quantity").cast("bigint").alias("quantity"))
         .where(F.col("revenue").isNotNull())
     )
-    order = [F.col("revenue").desc(), F.col("StockCode").asc()]
+    order = [F.col("revenue").desc(), F.col("StockCode").asc_nulls_first()]
     best = per.orderBy(*order).limit(top)
     return best.select(
-        "StockCode", "revenue", "quantity", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+        "StockCode", money(F.col("revenue")).alias("revenue"), "quantity", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
     )
 
 
 def product_description_conflicts(raw: DataFrame) -> DataFrame:
     """Products whose lines carry two or more descriptions, with lines per description."""
     pairs = (
-        raw.where(F.col("StockCode").isNotNull() & F.col("detail").isNotNull())
+        raw.where(F.col("detail").isNotNull())
         .groupBy("StockCode", "detail")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -144,7 +144,8 @@ def input_fingerprints(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
     Row count plus the sum of 64-bit row hashes, per side: order-independent, so
     any added, removed or changed row of a date changes its fingerprint."""
     def fp(df: DataFrame, date: F.Column, prefix: str) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+        # The hash skips NULLs, so each column's NULL flag is hashed as well.
+        h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(20,0)")
         return df.groupBy(date.alias("insert_date")).agg(
             F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum(h).cast("decimal(38,0)").alias(f"{prefix}_hash")
         )

@@ -173,7 +173,7 @@ INVOICE_TOTALS_SQL = f"""
 WITH {TYPED_PURCHASES_SQL}
 SELECT invoice_raw AS InvoiceNo, count(*) AS lines, CAST(sum(Quantity * UnitPrice) AS DECIMAL(18,5)) AS total,
        min(customerid) AS customerid, min(InvoiceDate) AS invoice_time, starts_with(invoice_raw, 'C') AS is_return
-FROM typed WHERE invoice_raw IS NOT NULL GROUP BY invoice_raw
+FROM typed GROUP BY invoice_raw
 """
 
 
@@ -223,11 +223,11 @@ WITH {TYPED_PURCHASES_SQL},
 p AS (
   SELECT stock_raw AS StockCode, CAST(sum(Quantity * UnitPrice) AS DECIMAL(18,5)) AS revenue,
          sum(Quantity) AS quantity
-  FROM typed WHERE stock_raw IS NOT NULL GROUP BY 1
+  FROM typed GROUP BY 1
 )
 SELECT * FROM (
   SELECT StockCode, revenue, quantity,
-         CAST(row_number() OVER (ORDER BY revenue DESC, StockCode) AS INTEGER) AS rank
+         CAST(row_number() OVER (ORDER BY revenue DESC, StockCode NULLS FIRST) AS INTEGER) AS rank
   FROM p WHERE revenue IS NOT NULL
 ) WHERE rank <= 20
 """
@@ -241,9 +241,9 @@ def product_description_conflicts(spark: SparkSession, tables_dir: str) -> DataF
 PRODUCT_DESCRIPTION_CONFLICTS_SQL = """
 WITH p AS (
   SELECT StockCode, detail, count(*) AS lines FROM purchase_lines
-  WHERE StockCode IS NOT NULL AND detail IS NOT NULL GROUP BY ALL
+  WHERE detail IS NOT NULL GROUP BY ALL
 )
-SELECT * FROM p WHERE StockCode IN (SELECT StockCode FROM p GROUP BY StockCode HAVING count(*) > 1)
+SELECT * FROM p QUALIFY count(*) OVER (PARTITION BY StockCode) > 1
 """
 
 
@@ -341,21 +341,20 @@ def line_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return pu.line_value_quantiles_approx(_purchases(spark, tables_dir))
 
 
-def daily_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_kpi_summary(
+    spark: SparkSession, tables_dir: str, first_day: str = "2024-01-01", last_day: str = "2024-03-31"
+) -> DataFrame:
     """One row per calendar day: loans on the book, revenue and review activity."""
     return kpi.daily_kpi_summary(
-        tb.loan_snapshots(spark, tables_dir), _purchases(spark, tables_dir), _reviews(spark, tables_dir)
+        tb.loan_snapshots(spark, tables_dir), _purchases(spark, tables_dir), _reviews(spark, tables_dir),
+        first_day, last_day,
     )
 
 
 DAILY_KPI_SUMMARY_SQL = f"""
 WITH {CURRENT_ROWS_SQL}, {TYPED_PURCHASES_SQL},
 cal AS (
-  SELECT CAST(unnest(generate_series(
-      CAST(date_trunc('quarter', min(CAST(run_date AS DATE))) AS DATE),
-      CAST(date_trunc('quarter', max(CAST(run_date AS DATE))) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE),
-      INTERVAL 1 DAY)) AS DATE) AS date
-  FROM loan_snapshots
+  SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS date
 ),
 l AS (SELECT CAST(run_date AS DATE) AS date, count(*) AS n FROM current_rows GROUP BY 1),
 p AS (

@@ -34,7 +34,7 @@ def test_plain_decimal_rule(spark, text, ok):
 
 def test_dates_and_times_parse_only_their_formats(spark):
     df = spark.createDataFrame(
-        [("2024-01-31", "31/01/2024", "2024-01-31 23:59:58", "1/31/2024 7:05"),
+        [("2024-01-31", "31/01/2024", "2024-01-31 23:59:58", "01/31/2024 07:05"),
          ("2024-02-30", "30/02/2024", "2024-13-01 00:00:00", "bad")],
         "iso string, dmy string, ts string, us string",
     )
