@@ -28,6 +28,10 @@ PURCHASE_RAW_COLUMNS_DDL = (
     "InvoiceNo STRING, StockCode STRING, detail STRING, Quantity STRING, InvoiceDate STRING, "
     "UnitPrice STRING, customerid STRING, Country STRING, insert_date DATE"
 )
+PURCHASE_TYPED_COLUMNS_DDL = (
+    "InvoiceNo STRING, StockCode STRING, detail STRING, Quantity INT, InvoiceDate TIMESTAMP_NTZ, "
+    "UnitPrice DECIMAL(8,3), customerid INT, Country STRING, insert_date DATE"
+)
 REVIEW_COLUMNS_DDL = "cid STRING, positive_review BOOLEAN, insert_date STRING"
 METRIC_COLUMNS_DDL = (
     "customerid INT, amount_spent DECIMAL(18,5), review_score INT, review_count INT, insert_date DATE"
@@ -109,15 +113,28 @@ def purchase_field_failures(raw: DataFrame) -> DataFrame:
     ).select("InvoiceNo", "StockCode", "insert_date", "failure.column", "failure.raw_value")
 
 
+def refused_load_dates(raw: DataFrame) -> DataFrame:
+    """The first failing field of every load date that has one, and the error it gives.
+
+    First by invoice, stock code, the column's place in the table and value, NULL
+    before text."""
+    place = F.array_position(F.array(*[F.lit(c) for c in raw.columns]), F.col("column"))
+    field = F.struct("InvoiceNo", "StockCode", place.alias("place"), "raw_value", "column")
+    first = purchase_field_failures(raw).groupBy("insert_date").agg(F.min(field).alias("field"))
+    message = F.format_string(
+        "load date %s is refused: %s value '%s' does not fit its declared type",
+        F.col("insert_date").cast("string"), "field.column", "field.raw_value",
+    )
+    return first.select(
+        "insert_date", "field.InvoiceNo", "field.StockCode", "field.column", "field.raw_value", message.alias("message")
+    )
+
+
 def strict_typed_purchase_lines(raw: DataFrame) -> DataFrame:
     """Typed lines, raising ``ConformanceError`` if any field does not conform."""
-    first = purchase_field_failures(raw).limit(1).collect()
+    first = refused_load_dates(raw).orderBy("insert_date").first()
     if first:
-        f = first[0]
-        raise ConformanceError(
-            f"{f['column']} value {f['raw_value']!r} of invoice {f['InvoiceNo']!r} "
-            f"(load date {f['insert_date']}) does not fit its declared type"
-        )
+        raise ConformanceError(first["message"])
     return typed_purchase_lines(raw)
 
 

@@ -251,38 +251,48 @@ def default_rate(snapshots: DataFrame) -> DataFrame:
     """Share of distinct loans that are defaulted, with late loans, per category and date.
 
     Rows are reduced to one per loan first, so each loan is counted once even
-    if it shows several statuses that day."""
-    per_loan = (
-        current_rows(snapshots)
-        .where(F.col("loan_id").isNotNull())
-        .groupBy("run_date", CATEGORY, "loan_id")
-        .agg(
-            F.max((F.col("loan_status") == "LATE").cast("int")).alias("is_late"),
-            F.max((F.col("loan_status") == "DEFAULTED").cast("int")).alias("is_defaulted"),
-        )
+    if it shows several statuses that day.  Rows without a loan id count as no
+    loan, but their category is listed."""
+    known = F.col("loan_id").isNotNull()
+    per_loan = current_rows(snapshots).groupBy("run_date", CATEGORY, "loan_id").agg(
+        F.max((known & (F.col("loan_status") == "LATE")).cast("bigint")).alias("is_late"),
+        F.max((known & (F.col("loan_status") == "DEFAULTED")).cast("bigint")).alias("is_defaulted"),
     )
-    present = current_rows(snapshots).select("run_date", CATEGORY).distinct()
     counts = per_loan.groupBy("run_date", CATEGORY).agg(
-        F.count(F.lit(1)).alias("loans"),
+        F.count("loan_id").alias("loans"),
         F.coalesce(F.sum("is_late"), F.lit(0)).cast("bigint").alias("late"),
         F.coalesce(F.sum("is_defaulted"), F.lit(0)).cast("bigint").alias("defaulted"),
     )
-    joined = present.join(
-        counts,
-        (present["run_date"] == counts["run_date"]) & present[CATEGORY].eqNullSafe(counts[CATEGORY]),
-        "left",
-    ).select(
-        present["run_date"],
-        present[CATEGORY],
-        F.coalesce(counts["loans"], F.lit(0)).alias("loans"),
-        F.coalesce(counts["late"], F.lit(0)).alias("late"),
-        F.coalesce(counts["defaulted"], F.lit(0)).alias("defaulted"),
-    )
-    return joined.withColumn(
+    return counts.withColumn(
         "default_rate", F.when(F.col("loans") > 0, F.col("defaulted") / F.col("loans"))
     )
 
 
+def interest_accrual(snapshots: DataFrame) -> DataFrame:
+    """Interest earned per month and category, accrued daily on the book as last landed.
+
+    A day without a landing repeats the book before it.  Each landed book is
+    summed once and then multiplied by the days of each month that it stood for.
+    Rows without a readable balance and rate earn nothing and count as unpriced."""
+    earned = plain_double("balance") * plain_double("interest_rate") / 100 / 365
+    books = current_rows(snapshots).distinct().withColumn("earned", earned).groupBy("run_date", CATEGORY).agg(
+        F.coalesce(F.sum("earned"), F.lit(0.0)).alias("earned"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("earned").isNull(), F.lit(1))).alias("unpriced"),
+    )
+    day = iso_date("run_date")
+    # One row per landed date, so a single window partition is small.
+    last_day = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy("run_date")), 1), day)
+    stood = snapshots.select("run_date").distinct().withColumn("last_day", last_day)
+    days = stood.select("run_date", F.explode(F.sequence(day, "last_day")).alias("day"))
+    months = days.groupBy("run_date", F.date_format("day", "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("days"))
+    return books.join(months, "run_date").groupBy("month", CATEGORY).agg(
+        F.sum(F.col("earned") * F.col("days")).alias("interest"),
+        F.sum(F.col("rows") * F.col("days")).alias("loan_days"),
+        F.sum(F.col("unpriced") * F.col("days")).alias("unpriced_days"),
+    )
+
+
 def landing_audit(snapshots: DataFrame) -> DataFrame:
     """Rows per landing, whether it is current, how late it landed, and unlanded dates."""
     lands = landings(snapshots)

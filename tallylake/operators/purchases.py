@@ -67,6 +67,31 @@ def returns_by_customer(raw: DataFrame) -> DataFrame:
     )
 
 
+def matched_returns(raw: DataFrame) -> DataFrame:
+    """Every returned line with the customer's latest sale of that product up to then.
+
+    Sales are looked up once per customer, product and time, so that a hot product
+    is reduced before its history is ordered.  Of sales at the same time the
+    smallest invoice number counts."""
+    product = ["customerid", "StockCode"]
+    lines = typed_purchase_lines(raw, keep_raw=True).select(
+        F.col("invoice_raw").alias("InvoiceNo"), F.col("stock_raw").alias("StockCode"),
+        "customerid", "Quantity", "InvoiceDate", "insert_date",
+    )
+    sold = F.col("Quantity") > 0
+    times = lines.where("Quantity <> 0").dropna(subset=[*product, "InvoiceDate"]).groupBy(*product, "InvoiceDate").agg(
+        F.max(F.when(sold, F.col("InvoiceDate"))).alias("sale_time"),
+        F.min(F.when(sold, F.col("InvoiceNo"))).alias("sale_invoice"),
+        F.max(~sold).alias("returned"),
+    )
+    so_far = Window.partitionBy(*product).orderBy("InvoiceDate").rowsBetween(Window.unboundedPreceding, 0)
+    sale = F.last(F.when(F.col("sale_time").isNotNull(), F.struct("sale_invoice", "sale_time")), ignorenulls=True)
+    matched = times.withColumn("sale", sale.over(so_far)).where("returned").select(*product, "InvoiceDate", "sale.*")
+    return lines.where("Quantity < 0").join(matched, [*product, "InvoiceDate"], "left").select(
+        *lines.columns, "sale_invoice", "sale_time", F.datediff("InvoiceDate", "sale_time").alias("days_since_sale")
+    )
+
+
 def sales_by_country_day(raw: DataFrame) -> DataFrame:
     """Revenue, lines and distinct invoices per country (as sent) and load date."""
     return (

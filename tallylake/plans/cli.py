@@ -7,6 +7,7 @@ Examples::
     spark-submit tallylake/plans/cli.py backfill --lake s3a://bank-lake --first 2024-01-01 --last 2024-01-31
     spark-submit tallylake/plans/cli.py catch-up --lake s3a://bank-lake
     spark-submit tallylake/plans/cli.py serve --lake s3a://bank-lake --namespace loans
+    spark-submit tallylake/plans/cli.py count-folders --input s3a://old/raw/loans --output s3a://old/counts --run-date 2024-01-02
 
 Every command validates its run dates before reading or writing anything.
 """
@@ -38,6 +39,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     serve = sub.add_parser("serve", help="(re)define the tracker table over the stage")
     serve.add_argument("--lake", required=True)
     serve.add_argument("--namespace", required=True)
+    folders = sub.add_parser("count-folders", help="count <input>/<date>/ into <output>/<date>/, wherever they are")
+    folders.add_argument("--input", required=True)
+    folders.add_argument("--output", required=True)
+    folders.add_argument("--run-date", help="only this date (default: every date of the input)")
     return parser.parse_args(argv)
 
 
@@ -50,9 +55,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     if getattr(args, "run_date", None) is not None:
         lk.validate_run_date(args.run_date)
+    spark = SparkSession.builder.appName(f"tallylake-{args.command}").getOrCreate()
+    if args.command == "count-folders":
+        print(tj.count_dated_folders(spark, args.input, args.output, args.run_date))
+        return
     lake = Lake(args.lake)
     raw, stage, ledger = lake.raw(tj.TRACKER), lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)
-    spark = SparkSession.builder.appName(f"tallylake-{args.command}").getOrCreate()
     if args.command == "land":
         lk.land_extract(lk.scan_extract(spark, args.extract), raw, args.run_date)
     elif args.command == "daily":

@@ -64,6 +64,29 @@ SELECT run_date, loan_category, c AS count, c / sum(c) OVER (PARTITION BY run_da
 """
 
 
+def loan_interest_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest earned per month and category, accrued daily."""
+    return lb.interest_accrual(_snapshots(spark, tables_dir))
+
+
+LOAN_INTEREST_ACCRUAL_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+dates AS (
+  SELECT run_date, CAST(run_date AS DATE) AS d, lead(CAST(run_date AS DATE)) OVER (ORDER BY run_date) AS n
+  FROM (SELECT DISTINCT run_date FROM loan_snapshots)
+),
+days AS (SELECT run_date, unnest(generate_series(d, coalesce(n - 1, d), INTERVAL 1 DAY)) AS day FROM dates),
+book AS (
+  SELECT *, CASE WHEN regexp_full_match(balance, {PLAIN_DECIMAL_RE}) AND regexp_full_match(interest_rate, {PLAIN_DECIMAL_RE})
+                 THEN CAST(balance AS DOUBLE) * CAST(interest_rate AS DOUBLE) / 100 / 365 END AS earned
+  FROM (SELECT DISTINCT * FROM current_rows)
+)
+SELECT strftime(day, '%Y-%m') AS month, loan_category, coalesce(sum(earned), 0) AS interest, count(*) AS loan_days,
+       count(*) - count(earned) AS unpriced_days
+FROM book JOIN days USING (run_date) GROUP BY ALL
+"""
+
+
 def loan_category_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each category's count from the previous landed run date."""
     return lb.category_day_change(_snapshots(spark, tables_dir))

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions import schemas as sc
+from tallylake.operators.joins import join_small
 from tallylake.operators.purchases import RAW_PURCHASE_COLUMNS
 from tallylake.sources import catalog as cat
 from tallylake.sources import lake as lk
@@ -94,6 +94,35 @@ def load_metric_date(spark: SparkSession, name: str, metric: DataFrame, insert_d
         spark.catalog.dropTempView(view)
 
 
+def replace_partitions(rows: DataFrame, name: str) -> None:
+    """Replace the partitions of a managed table that ``rows`` have, leaving the others."""
+    spark, key = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def load_purchase_date(spark: SparkSession, name: str, purchases: DataFrame, load_date: str) -> None:
+    """Load one date's lines into the typed table, or raise ``ConformanceError`` and write nothing."""
+    lines = purchases.where(F.col("insert_date") == F.lit(lk.validate_run_date(load_date)).cast("date"))
+    cat.create_managed_table(spark, name, sc.PURCHASE_TYPED_COLUMNS_DDL, partitioned_by=["insert_date"])
+    replace_partitions(sc.strict_typed_purchase_lines(lines), name)
+
+
+def load_conforming_purchases(spark: SparkSession, name: str, purchases: DataFrame) -> DataFrame:
+    """Load every date whose fields all conform in one pass; return the refused dates with their errors."""
+    refused = lk.materialize(sc.refused_load_dates(purchases))
+    cat.create_managed_table(spark, name, sc.PURCHASE_TYPED_COLUMNS_DDL, partitioned_by=["insert_date"])
+    replace_partitions(sc.typed_purchase_lines(join_small(purchases, refused, "insert_date", "left_anti")), name)
+    return refused
+
+
 def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates: Iterable[str]) -> None:
     """Replace the partitions of ``dates`` in one pass; other dates stay.
 
@@ -108,20 +137,11 @@ def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates:
             "customerid", "amount_spent", "review_score", "review_count", "insert_date"
         )
     )
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        scoped.write.insertInto(name, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    replace_partitions(scoped, name)
     present = {str(r[0]) for r in scoped.select("insert_date").distinct().collect()}
     for d in dates:
         if d not in present:
-            load_metric_date(spark, name, metric, d)
+            load_metric_date(spark, name, scoped.limit(0), d)
 
 
 def metric_input_dates(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -169,10 +189,7 @@ FINGERPRINT_SCHEMA = (
 
 def loaded_fingerprints(spark: SparkSession, ledger_root: str) -> DataFrame:
     """The latest recorded fingerprint per loaded date."""
-    try:
-        ledger = spark.read.schema(FINGERPRINT_SCHEMA).parquet(ledger_root)
-    except AnalysisException:
-        ledger = spark.createDataFrame([], FINGERPRINT_SCHEMA)
+    ledger = lk.read_stage(spark, ledger_root, FINGERPRINT_SCHEMA)
     latest = F.row_number().over(Window.partitionBy("insert_date").orderBy(F.col("loaded_at").desc()))
     return ledger.withColumn("n", latest).where(F.col("n") == 1).drop("n", "loaded_at")
 

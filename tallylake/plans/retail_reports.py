@@ -200,6 +200,26 @@ FROM p
 """
 
 
+def purchase_returns_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned line beside the customer's latest earlier sale of that product."""
+    return pu.matched_returns(_purchases(spark, tables_dir))
+
+
+PURCHASE_RETURNS_MATCHED_SQL = f"""
+WITH {TYPED_PURCHASES_SQL},
+s AS (
+  SELECT customerid, stock_raw, InvoiceDate AS sale_time, min(invoice_raw) AS sale_invoice
+  FROM typed WHERE Quantity > 0 GROUP BY ALL
+)
+SELECT t.invoice_raw AS InvoiceNo, t.stock_raw AS StockCode, t.customerid, t.Quantity, t.InvoiceDate, t.insert_date,
+       s.sale_invoice, s.sale_time,
+       CAST(date_diff('day', CAST(s.sale_time AS DATE), CAST(t.InvoiceDate AS DATE)) AS INTEGER) AS days_since_sale
+FROM typed t ASOF LEFT JOIN s
+  ON t.customerid = s.customerid AND t.stock_raw = s.stock_raw AND t.InvoiceDate >= s.sale_time
+WHERE t.Quantity < 0
+"""
+
+
 def sales_by_country_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, lines and invoices per country and load date."""
     return pu.sales_by_country_day(_purchases(spark, tables_dir))

@@ -112,6 +112,38 @@ PURCHASE_CONFORM_QUARANTINE_SQL = "\nUNION ALL\n".join(
 )
 
 
+def purchase_strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the typed purchase table date by date, refusing dates with a field that does not conform.
+
+    One row per load date: its lines in the table, or the first failing field and the error."""
+    lake, namespace = _lake(spark)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
+    name = f"{namespace}.user_purchase"
+    purchases = tb.purchase_lines(spark, tables_dir)
+    refused = rl.load_conforming_purchases(spark, name, purchases)
+    loaded = spark.table(name).groupBy("insert_date").agg(F.count(F.lit(1)).alias("lines"))
+    dates = purchases.select("insert_date").distinct().join(loaded, "insert_date", "left").join(refused, "insert_date", "left")
+    return dates.select(
+        "insert_date", F.col("message").isNull().alias("loaded"), F.coalesce("lines", F.lit(0)).alias("lines"),
+        "InvoiceNo", "StockCode", "column", "raw_value", "message",
+    )
+
+
+PURCHASE_STRICT_LOAD_SQL = f"""
+WITH f AS ({PURCHASE_CONFORM_QUARANTINE_SQL}),
+r AS (
+  SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY insert_date ORDER BY InvoiceNo NULLS FIRST, StockCode NULLS FIRST,
+    list_position(string_split('{TYPED_COLUMNS}', ', '), "column"), raw_value) = 1
+),
+d AS (SELECT insert_date, count(*) AS n FROM purchase_lines GROUP BY 1)
+SELECT d.insert_date, r.insert_date IS NULL AS loaded, CASE WHEN r.insert_date IS NULL THEN n ELSE 0 END AS lines,
+  InvoiceNo, StockCode, "column", raw_value,
+  'load date ' || r.insert_date || ' is refused: ' || "column" || ' value ''' || raw_value
+    || ''' does not fit its declared type' AS message
+FROM d LEFT JOIN r ON d.insert_date = r.insert_date
+"""
+
+
 def review_stage_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land classified reviews as Parquet in the review stage and read it back."""
     lake, _ = _lake(spark)

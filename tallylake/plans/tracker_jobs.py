@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list
+from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list, latest_landings
 from tallylake.operators.tracker import (
     CATEGORY,
     category_count,
@@ -99,7 +99,7 @@ def publish_counts(
         return
     scoped = snapshots.where(F.col("run_date").isin(list(dates)))
     lk.publish_partitions(daily_counts(current_rows(scoped, latest)), stage_root, dates)
-    lk.record_commits(spark, ledger_root, dates, job)
+    lk.record_commits(spark, ledger_root, dates, job, {r["run_date"]: r["landed_at"] for r in latest or []})
 
 
 def backfill(
@@ -129,9 +129,9 @@ def backfill(
     return dates
 
 
-def unpublished_dates(spark: SparkSession, snapshots: DataFrame, ledger_root: str, job: str | None = None) -> list[str]:
+def unpublished_dates(spark: SparkSession, snapshots: DataFrame, ledger_root: str) -> list[str]:
     """Landed run dates with no completed publish in the ledger."""
-    done = lk.committed_dates(spark, ledger_root, job).withColumnRenamed("insert_date", "run_date")
+    done = lk.committed_dates(spark, ledger_root).withColumnRenamed("insert_date", "run_date")
     return _dates(landed_dates(snapshots).join(done, "run_date", "left_anti"), "run_date")
 
 
@@ -145,6 +145,13 @@ def catch_up(spark: SparkSession, snapshots: DataFrame, stage_root: str, ledger_
     return missing
 
 
+def unpublished_landings(spark: SparkSession, snapshots: DataFrame, ledger_root: str, job: str) -> list[Row]:
+    """The latest landing (run_date, landed_at) of every run date that ``job`` hasn't published from it."""
+    ledger = lk.read_stage(spark, ledger_root, lk.LEDGER_SCHEMA).where(F.col("job") == job)
+    done = ledger.select(F.col("insert_date").alias("run_date"), "landed_at")
+    return sorted(latest_landings(snapshots).join(done, ["run_date", "landed_at"], "left_anti").collect())
+
+
 def refresh_history(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -159,16 +166,40 @@ def refresh_history(
     Dates are published in groups of ``dates_per_commit`` (all at once by
     default); each group is logged under ``job`` only after its write commits.
     A stopped run that is started again skips the logged dates and redoes the
-    rest, so no date is lost, doubled or mixed from two runs.  Returns the dates
-    published by this call."""
-    todo = unpublished_dates(spark, snapshots, ledger_root, job)
+    rest, so no date is lost, doubled or mixed from two runs.  The log names the
+    landing each date was counted from, so a date that landed again since is
+    published again.  Returns the dates published by this call."""
+    todo = unpublished_landings(spark, snapshots, ledger_root, job)
     step = dates_per_commit or max(len(todo), 1)
     for i in range(0, len(todo), step):
-        group = todo[i : i + step]
-        publish_counts(spark, snapshots, stage_root, ledger_root, group, job)
+        landings = todo[i : i + step]
+        group = [r["run_date"] for r in landings]
+        publish_counts(spark, snapshots, stage_root, ledger_root, group, job, landings)
         if on_commit is not None:
             on_commit(group)
-    return todo
+    return [r["run_date"] for r in todo]
+
+
+def count_dated_folders(spark: SparkSession, input_root: str, output_root: str, run_date: str | None = None) -> list[str]:
+    """Count an existing lake whose date folders are named just YYYY-MM-DD.
+
+    Each extract in ``input_root/<date>/`` is read where it lies, and its counts
+    replace ``output_root/<date>/``; other dates stay.  ``run_date`` restricts the
+    run to one date.  Every date is a job of its own, so headers may differ
+    between days; a few run side by side.  Returns the dates."""
+    if run_date is None:
+        listed = spark.read.format("text").option("recursiveFileLookup", "true").load(input_root).inputFiles()
+        dates = sorted({m.group(1) for m in (re.search(lk.BARE_DATE_FOLDER_PATTERN, f) for f in listed) if m})
+    else:
+        dates = [validate_run_date(run_date)]
+
+    def publish(date: str) -> None:
+        extract = lk.scan_extract(spark, f"{input_root.rstrip('/')}/{date}", required=(CATEGORY,))
+        lk.write_parquet(stamp_run_date(category_count(extract), date), f"{output_root.rstrip('/')}/{date}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, dates))
+    return dates
 
 
 def history_range(history: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
@@ -200,7 +231,9 @@ def raw_landed_dates(spark: SparkSession, raw_root: str) -> list[str]:
     Taken from the file listing (``inputFiles``), so no extract is read."""
     try:
         files = spark.read.format("text").load(raw_root).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not lk.is_missing_path(error):
+            raise
         return []
     found = {m.group(1) for m in (RUN_DATE_FOLDER.search(f) for f in files) if m}
     return sorted(found)

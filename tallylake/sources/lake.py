@@ -19,7 +19,7 @@ local disk, HDFS or object stores.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -42,6 +42,8 @@ CSV_WRITE_OPTIONS = {
 
 # CSV reader options matching the writer: values may hold line breaks, so files
 # are parsed whole (``multiLine``); nothing is trimmed and nothing is inferred.
+# An unquoted empty field is NULL and a quoted one is empty text: Spark keeps the
+# two apart only if its mark for NULL is something other than empty text.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -50,6 +52,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
+    "nullValue": "\u0001",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
@@ -62,7 +65,11 @@ STAGE_COUNTS_SCHEMA = StructType(
     ]
 )
 
-LEDGER_SCHEMA = "insert_date string, job string, committed_at timestamp_ntz"
+# ``landed_at`` names the landing that a publish was counted from, where that is known.
+LEDGER_SCHEMA = "insert_date string, job string, landed_at timestamp_ntz, committed_at timestamp_ntz"
+
+# Rows of a landed CSV file.  Readers take each file in one task.
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 class RunDateError(ValueError):
@@ -117,7 +124,9 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def land_extract(extract: DataFrame, raw_root: str, run_date: str) -> None:
+def land_extract(
+    extract: DataFrame, raw_root: str, run_date: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
     """Write one run date's extract as header CSV, replacing that date's folder.
 
     ``extract`` holds the file's columns; every value is written as text and
@@ -127,6 +136,7 @@ def land_extract(extract: DataFrame, raw_root: str, run_date: str) -> None:
     (
         _as_text(extract.select(cols))
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .options(**CSV_WRITE_OPTIONS)
         .csv(date_folder(raw_root, "run_date", run_date))
     )
@@ -136,7 +146,7 @@ def land_extracts(
     extracts: DataFrame,
     raw_root: str,
     date_column: str = "run_date",
-    max_rows_per_file: int = 5_000_000,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Land many run dates in one pass, replacing exactly the dates present.
 
@@ -157,6 +167,15 @@ def land_extracts(
     )
 
 
+def refuse_zero_byte_files(spark: SparkSession, paths: str | Sequence[str]) -> None:
+    """Raise ``ExtractError`` if a file has no bytes, and so no header.
+
+    Scans skip such files, but the file listing holds them, so the two differ."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    if files.select("path").count() < len(files.inputFiles()):
+        raise ExtractError(f"extract at {paths} is incomplete: a zero-byte file has no header")
+
+
 def scan_extract(
     spark: SparkSession,
     path: str,
@@ -164,9 +183,8 @@ def scan_extract(
 ) -> DataFrame:
     """Read header CSV files as text columns bound by header name.
 
-    Raises ``ExtractError`` when the extract is empty (a zero-byte file has no
-    header; Spark's file sources skip zero-byte files beside others) or when a
-    required column is missing.  Every file's header is checked against the
+    Raises ``ExtractError`` when a file is empty (a zero-byte file has no
+    header) or when a required column is missing.  Every file's header is checked against the
     first one (``enforceSchema=false``), so files with different or reordered
     headers fail the read instead of binding values to the wrong columns."""
     try:
@@ -178,6 +196,7 @@ def scan_extract(
     missing = [c for c in required if c not in columns]
     if missing:
         raise ExtractError(f"extract at {path} has no column(s) {missing}; header is {columns}")
+    refuse_zero_byte_files(spark, path)
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (
         spark.read.schema(schema)
@@ -221,6 +240,7 @@ def read_bare_dated_csv(spark: SparkSession, root: str, date_column: str = "run_
     columns = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").csv(root).columns
     if not columns:
         raise ExtractError(f"extract at {root} is empty: a zero-byte file has no header")
+    refuse_zero_byte_files(spark, root)
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (
         spark.read.schema(schema)
@@ -253,6 +273,8 @@ def read_raw_dates(
     Each date's header is probed (one line of one file per date); dates that
     share a header are read together, and the groups are combined by column
     name.  Within one date, files whose headers differ still fail the read."""
+    if dates:
+        refuse_zero_byte_files(spark, [date_folder(raw_root, "run_date", d) for d in sorted(set(dates))])
     groups: dict[tuple[str, ...], list[str]] = {}
     for d in sorted(set(dates)):
         folder = date_folder(raw_root, "run_date", d)
@@ -298,9 +320,8 @@ def publish_partitions(
 ) -> None:
     """Replace the stage folders of ``dates`` with ``result`` in one pass.
 
-    ``result`` is a per-date result (counts, metrics), small for each date, so
-    each date is written by one task as one file.  The result is checkpointed
-    once; dates present in it are replaced by dynamic partition overwrite, and
+    A date is written as one file unless it is large enough for adaptive
+    execution to split it.  The result is checkpointed once; dates present in it are replaced by dynamic partition overwrite, and
     dates listed but absent from it are cleared with an empty write, so a date
     with no rows is still published (and empty)."""
     dates = sorted({validate_run_date(d) for d in dates})
@@ -308,7 +329,7 @@ def publish_partitions(
         return
     scoped = materialize(result.where(F.col(date_column).isin(dates)))
     (
-        scoped.repartition(F.col(date_column))
+        scoped.hint("rebalance", F.col(date_column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
@@ -330,24 +351,40 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_stage(spark: SparkSession, stage_root: str, schema: StructType | str = STAGE_COUNTS_SCHEMA) -> DataFrame:
-    """Read a stage history with its declared schema (the date stays text)."""
+    """Read Parquet history with its declared schema (the date stays text).
+
+    A folder that was never written holds no rows."""
     try:
         return spark.read.schema(schema).parquet(stage_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- ledger
 
 
-def record_commits(spark: SparkSession, ledger_root: str, dates: Iterable[str], job: str) -> None:
-    """Append one ledger row per date after the dates' writes have committed."""
-    rows = [(d, job) for d in sorted(set(dates))]
+def record_commits(
+    spark: SparkSession,
+    ledger_root: str,
+    dates: Iterable[str],
+    job: str,
+    landed_at: Mapping[str, dt.datetime] | None = None,
+) -> None:
+    """Append one ledger row per date after the dates' writes have committed.
+
+    ``landed_at`` gives the landing that each date's result was counted from."""
+    rows = [(d, job, (landed_at or {}).get(d)) for d in sorted(set(dates))]
     if not rows:
         return
     (
-        spark.createDataFrame(rows, "insert_date string, job string")
+        spark.createDataFrame(rows, "insert_date string, job string, landed_at timestamp_ntz")
         .withColumn("committed_at", F.localtimestamp())
         .coalesce(1)
         .write.mode("append")
@@ -357,10 +394,7 @@ def record_commits(spark: SparkSession, ledger_root: str, dates: Iterable[str],
 
 def committed_dates(spark: SparkSession, ledger_root: str, job: str | None = None) -> DataFrame:
     """Dates with a completed publish (optionally by one job): ``insert_date``."""
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
-    except AnalysisException:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = read_stage(spark, ledger_root, LEDGER_SCHEMA)
     if job is not None:
         ledger = ledger.where(F.col("job") == job)
     return ledger.select("insert_date").distinct()

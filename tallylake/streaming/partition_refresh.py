@@ -12,7 +12,9 @@ exactly-once notification of each new file, and keep the results per date:
   and counted per file and category into a per-file count store (one folder
   per micro-batch, overwritten on a replay).  Each touched run date is then
   published as the sum over the files its folder holds now, so a re-landing
-  replaces the old counts and every landed file is read exactly once.
+  replaces the old counts and every landed file is read exactly once.  A date
+  whose files are spread over several micro-batches waits for the last of them;
+  one with a zero-byte file stays unpublished until it is landed again.
 - Customer spend (``stream_daily_spend``): each touched load date is
   recomputed from its current folder.
 
@@ -30,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import join_small
 from tallylake.operators.purchases import customer_daily_spend
 from tallylake.plans.retail_lake import read_purchase_stage
 from tallylake.sources import lake as lk
@@ -37,6 +40,7 @@ from tallylake.sources import lake as lk
 # A landed file's date folder and name at the end of its path.
 FILE_KEY_PATTERN = r"(run_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)$"
 FILE_KEY_RE = re.compile(FILE_KEY_PATTERN)
+LANDED_FILES = "*.csv"
 FILE_COUNTS_SCHEMA = "file string, run_date string, loan_category string, count bigint"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SPEND_SCHEMA = "customerid int, insert_date date, amount_spent decimal(18,5), lines bigint"
@@ -48,7 +52,7 @@ def watch_files(
     date_column: str,
     on_files: Callable[[list[str], list[str], int], None],
     checkpoint: str,
-    file_glob: str = "*.csv",
+    file_glob: str = LANDED_FILES,
     max_files_per_batch: int = 10_000,
 ) -> None:
     """Hand every file that landed under ``zone_root`` since the last run to
@@ -88,6 +92,11 @@ def file_key(path: F.Column) -> F.Column:
     return F.regexp_extract(path, FILE_KEY_PATTERN, 1)
 
 
+def counted_files(counts_root: str) -> str:
+    """Where the keys of all counted files are kept, files without rows included."""
+    return f"{counts_root}-files"
+
+
 def count_files(spark: SparkSession, raw_root: str, paths: list[str], counts_root: str, batch_id: int) -> None:
     """Read the given landed files once and store their rows per file and category.
 
@@ -105,14 +114,21 @@ def count_files(spark: SparkSession, raw_root: str, paths: list[str], counts_roo
         ).agg(F.count(F.lit(1)).alias("count"))
         partial = counted if partial is None else partial.unionByName(counted)
     partial.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
+    keys = sorted({key.group(1) for key in map(FILE_KEY_RE.search, paths) if key})
+    spark.createDataFrame([(k,) for k in keys], "file string").coalesce(1).write.mode("overwrite").parquet(
+        f"{counted_files(counts_root)}/batch_id={batch_id}"
+    )
 
 
 def current_file_keys(spark: SparkSession, raw_root: str, dates: list[str]) -> list[str]:
     """Keys of the files the given run-date folders hold now (a listing, no reads)."""
     folders = [lk.date_folder(raw_root, "run_date", d) for d in dates]
     try:
-        files = spark.read.format("text").option("basePath", raw_root).load(folders).inputFiles()
-    except AnalysisException:
+        listed = spark.read.format("text").option("basePath", raw_root).option("pathGlobFilter", LANDED_FILES)
+        files = listed.load(folders).inputFiles()
+    except AnalysisException as error:
+        if not lk.is_missing_path(error):
+            raise
         return []
     keys = (FILE_KEY_RE.search(f) for f in files)
     return sorted({k.group(1) for k in keys if k})
@@ -121,11 +137,19 @@ def current_file_keys(spark: SparkSession, raw_root: str, dates: list[str]) -> l
 def publish_current_counts(
     spark: SparkSession, raw_root: str, counts_root: str, stage_root: str, ledger_root: str, dates: list[str]
 ) -> None:
-    """Publish each run date as the sum of the stored counts of the files it holds now."""
+    """Publish each run date as the sum of the stored counts of the files it holds now.
+
+    Dates with files that are still to be counted are left for a later micro-batch."""
     keys = spark.createDataFrame([(k,) for k in current_file_keys(spark, raw_root, dates)], "file string")
+    counted = lk.read_stage(spark, counted_files(counts_root), "file string")
+    date = F.regexp_extract("file", r"^run_date=([^/]+)/", 1)
+    waiting = {r[0] for r in keys.join(counted, "file", "left_anti").select(date).distinct().collect()}
+    dates = [d for d in dates if d not in waiting]
+    if not dates:
+        return
     stored = spark.read.schema(FILE_COUNTS_SCHEMA).parquet(counts_root).where(F.col("run_date").isin(dates))
     counts = (
-        stored.join(F.broadcast(keys), "file", "left_semi")
+        join_small(stored, keys, "file", "left_semi")
         .groupBy("loan_category", "run_date")
         .agg(F.sum("count").cast("bigint").alias("count"))
         .select("loan_category", "count", F.col("run_date").alias("insert_date"))
@@ -135,7 +159,12 @@ def publish_current_counts(
 
 
 def stream_loan_tracker(
-    spark: SparkSession, raw_root: str, stage_root: str, ledger_root: str, checkpoint: str
+    spark: SparkSession,
+    raw_root: str,
+    stage_root: str,
+    ledger_root: str,
+    checkpoint: str,
+    max_files_per_batch: int = 10_000,
 ) -> None:
     """Publish the category counts of every run date whose extract landed since the last run.
 
@@ -146,7 +175,7 @@ def stream_loan_tracker(
         count_files(spark, raw_root, paths, counts_root, batch_id)
         publish_current_counts(spark, raw_root, counts_root, stage_root, ledger_root, dates)
 
-    watch_files(spark, raw_root, "run_date", on_files, checkpoint)
+    watch_files(spark, raw_root, "run_date", on_files, checkpoint, max_files_per_batch=max_files_per_batch)
 
 
 def refresh_daily_spend(spark: SparkSession, stage_root: str, output_root: str, dates: list[str]) -> None:

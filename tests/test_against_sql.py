@@ -31,6 +31,7 @@ CASES = [
     (lr.loan_category_variants, lr.LOAN_CATEGORY_VARIANTS_SQL),
     (lr.loan_category_share, lr.LOAN_CATEGORY_SHARE_SQL),
     (lr.loan_category_day_change, lr.LOAN_CATEGORY_DAY_CHANGE_SQL),
+    (lr.loan_interest_accrual, lr.LOAN_INTEREST_ACCRUAL_SQL),
     (lr.loan_category_rolling_7d, lr.LOAN_CATEGORY_ROLLING_7D_SQL),
     (lr.loan_category_weekly, lr.LOAN_CATEGORY_WEEKLY_SQL),
     (lr.loan_category_missing_days, lr.LOAN_CATEGORY_MISSING_DAYS_SQL),
@@ -62,6 +63,7 @@ CASES = [
     (rr.customer_spend_vs_sentiment, rr.CUSTOMER_SPEND_VS_SENTIMENT_SQL),
     (rr.invoice_totals, rr.INVOICE_TOTALS_SQL),
     (rr.purchase_returns_by_customer, rr.PURCHASE_RETURNS_BY_CUSTOMER_SQL),
+    (rr.purchase_returns_matched, rr.PURCHASE_RETURNS_MATCHED_SQL),
     (rr.sales_by_country_day, rr.SALES_BY_COUNTRY_DAY_SQL),
     (rr.top_products_by_revenue, rr.TOP_PRODUCTS_BY_REVENUE_SQL),
     (rr.product_description_conflicts, rr.PRODUCT_DESCRIPTION_CONFLICTS_SQL),
@@ -75,6 +77,7 @@ CASES = [
     (rn.purchase_staging_table, rn.PURCHASE_STAGING_TABLE_SQL),
     (rn.purchase_partition_read, rn.PURCHASE_PARTITION_READ_SQL),
     (rn.purchase_conform_quarantine, rn.PURCHASE_CONFORM_QUARANTINE_SQL),
+    (rn.purchase_strict_load, rn.PURCHASE_STRICT_LOAD_SQL),
     (rn.review_stage_landing, rn.REVIEW_STAGE_LANDING_SQL),
     (rn.review_staging_table, rn.REVIEW_STAGING_TABLE_SQL),
     (rn.behavior_metric_load, rn.BEHAVIOR_METRIC_LOAD_SQL),

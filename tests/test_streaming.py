@@ -96,3 +96,16 @@ def test_each_landed_file_is_counted_once_and_header_only_landings_publish_empty
     )
     pr.stream_loan_tracker(spark, raw, stage, ledger, checkpoint)
     assert counts(spark, stage) == [("CAR", 1, "2024-01-02"), ("HOME", 1, "2024-01-02")]
+
+
+def test_a_landing_split_over_micro_batches_is_published_once_it_is_complete(spark, scratch_dir, monkeypatch):
+    lake = Lake(scratch_dir)
+    raw, stage, ledger = lake.raw("loan_tracker"), lake.stage("loan_tracker"), lake.ledger("loan_tracker")
+    rows = spark.createDataFrame([(str(i), "HOME", "") for i in range(4)], EXTRACT).coalesce(1)
+    lk.land_extract(rows, raw, "2024-01-01", max_rows_per_file=2)
+    published = []
+    publish = lk.publish_partitions
+    monkeypatch.setattr(lk, "publish_partitions", lambda df, *rest: (published.append(df.collect()), publish(df, *rest)))
+    pr.stream_loan_tracker(spark, raw, stage, ledger, os.path.join(scratch_dir, "checkpoint"), max_files_per_batch=1)
+    assert [[r["count"] for r in part] for part in published] == [[4]]
+    assert counts(spark, stage) == [("HOME", 4, "2024-01-01")]

@@ -56,7 +56,8 @@ def test_dirty_extract_is_counted_exactly_and_in_code_point_order(spark, scratch
     write_extract(lake, "2024-01-02", DIRTY_EXTRACT)
     rows = [(r["loan_category"], r["count"], r["insert_date"]) for r in run_day(spark, lake, "2024-01-02").collect()]
     assert rows == [
-        (None, 3, "2024-01-02"),
+        (None, 2, "2024-01-02"),
+        ("", 1, "2024-01-02"),
         (" HOME", 1, "2024-01-02"),
         ("CAR, USED", 1, "2024-01-02"),
         ("HOME", 3, "2024-01-02"),
@@ -214,6 +215,7 @@ def test_landing_round_trip_keeps_blanks_quotes_commas_and_line_breaks(spark, sc
         ("L1", " HOME ", "1,234.00", 'said "hi", then left\nnext line'),
         ("L2", "ÉQUIPEMENT", None, "顧客 — ü"),
         ("L3", "NULL", "12.50", None),
+        ("L4", "", " ", ""),
     ]
     df = spark.createDataFrame(rows, "loan_id string, loan_category string, amount string, notes string")
     raw = os.path.join(scratch_dir, "raw")
@@ -367,3 +369,44 @@ def test_raw_dates_and_file_scans_name_the_missing_column(spark, scratch_dir):
 def test_raw_dates_of_an_empty_date_list_is_an_empty_table(spark, scratch_dir):
     df = lk.read_raw_dates(spark, Lake(scratch_dir).raw(tj.TRACKER), [])
     assert df.count() == 0 and "loan_category" in df.columns and "run_date" in df.columns
+
+
+def test_a_zero_byte_file_beside_others_is_a_clear_error(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    write_extract(lake, "2024-01-04", "loan_id,loan_category\n1,HOME\n", "a.csv")
+    write_extract(lake, "2024-01-04", "", "b.csv")
+    with pytest.raises(ExtractError, match="zero-byte"):
+        run_day(spark, lake, "2024-01-04")
+
+
+def test_refresh_publishes_a_date_again_after_it_landed_again(spark, scratch_dir):
+    lake, snapshots = Lake(scratch_dir), made_up_snapshots(spark)
+    stage, ledger = lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)
+    tj.refresh_history(spark, snapshots, stage, ledger)
+    again = snapshots.where("run_date = '2024-01-01'").limit(1).withColumns(
+        {"landed_at": F.lit("2024-01-09 01:00:00").cast("timestamp_ntz"), "loan_category": F.lit("GOLD")}
+    )
+    assert tj.refresh_history(spark, snapshots.unionByName(again), stage, ledger) == ["2024-01-01"]
+    assert tj.refresh_history(spark, snapshots.unionByName(again), stage, ledger) == []
+    assert history_rows(lk.read_stage(spark, stage)) == [("GOLD", 1, "2024-01-01"), ("HOME", 1, "2024-01-02"), ("~", 2, "2024-01-03")]
+
+
+def test_a_large_one_file_extract_lands_as_several_files(spark, scratch_dir):
+    rows = spark.range(10).selectExpr("string(id) AS loan_id", "'HOME' AS loan_category").coalesce(1)
+    lk.land_extract(rows, scratch_dir, "2024-01-01", max_rows_per_file=4)
+    folder = lk.date_folder(scratch_dir, "run_date", "2024-01-01")
+    assert len(list(Path(folder).glob("*.csv"))) == 3 and lk.scan_extract(spark, folder).count() == 10
+
+
+def test_command_line_counts_bare_date_folders_anywhere(spark, scratch_dir):
+    from tallylake.plans import cli
+
+    source, out = Path(scratch_dir) / "old/raw", Path(scratch_dir) / "elsewhere"
+    for day, text in (("2024-01-01", "loan_id,loan_category\n1,HOME\n2,HOME\n"), ("2024-01-02", "loan_category,loan_id\nCAR,1\n")):
+        (source / day).mkdir(parents=True)
+        (source / day / "loan.csv").write_text(text, encoding="utf-8")
+    cli.main(["count-folders", "--input", str(source), "--output", str(out), "--run-date", "2024-01-02"])
+    assert [p.name for p in out.iterdir()] == ["2024-01-02"]
+    cli.main(["count-folders", "--input", str(source), "--output", str(out)])
+    counts = spark.read.option("recursiveFileLookup", "true").parquet(str(out))
+    assert history_rows(counts) == [("CAR", 1, "2024-01-02"), ("HOME", 2, "2024-01-01")]
