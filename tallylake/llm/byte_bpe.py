@@ -27,8 +27,10 @@ NO_PAIR = np.int32(2**31 - 1)
 # Longer pieces are merged one by one, all places of a pair at a time.
 LONGEST_ROW = 128
 # Pieces remembered by a Python worker; the memory starts afresh beyond that.
-REMEMBERED = 600_000
-MATRIX_CELLS = 1_000_000
+REMEMBERED = 150_000
+# Bytes of text that are encoded at a time.
+SLICE_TEXT = 500_000
+MATRIX_CELLS = 1 << 17
 
 
 class PairTable:
@@ -316,7 +318,7 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(SparkFiles.get(name))
         for batch in batches:
-            for rows, data, offsets in slices(batch, text):
+            for rows, data, offsets in slices(batch, text, SLICE_TEXT):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 found, ends = words.encode(texts)
