@@ -1,4 +1,4 @@
-"""Basket mining and the review classifier run from the input tables."""
+"""Basket mining, the review classifier and the loan forecast run from the input tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import baskets as bk
+from tallylake.operators import forecast as fc
 from tallylake.operators import sentiment as st
 from tallylake.sources import tables as tb
 
@@ -55,3 +56,18 @@ def review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFra
         result.held_out_reviews,
     )
     return result.predictions
+
+
+def loan_category_forecast(spark: SparkSession, tables_dir: str, known_until: str | None = None) -> DataFrame:
+    """Expected loans per category for the two weeks after the last known run date.
+
+    By default that date lies two weeks before the last landed one, and the
+    error on the dates landed since is logged."""
+    snapshots = tb.loan_snapshots(spark, tables_dir)
+    known_until = known_until or fc.last_known_date(snapshots, days=14)
+    if known_until is None:
+        return spark.createDataFrame([], "loan_category string, run_date string, forecast double")
+    forecast = fc.forecast_category_counts(snapshots, known_until)
+    error, repeated = fc.forecast_error(forecast, snapshots, known_until)
+    log.warning("loan forecast after %s: absolute error %.1f, %.1f when repeating the last counts", known_until, error, repeated)
+    return forecast
