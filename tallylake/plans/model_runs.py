@@ -1,4 +1,4 @@
-"""Basket mining, the review classifier and the loan forecast run from the input tables."""
+"""Basket mining, the review classifier and the loan models run from the input tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import baskets as bk
+from tallylake.operators import default_warning as dw
 from tallylake.operators import forecast as fc
 from tallylake.operators import sentiment as st
 from tallylake.sources import tables as tb
@@ -71,3 +72,18 @@ def loan_category_forecast(spark: SparkSession, tables_dir: str, known_until: st
     error, repeated = fc.forecast_error(forecast, snapshots, known_until)
     log.warning("loan forecast after %s: absolute error %.1f, %.1f when repeating the last counts", known_until, error, repeated)
     return forecast
+
+
+def loan_default_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each open loan defaults within 30 days.
+
+    Loans are scored as of the last run date with 30 days behind it, so that the
+    ranking can be checked against what happened since; its quality is logged."""
+    snapshots = tb.loan_snapshots(spark, tables_dir)
+    as_of = fc.last_known_date(snapshots, dw.DAYS_AHEAD)
+    if as_of is None:
+        return spark.createDataFrame([], "loan_id string, as_of string, default_probability double")
+    warnings = dw.warn_of_defaults(snapshots, as_of)
+    quality, defaults = dw.ranking_quality(warnings, snapshots, as_of)
+    log.warning("default warning as of %s: %.3f of pairs ranked rightly, %d defaults since", as_of, quality, defaults)
+    return warnings
