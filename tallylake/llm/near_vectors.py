@@ -4,15 +4,16 @@ A filter is a direction, and a vector belongs to every filter whose direction it
 is close enough to.  Vectors at a small angle almost surely share one.
 Directions are pairs of random half-length code words, so a vector's filters are
 decoded from two short lists of scores instead of being compared one by one
-(Becker, Ducas, Gama and Laarhoven, 2016).  Vectors that share a filter are
-compared exactly; a pair counts in the first filter it shares.
+(Becker, Ducas, Gama and Laarhoven, 2016).  Independent codes of such filters are
+added until enough similar pairs share one, however many vectors there are.
+Vectors that share a filter are compared exactly; a pair counts in the first
+filter it shares.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +24,46 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from tallylake.llm.components import components
 from tallylake.sources.workspace import checkpoint_root
 
-# Filters that an average vector belongs to, and vectors in an average filter.
-FILTERS_EACH = 32
-VECTORS_EACH = 100
+# Filters of one code that an average vector belongs to, and vectors in an average filter.
+FILTERS_EACH = 4
+VECTORS_EACH = 400
+# Share of the pairs just similar enough that meet in a filter, and random pairs to try it on.
+RECALL = 0.98
+TRIED_PAIRS = 2000
 # Rows that one task multiplies with as many others; larger filters are split.
 BLOCK_ROWS = 1500
 DECODED_AT_ONCE = 256
+# Shorter vectors are filled up with zeros, as few dimensions hold few different directions.
+LEAST_DIMENSIONS = 16
+# Filter numbers of one vector length lie below this power of two.
+LENGTH_SHIFT = 42
 
 
-@lru_cache(maxsize=4)
-def code_words(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Random unit vectors for the first and the second half of the dimensions."""
-    random = np.random.default_rng([dimensions, words])
-    halves = [random.standard_normal((n, words)) for n in (dimensions // 2, dimensions - dimensions // 2)]
-    first, second = (h / np.maximum(np.linalg.norm(h, axis=0), 1e-300) for h in halves)
-    return first, second
+def cap_height(dimensions: int, share: float) -> float:
+    """The cosine that a random direction reaches with the share ``share`` of all directions."""
+    heights = np.linspace(1, -1, 200_001)
+    above = np.cumsum(np.maximum(1 - heights**2, 0) ** ((dimensions - 3) / 2))
+    return float(np.interp(share, above / above[-1], heights))
 
 
-def filters_of(vectors: np.ndarray, words: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and filter numbers of all filters that unit vectors belong to.
+@lru_cache(maxsize=64)
+def code_words(dimensions: int, words: int, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors in two halves of the space, which are turned at random for each code."""
+    random = np.random.default_rng([dimensions, words, code])
+    turned = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
+    halves = turned[:, : dimensions // 2], turned[:, dimensions // 2 :]
+    first, second = (h @ random.standard_normal((h.shape[1], words)) for h in halves)
+    return first / np.linalg.norm(first, axis=0), second / np.linalg.norm(second, axis=0)
 
-    A random direction falls into the share ``share`` of all filters.
+
+def filters_of(vectors: np.ndarray, share: float, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and filter numbers of all filters of one code that unit vectors belong to.
+
+    Every direction falls into the share ``share`` of all filters on average.
     """
-    dimensions = vectors.shape[1]
-    least = NormalDist().inv_cdf(1 - share) / np.sqrt(dimensions) * np.sqrt(2)
-    first, second = code_words(dimensions, words)
-    a, b = vectors[:, : dimensions // 2] @ first, vectors[:, dimensions // 2 :] @ second
+    dimensions, words = vectors.shape[1], int(np.ceil(np.sqrt(FILTERS_EACH / share)))
+    least = cap_height(dimensions, share) * np.sqrt(2)
+    a, b = (vectors @ half for half in code_words(dimensions, words, code))
     # Only code words that reach the threshold with the best partner stay on the lists.
     lists = []
     for own, other in ((a, b), (b, a)):
@@ -57,7 +72,31 @@ def filters_of(vectors: np.ndarray, words: int, share: float) -> tuple[np.ndarra
         lists.append((best, np.take_along_axis(own, best, axis=1)))
     (first_word, first_score), (second_word, second_score) = lists
     row, i, j = np.nonzero(first_score[:, :, None] + second_score[:, None, :] >= least)
-    return row, first_word[row, i] * words + second_word[row, j]
+    return row, (code * words + first_word[row, i]) * words + second_word[row, j]
+
+
+@lru_cache(maxsize=64)
+def codes_needed(dimensions: int, share: float, least: float) -> int:
+    """How many codes let ``RECALL`` of the pairs with cosine ``least`` share a filter.
+
+    The codes are tried on random pairs.  As they are turned at random, a pair's
+    chance depends on its cosine only, not on how the vectors are spread.
+    """
+    random = np.random.default_rng(dimensions)
+    one, way = random.standard_normal((2, TRIED_PAIRS, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    way -= (way * one).sum(axis=1, keepdims=True) * one
+    two = least * one + np.sqrt(max(1 - least**2, 0)) * way / np.linalg.norm(way, axis=1, keepdims=True)
+    apart, codes = np.arange(TRIED_PAIRS), 0
+    while len(apart) > (1 - RECALL) * TRIED_PAIRS:
+        met = []
+        for part in (apart[k : k + DECODED_AT_ONCE] for k in range(0, len(apart), DECODED_AT_ONCE)):
+            sides = (filters_of(side[part], share, codes) for side in (one, two))
+            ours, theirs = (np.stack(side, axis=1) for side in sides)
+            pairs, times = np.unique(np.concatenate([ours, theirs]), axis=0, return_counts=True)
+            met.append(part[np.unique(pairs[times > 1, 0])])
+        apart, codes = np.setdiff1d(apart, np.concatenate(met)), codes + 1
+    return codes
 
 
 def usable(vector: str) -> Column:
@@ -72,7 +111,19 @@ def _unit(column: pa.Array, rows: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def with_filters(vectors: DataFrame, words: int, share: float) -> DataFrame:
+def all_filters(vectors: np.ndarray, share: float, least: float) -> list[np.ndarray]:
+    """The sorted numbers of each unit vector's filters in all codes that ``least`` needs."""
+    length = vectors.shape[1]
+    wide = np.pad(vectors, ((0, 0), (0, max(0, LEAST_DIMENSIONS - length))))
+    found = [filters_of(wide, share, code) for code in range(codes_needed(wide.shape[1], share, least))]
+    row, number = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.lexsort((number, row))
+    # Vectors of different lengths never meet.
+    number = number[order] + (length << LENGTH_SHIFT)
+    return np.split(number, np.cumsum(np.bincount(row, minlength=len(vectors)))[:-1])
+
+
+def with_filters(vectors: DataFrame, share: float, least: float) -> DataFrame:
     """Add the sorted numbers of all filters to (vector_key, copies, vector)."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +134,7 @@ def with_filters(vectors: DataFrame, words: int, share: float) -> DataFrame:
             for length in np.unique(lengths):
                 members = np.flatnonzero(lengths == length)
                 for part in (members[k : k + DECODED_AT_ONCE] for k in range(0, len(members), DECODED_AT_ONCE)):
-                    row, number = filters_of(_unit(column, part), words, share)
-                    # Vectors of different lengths never meet.
-                    number = np.sort(number + row * words**2) % words**2 + length * words**2
-                    for i, numbers in zip(part, np.split(number, np.cumsum(np.bincount(row, minlength=len(part)))[:-1]), strict=True):
+                    for i, numbers in zip(part, all_filters(_unit(column, part), share, least), strict=True):
                         found[i] = numbers
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=[*batch.schema.names, "filters"])
 
@@ -150,9 +198,8 @@ def link_vectors(table: DataFrame, least: float = 0.95, vector: str = "embedding
     ).checkpoint()
     count = max(distinct.count(), 2 * VECTORS_EACH)
     share = VECTORS_EACH / count
-    words = int(np.ceil(np.sqrt(FILTERS_EACH / share)))
 
-    listed = with_filters(distinct.select("vector_key", "copies", "vector"), words, share).checkpoint()
+    listed = with_filters(distinct.select("vector_key", "copies", "vector"), share, least).checkpoint()
     filled = listed.select(F.explode("filters").alias("filter")).groupBy("filter").count().where("count > 1")
     blocks = filled.select("filter", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     rows = listed.withColumn("filter", F.explode("filters")).join(blocks, "filter")

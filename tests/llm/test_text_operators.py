@@ -133,6 +133,19 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+@pytest.mark.parametrize(("count", "dimensions"), [(2_000, 64), (1_000_000, 64), (5_000_000, 64), (1_000_000, 3)])
+def test_similar_vectors_share_a_filter_at_any_count(count, dimensions):
+    """All vectors lean to one side and into few dimensions, as embeddings often do."""
+    rng = np.random.default_rng(count)
+    one, way = rng.standard_normal((2, 1500, dimensions)) * np.linspace(0.1, 2, dimensions) + [[[1.0]], [[0.0]]]
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    way -= (way * one).sum(axis=1, keepdims=True) * one
+    two = 0.951 * one + np.sqrt(1 - 0.951**2) * way / np.linalg.norm(way, axis=1, keepdims=True)
+    share = near_vectors.VECTORS_EACH / count
+    sides = [[f for k in range(0, 1500, 250) for f in near_vectors.all_filters(side[k : k + 250], share, 0.95)] for side in (one, two)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*sides, strict=True)]) > 0.95
+
+
 def test_personal_data_plain_and_disguised(spark, odd):
     card = next(c for c in (f"411111111111111{d}" for d in range(10)) if luhn(c))
     text = f"a.b@c.example x@y 1.2.3.4 300.1.1.1, {card} +1 (202) 555-0100."
