@@ -220,7 +220,8 @@ def _groups(shared: DataFrame) -> DataFrame:
     """Every set that shares a rare shingle, in the group of its best leader.
 
     Large groups are split into blocks, each with the leader among its members.
-    ``home`` marks the one place where a set belongs.
+    ``home`` marks the one place where a set belongs.  A set that leads all its
+    shingles, but is nobody's best leader, has a group of its own.
     """
     best = F.min(F.struct("leader_fame", "leader", "leader_size"))
     followers = shared.where("set_id <> leader").groupBy("set_id", "n_shingles").agg(best.alias("best")).select("set_id", "n_shingles", "best.*")
@@ -239,7 +240,9 @@ def _groups(shared: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.col("follows").isNull().alias("alone"),
     )
-    return members.unionByName(own.withColumn("home", F.col("alone") & (F.col("block") == 0)).drop("alone"))
+    placed = members.unionByName(own.withColumn("home", F.col("alone") & (F.col("block") == 0)).drop("alone")).checkpoint()
+    left = shared.where("set_id = leader").select("set_id", "n_shingles").distinct().join(placed, "set_id", "left_anti")
+    return placed.unionByName(left.select("set_id", "n_shingles", F.col("set_id").alias("leader"), F.lit(0).alias("block"), F.lit(True).alias("home")))
 
 
 def _queries(shared: DataFrame, groups: DataFrame, links: DataFrame, percent: int) -> DataFrame:

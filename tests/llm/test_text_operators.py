@@ -84,6 +84,19 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_components(rows, 4, 85)
 
 
+def test_near_copies_are_found_when_one_joins_another_group(spark):
+    """The second text of each pair shares a phrase with two others, and may be put into their group."""
+    rng, rows = random.Random(9), []
+    for _ in range(40):
+        first, other = ([f"w{rng.randrange(10**9)}" for _ in range(200)] for _ in range(2))
+        phrase = other[90:97]
+        second = first[:100] + phrase + first[107:]
+        first = second[:103] + ["changed"] + second[104:]
+        rows += [(len(rows) + k, " ".join(t)) for k, t in enumerate([first, second, other, [*other[:-1], "end"]])]
+    got = {r.doc_id: r.component_id for r in link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == brute_components(rows, 4, 85)
+
+
 def test_near_copies_keep_one_of_each_group_and_all_columns(spark, odd):
     rows = [(i, t, "x") for i, t in near_texts(2, groups=5)]
     expected = brute_components([r[:2] for r in rows], 5, 80)
