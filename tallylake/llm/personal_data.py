@@ -83,18 +83,45 @@ def detect(text: str) -> list[tuple[str, int, int]]:
 
 # Letters of other scripts that look like Latin ones: Cyrillic, then Greek.
 LOOKALIKES = dict(zip("асеіјорѕухАВСЕНІЈКМОРЅТХαικνορυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aceijopsyxABCEHIJKMOPSTXaikvopuxABEZHIKMNOPTYX", strict=True))
-DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-
-_WORD = "|".join(DIGIT_WORDS)
+# Digits from 0 on in English, German, French and Spanish.
+_NAMES = """zero one two three four five six seven eight nine
+null eins zwei drei vier fünf sechs sieben acht neun
+zéro un deux trois quatre cinq six sept huit neuf
+cero uno dos tres cuatro cinco seis siete ocho nueve"""
+DIGIT_WORDS = {w: str(d) for line in _NAMES.splitlines() for d, w in enumerate(line.split())} | {"zwo": "2", "fuenf": "5"}
+
+_LONGEST_FIRST = sorted(DIGIT_WORDS, key=len, reverse=True)
+_WORD = "|".join(_LONGEST_FIRST)
 # Three digits or more, at least one of them a word: "five five 5", "nine-one-one".
 _SPELLED = re.compile(rf"(?<!\w)(?:[0-9]+[ -])*(?:{_WORD})(?:[ -](?:{_WORD}|[0-9]+))+(?!\w)", re.IGNORECASE)
-_DIGIT_WORD = re.compile(_WORD, re.IGNORECASE)
+_DIGIT_WORD = re.compile("|".join(f"({w})" for w in _LONGEST_FIRST), re.IGNORECASE)
 _GAP = re.compile(r"[ -]")
-_BRACKETED = re.compile(r"\s?[(\[{<]\s?(at|dot|punkt|punto|point)\s?[)\]}>]\s?", re.IGNORECASE)
-# "name at host dot org": plain words count only with a well-known ending.
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|it|nl|ch|uk|us|ca"
-_SPOKEN = re.compile(rf"(?<![\w.+-])[\w.+-]+ at [\w-]+(?:(?: dot |\.)[\w-]+)*? dot (?:{_ENDINGS})(?![\w-])", re.IGNORECASE)
-_SPOKEN_PART = re.compile(r" (at|dot) ", re.IGNORECASE)
+
+_AT, _DOT = "at|arroba|arobase", "dot|punkt|punto|point"
+_OPEN, _CLOSE = r"\s?[(\[{<]\s?", r"\s?[)\]}>]\s?"
+_BRACKETED = re.compile(rf"{_OPEN}(?:({_AT})|({_DOT})){_CLOSE}", re.IGNORECASE)
+_SIGN = rf"(?:@|{_OPEN}(?:{_AT}){_CLOSE})"
+_SPOKEN_DOT = rf"(?: (?:{_DOT}) |{_OPEN}(?:{_DOT}){_CLOSE})"
+_HOST = rf"[\w-]++(?:(?:{_SPOKEN_DOT}|\.)[\w-]++)*"
+# "name at host dot org": plain words count only with a well-known ending or that of a country.
+_ENDINGS = "|".join(
+    """com org net edu gov info biz eu
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et fi fj fk fm fo fr
+    ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp
+    ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt
+    mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw
+    sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
+    ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split()
+)
+# "look at the dot in the middle" names no host.
+_PROSE = r"(?:a|an|any|each|every|one|that|the|this) dot (?:am|as|at|be|do|in|is|me|my|no|so|to)\b"
+_SPOKEN = re.compile(
+    rf"(?<![\w.+-])[\w.+-]++(?:{_SIGN}| (?:{_AT}) (?!{_PROSE})){_HOST}{_SPOKEN_DOT}(?:{_ENDINGS})(?![\w-])", re.IGNORECASE
+)
+# After a sign for "at", any ending will do.
+_SIGNED = re.compile(rf"{_SIGN}[\w-]++(?:(?: dot |\.)[\w-]++)+", re.IGNORECASE)
+_SPOKEN_PART = re.compile(rf" (?:({_AT})|({_DOT})) ", re.IGNORECASE)
 
 
 def plain_letters(text: str) -> str:
@@ -114,17 +141,19 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """Start, end and replacement of every disguise, in order and without overlaps."""
     found, lower = [], text.lower()
     # Plain searches spare most texts the patterns.
-    if any(f"{name}{gap}" in lower for name in ("at", "dot", "punkt", "punto", "point") for gap in (")", "]", "}", ">", " )", " ]", " }", " >")):
-        found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
-    if " dot " in lower:
-        for m in _SPOKEN.finditer(text):
+    if any(f"{name}{gap}" in lower for name in f"{_AT}|{_DOT}".split("|") for gap in (")", "]", "}", ">", " )", " ]", " }", " >")):
+        found += [(*m.span(), "@" if m[1] else ".") for m in _BRACKETED.finditer(text)]
+    if found or any(f" {name} " in lower for name in _DOT.split("|")):
+        for m in (*_SPOKEN.finditer(text), *_SIGNED.finditer(text)):
             parts = _SPOKEN_PART.finditer(text, m.start(), m.end())
-            found += [(*p.span(), "@" if p[1].lower() == "at" else ".") for p in parts]
+            found += [(*p.span(), "@" if p[1] else ".") for p in parts]
     if any(f"{name}{gap}" in lower for name in DIGIT_WORDS for gap in " -"):
         for m in _SPELLED.finditer(text):
-            if len(_GAP.split(m[0])) >= 3:
+            words = _GAP.split(m[0].lower())
+            # Rows of "null" stand for missing values.
+            if len(words) >= 3 and set(words) != {"null"}:
                 # Gaps stay, so that a number keeps the separators of its notation.
-                found += [(*w.span(), DIGIT_WORDS[w[0].lower()]) for w in _DIGIT_WORD.finditer(text, m.start(), m.end())]
+                found += [(*w.span(), DIGIT_WORDS[_LONGEST_FIRST[w.lastindex - 1]]) for w in _DIGIT_WORD.finditer(text, m.start(), m.end())]
     found.sort()
     kept: list[tuple[int, int, str]] = []
     for rewrite in found:

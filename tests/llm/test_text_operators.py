@@ -176,8 +176,37 @@ def test_personal_data_plain_and_disguised(spark, odd):
     assert mark_personal_data(odd).count() == len(ODD)
 
 
+@pytest.mark.parametrize(
+    "found",
+    [
+        "jane@example dot com", "jane (at) example dot com", "jane at example [dot] com", "jane (at) mail.example dot co dot uk",
+        "jane at firma dot at", "jane at firma dot pl", "jane at firma dot co dot uk", "jane [at] firma punkt de", "juan arroba empresa punto es",
+    ],
+)
+def test_addresses_in_mixed_disguises(found):
+    """The addresses are made up."""
+    text = f"Write to {found}, or call."
+    assert [(s.kind, text[s.start : s.end], s.disguised) for s in find_personal_data(text)] == [("email", found, True)]
+
+
+@pytest.mark.parametrize(
+    "found",
+    ["+vier neun drei null fünf fünf fünf eins zwei", "+trois trois un zéro deux quatre cinq sept huit", "+tres cuatro nueve uno 555 cero dos seis", "+FÜNF fıve ſix 555 123"],
+)
+def test_numbers_spelled_in_four_languages(found):
+    """The numbers are made up."""
+    text = f"Tel. {found}."
+    assert [(s.kind, text[s.start : s.end]) for s in find_personal_data(text)] == [("phone", found)]
+
+
+def test_prose_and_missing_values_are_no_personal_data():
+    assert not find_personal_data("She looked at the dot in the middle. " + "null " * 16)
+
+
 def test_long_runs_stay_fast():
     assert not find_personal_data("a" * 300_000 + " " + "1" * 300_000 + "." * 1000)
+    assert not find_personal_data("a at " + "b dot " * 50_000 + "(" * 1000)
+    assert not find_personal_data("one " + "(at) b " * 20_000)
 
 
 def test_bpe_equals_the_reference_tokenizer(spark, odd, words):
