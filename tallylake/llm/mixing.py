@@ -27,12 +27,15 @@ def estimated_tokens(text: str = "text") -> Column:
     return F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)).cast("long")
 
 
-def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
+def _weight(level: str, weights: Mapping[str, Mapping[str | None, float]]) -> Column:
     given = weights.get(level)
     if not given:
         return F.lit(1.0)
-    pairs = [F.lit(x) for name, weight in given.items() for x in (name, float(weight))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(F.col(level).cast("string"), F.lit(""))), F.lit(0.0))
+    pairs = [F.lit(x) for name, weight in given.items() if name is not None for x in (name, float(weight))]
+    others = F.lit(float(given.get(None, 0)))
+    if not pairs:
+        return others
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(F.col(level).cast("string"), F.lit(""))), others)
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,15 +50,15 @@ def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
 def leaf_budgets(
     supply: DataFrame,
     levels: Sequence[str],
-    weights: Mapping[str, Mapping[str, float]],
+    weights: Mapping[str, Mapping[str | None, float]],
     budget: float,
     max_epochs: int = 1,
 ) -> DataFrame:
     """Divide ``budget`` over the leaves of ``supply`` (the levels and ``tokens``).
 
-    ``weights`` gives, per level, the weight of each value; values it leaves out
-    weigh 0, and a level without weights divides evenly.  Returns the levels,
-    tokens and budget of every leaf.
+    ``weights`` gives, per level, the weight of each value; each value it leaves
+    out has the weight given for None, or else 0, and a level without weights
+    divides evenly.  Returns the levels, tokens and budget of every leaf.
     """
     leaves = supply.withColumn("_cap", F.col("tokens") * F.lit(float(max_epochs)))
     for level in levels:
@@ -84,7 +87,7 @@ def leaf_budgets(
 def mix_sources(
     docs: DataFrame,
     levels: Sequence[str],
-    weights: Mapping[str, Mapping[str, float]],
+    weights: Mapping[str, Mapping[str | None, float]],
     budget_share: float = 0.5,
     max_epochs: int = 1,
     seed: int = 0,

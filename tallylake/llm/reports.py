@@ -28,11 +28,12 @@ from tallylake.sources.workspace import checkpoint_root
 # Scores from here on count as good. Keeping a poor text costs less than losing a good one.
 GOOD_SCORE = 0.3
 # Token shares of the training mix: long texts more often than short ones,
-# English and German ahead of French and Spanish, all sources alike.
+# English and German ahead of French and Spanish, a little of any other or unknown
+# language, all sources alike.
 MIX_LEVELS = ["domain", "lang", "source"]
-MIX_WEIGHTS = {
+MIX_WEIGHTS: dict[str, dict[str | None, float]] = {
     "domain": {"note": 1, "article": 5, "book": 4},
-    "lang": {"en": 6, "de": 2, "fr": 1, "es": 1},
+    "lang": {"en": 6, "de": 2, "fr": 1, "es": 1, None: 0.1},
 }
 
 

@@ -26,7 +26,7 @@ from tallylake.llm.mixing import estimated_tokens, leaf_budgets, mix_sources
 from tallylake.llm.near_copies import drop_near_copies, link_near_copies
 from tallylake.llm.near_vectors import link_vectors
 from tallylake.llm.personal_data import find_personal_data, luhn, mark_personal_data
-from tallylake.llm.reports import quality_scores, ranks_path
+from tallylake.llm.reports import MIX_LEVELS, MIX_WEIGHTS, quality_scores, ranks_path
 from tallylake.llm.shards import assign_shards, shard_ends, smallest_capacity
 from tallylake.llm.token_counts import apply_edits, build_trees, edit_texts, trees_of
 
@@ -261,6 +261,13 @@ def test_budgets_pass_shortages_to_siblings_first(spark):
     assert got == {("a", "x"): 10, ("b", "x"): 390}
 
 
+def test_unlisted_and_unknown_languages_take_part(spark):
+    supply = [("note", lang, "x", tokens) for lang, tokens in (("en", 100), ("it", 1000), (None, 1000))]
+    supply = spark.createDataFrame(supply, "domain string, lang string, source string, tokens long")
+    got = {r.lang: round(r.budget) for r in leaf_budgets(supply, MIX_LEVELS, MIX_WEIGHTS, 1100).collect()}
+    assert got == {"en": 100, "it": 500, None: 500}
+
+
 def test_mix_stays_within_budgets(spark, odd):
     docs = spark.createDataFrame([(i, "word " * (i % 50), f"s{i % 3 * (i % 2)}") for i in range(3000)], "doc_id long, text string, source string")
     mixed = mix_sources(docs, ["source"], {"source": {"s0": 1, "s1": 1, "s2": 2}}, 0.6, max_epochs=3).collect()
