@@ -12,9 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.llm.alignment import align_tokens, score_links
 from tallylake.llm.byte_bpe import decode_column, encode_column
 from tallylake.llm.chat import format_chats, read_chats
 from tallylake.llm.exact_copies import mark_copies, text_digest
+from tallylake.llm.fertility import judge_texts, measure_texts
+from tallylake.llm.infill import restore, to_infill
 from tallylake.llm.mixing import mix_sources
 from tallylake.llm.near_copies import link_near_copies
 from tallylake.llm.near_vectors import link_vectors
@@ -42,6 +45,11 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def text_domain(text: str = "text") -> Column:
     """A document's kind by its length."""
     length = F.coalesce(F.length(text), F.lit(0))
@@ -154,3 +162,33 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model match in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, ranks_path(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the text rebuilt from it, as digests."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return restore(to_infill(docs).drop("text")).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def fertile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the rules on words and tokens keep."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    measured = measure_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    return judge_texts(measured.drop("text").checkpoint()).drop("lang")
