@@ -42,6 +42,15 @@ def daily_counts(rows: DataFrame, key: str = CATEGORY, date_column: str = "run_d
     )
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of the same dates' counts side by side, 0 where a version lacks the category."""
+    old = before.select(CATEGORY, "insert_date", F.col("count").alias("previous_count"), F.lit(0).alias("count"))
+    new = after.select(CATEGORY, "insert_date", F.lit(0).alias("previous_count"), "count")
+    return old.unionByName(new).groupBy("insert_date", CATEGORY).agg(
+        F.sum("previous_count").alias("previous_count"), F.sum("count").alias("count")
+    )
+
+
 def current_daily_counts(snapshots: DataFrame, latest: list | None = None) -> DataFrame:
     """Counts per exact category over the latest landing of every run date.
 

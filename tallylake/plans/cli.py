@@ -7,7 +7,7 @@ Examples::
     spark-submit tallylake/plans/cli.py backfill --lake s3a://bank-lake --first 2024-01-01 --last 2024-01-31
     spark-submit tallylake/plans/cli.py catch-up --lake s3a://bank-lake
     spark-submit tallylake/plans/cli.py serve --lake s3a://bank-lake --namespace loans
-    spark-submit tallylake/plans/cli.py count-folders --input s3a://old/raw/loans --output s3a://old/counts --run-date 2024-01-02
+    spark-submit tallylake/plans/cli.py count-folders --input s3a://old/raw/loans --output s3a://old/counts --table loans.tracker
 
 Every command validates its run dates before reading or writing anything.
 """
@@ -42,6 +42,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     folders = sub.add_parser("count-folders", help="count <input>/<date>/ into <output>/<date>/, wherever they are")
     folders.add_argument("--input", required=True)
     folders.add_argument("--output", required=True)
+    folders.add_argument("--table", default="loan_tracker", help="the table to define over the output")
     folders.add_argument("--run-date", help="only this date (default: every date of the input)")
     return parser.parse_args(argv)
 
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         lk.validate_run_date(args.run_date)
     spark = SparkSession.builder.appName(f"tallylake-{args.command}").getOrCreate()
     if args.command == "count-folders":
-        print(tj.count_dated_folders(spark, args.input, args.output, args.run_date))
+        print(tj.publish_date_folders(spark, args.input, args.output, args.table, args.run_date))
         return
     lake = Lake(args.lake)
     raw, stage, ledger = lake.raw(tj.TRACKER), lake.stage(tj.TRACKER), lake.ledger(tj.TRACKER)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.operators import baskets as bk
 from tallylake.operators import default_warning as dw
 from tallylake.operators import forecast as fc
+from tallylake.operators import recommend as rc
 from tallylake.operators import sentiment as st
 from tallylake.sources import tables as tb
+from tallylake.sources.lake import materialize
 
 log = logging.getLogger(__name__)
 
@@ -87,3 +90,17 @@ def loan_default_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
     quality, defaults = dw.ranking_quality(warnings, snapshots, as_of)
     log.warning("default warning as of %s: %.3f of pairs ranked rightly, %d defaults since", as_of, quality, defaults)
     return warnings
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every identified customer that they haven't bought yet.
+
+    What was loaded in the last 14 days takes no part in learning; the share of
+    customers who then bought a recommended product is logged."""
+    purchases = tb.purchase_lines(spark, tables_dir)
+    until = rc.last_known_load(purchases)
+    known, later = purchases.where(F.col("insert_date") <= F.lit(until)), purchases.where(F.col("insert_date") > F.lit(until))
+    recommended = materialize(rc.recommend_products(known))
+    share, customers = rc.recommendation_quality(recommended, rc.product_visits(known), rc.product_visits(later))
+    log.warning("recommendations: %s of %d customers with new purchases bought one", share, customers)
+    return recommended

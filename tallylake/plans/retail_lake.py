@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions import schemas as sc
+from tallylake.functions.parse import trimmed_integer
 from tallylake.operators.joins import join_small
 from tallylake.operators.purchases import RAW_PURCHASE_COLUMNS
 from tallylake.sources import catalog as cat
@@ -94,32 +95,18 @@ def load_metric_date(spark: SparkSession, name: str, metric: DataFrame, insert_d
         spark.catalog.dropTempView(view)
 
 
-def replace_partitions(rows: DataFrame, name: str) -> None:
-    """Replace the partitions of a managed table that ``rows`` have, leaving the others."""
-    spark, key = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.insertInto(name, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def load_purchase_date(spark: SparkSession, name: str, purchases: DataFrame, load_date: str) -> None:
     """Load one date's lines into the typed table, or raise ``ConformanceError`` and write nothing."""
     lines = purchases.where(F.col("insert_date") == F.lit(lk.validate_run_date(load_date)).cast("date"))
     cat.create_managed_table(spark, name, sc.PURCHASE_TYPED_COLUMNS_DDL, partitioned_by=["insert_date"])
-    replace_partitions(sc.strict_typed_purchase_lines(lines), name)
+    cat.replace_partitions(sc.strict_typed_purchase_lines(lines), name)
 
 
 def load_conforming_purchases(spark: SparkSession, name: str, purchases: DataFrame) -> DataFrame:
     """Load every date whose fields all conform in one pass; return the refused dates with their errors."""
     refused = lk.materialize(sc.refused_load_dates(purchases))
     cat.create_managed_table(spark, name, sc.PURCHASE_TYPED_COLUMNS_DDL, partitioned_by=["insert_date"])
-    replace_partitions(sc.typed_purchase_lines(join_small(purchases, refused, "insert_date", "left_anti")), name)
+    cat.replace_partitions(sc.typed_purchase_lines(join_small(purchases, refused, "insert_date", "left_anti")), name)
     return refused
 
 
@@ -137,7 +124,7 @@ def load_metric_dates(spark: SparkSession, name: str, metric: DataFrame, dates:
             "customerid", "amount_spent", "review_score", "review_count", "insert_date"
         )
     )
-    replace_partitions(scoped, name)
+    cat.replace_partitions(scoped, name)
     present = {str(r[0]) for r in scoped.select("insert_date").distinct().collect()}
     for d in dates:
         if d not in present:
@@ -266,3 +253,36 @@ def catch_up_metric(
     load_metric_with_ledger(spark, name, purchases, reviews, ledger_root, due, prints)
     return due
 
+
+def inactive_customers(purchases: DataFrame, retention_days: int) -> DataFrame:
+    """Customers whose lines were all loaded more than ``retention_days`` days before the last load: ``customer``."""
+    last = purchases.agg(F.max("insert_date")).first()[0]
+    seen = purchases.groupBy(trimmed_integer("customerid").alias("customer")).agg(F.max("insert_date").alias("seen"))
+    return seen.where(F.col("customer").isNotNull() & (F.col("seen") < F.date_sub(F.lit(last), retention_days))).select("customer")
+
+
+def without_customers(rows: DataFrame, column: str, customers: DataFrame) -> DataFrame:
+    """``rows`` with NULL in ``column`` where it reads as the number of one of ``customers``."""
+    erased = customers.select("customer", F.lit(True).alias("erased"))
+    matched = join_small(rows.withColumn("customer", trimmed_integer(column)), erased, "customer", "left")
+    return matched.withColumn(column, F.when(F.col("erased").isNull(), F.col(column))).select(rows.columns)
+
+
+def erase_inactive_customers(spark: SparkSession, purchase_root: str, review_root: str, retention_days: int = 60) -> list[str]:
+    """Remove the ids of customers without recent purchases from both staging areas.
+
+    All other values stay, so sales figures don't change.  Only load dates with
+    lines of such customers are rewritten, and their earlier files go.  Reviews are
+    cleared first: a run stopped in between still finds the same customers in the
+    purchases.  Only rows that are already cleared are stored on the way.  Returns
+    the load dates rewritten."""
+    purchases, reviews = read_purchase_stage(spark, purchase_root), spark.read.parquet(review_root)
+    gone = inactive_customers(purchases, retention_days)
+    theirs = lambda rows, column: join_small(rows.withColumn("customer", trimmed_integer(column)), gone, "customer", "left_semi")
+    if not theirs(reviews, "cid").isEmpty():
+        land_reviews(lk.materialize(without_customers(reviews, "cid", gone)), review_root)
+    dates = distinct_dates(theirs(purchases, "customerid"))
+    if dates:
+        touched = purchases.where(F.col("insert_date").isin([F.lit(d).cast("date") for d in dates]))
+        land_purchases(lk.materialize(without_customers(touched, "customerid", gone)), purchase_root)
+    return dates

@@ -171,6 +171,29 @@ REVIEW_STAGING_TABLE_SQL = (
 )
 
 
+def inactive_customer_erasure(spark: SparkSession, tables_dir: str, retention_days: int = 60) -> DataFrame:
+    """Stage purchases and reviews, erase the ids of inactive customers, and read the purchases back."""
+    lake, _ = _lake(spark)
+    purchases, reviews = lake.stage(rl.PURCHASES), lake.stage(rl.REVIEWS)
+    rl.land_purchases(tb.purchase_lines(spark, tables_dir), purchases)
+    rl.land_reviews(tb.movie_reviews(spark, tables_dir), reviews)
+    rl.erase_inactive_customers(spark, purchases, reviews, retention_days)
+    return rl.read_purchase_stage(spark, purchases)
+
+
+_CUSTOMER = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""
+WITH gone AS (
+  SELECT {_CUSTOMER.format(c="customerid")} AS customer FROM purchase_lines GROUP BY 1
+  HAVING customer IS NOT NULL AND max(insert_date) < (SELECT max(insert_date) FROM purchase_lines) - 60
+)
+SELECT InvoiceNo, StockCode, detail, Quantity, InvoiceDate, UnitPrice,
+  CASE WHEN coalesce({_CUSTOMER.format(c="customerid")} IN (SELECT customer FROM gone), false) THEN NULL ELSE customerid END AS customerid,
+  Country, insert_date
+FROM purchase_lines
+"""
+
+
 def behavior_metric_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the customer metric into its managed table, every input date replaced."""
     lake, namespace = _lake(spark)

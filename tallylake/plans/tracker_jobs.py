@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
 from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list, latest_landings
 from tallylake.operators.tracker import (
     CATEGORY,
@@ -30,6 +30,7 @@ from tallylake.operators.tracker import (
     sort_by_category,
     stamp_run_date,
 )
+from tallylake.sources import catalog as cat
 from tallylake.sources import lake as lk
 from tallylake.sources.lake import Lake, validate_run_date
 
@@ -180,26 +181,44 @@ def refresh_history(
     return [r["run_date"] for r in todo]
 
 
-def count_dated_folders(spark: SparkSession, input_root: str, output_root: str, run_date: str | None = None) -> list[str]:
-    """Count an existing lake whose date folders are named just YYYY-MM-DD.
+def publish_date_folders(
+    spark: SparkSession, input_root: str, output_root: str, table: str = TRACKER, run_date: str | None = None
+) -> list[str]:
+    """Count an existing lake whose date folders are named just YYYY-MM-DD, and serve the history.
+
+    The extracts in ``input_root/<date>/`` are read where they lie, and their
+    counts replace ``output_root/<date>/``; dates without an extract stay.
+    ``run_date`` restricts the run to one date.  ``table`` is defined over the
+    output, one partition per date folder.  Its files name the date too, for
+    readers that open the folders themselves.  Returns the dates counted."""
+    dates = lk.bare_date_folders(spark, input_root) if run_date is None else [validate_run_date(run_date)]
+    if dates:
+        extracts = lk.read_bare_dated_csv(spark, input_root, date=run_date, required=(CATEGORY,))
+        counts = lk.materialize(daily_counts(extracts))
+        # All dates are written in one pass, through a table whose partitions are the folders.
+        loading = f"{table}_loading"
+        cat.define_date_folders_table(spark, loading, f"{TRACKER_COLUMNS_DDL}, folder STRING", output_root, dates, "folder")
+        cat.replace_partitions(counts.withColumn("folder", F.col("insert_date")).hint("rebalance", "folder"), loading)
+        for empty in sorted({*dates}.difference(_dates(counts, "insert_date"))):
+            cat.clear_partition(spark, loading, empty, "folder")
+        cat.drop_table(spark, loading)
+    cat.define_date_folders_table(spark, table, TRACKER_COLUMNS_DDL, output_root, {*lk.bare_date_folders(spark, output_root), *dates})
+    return dates
 
-    Each extract in ``input_root/<date>/`` is read where it lies, and its counts
-    replace ``output_root/<date>/``; other dates stay.  ``run_date`` restricts the
-    run to one date.  Every date is a job of its own, so headers may differ
-    between days; a few run side by side.  Returns the dates."""
-    if run_date is None:
-        listed = spark.read.format("text").option("recursiveFileLookup", "true").load(input_root).inputFiles()
-        dates = sorted({m.group(1) for m in (re.search(lk.BARE_DATE_FOLDER_PATTERN, f) for f in listed) if m})
-    else:
-        dates = [validate_run_date(run_date)]
 
-    def publish(date: str) -> None:
-        extract = lk.scan_extract(spark, f"{input_root.rstrip('/')}/{date}", required=(CATEGORY,))
-        lk.write_parquet(stamp_run_date(category_count(extract), date), f"{output_root.rstrip('/')}/{date}")
+def publish_version(spark: SparkSession, table: str, counts: DataFrame, dates: Sequence[str], version_root: str) -> None:
+    """Publish whole dates: write their rows to a new folder, then point the table's partitions there.
 
-    with ThreadPoolExecutor(8) as pool:
-        list(pool.map(publish, dates))
-    return dates
+    Whoever reads the table sees a date's old rows until its partition moves and its
+    new rows from then on.  A publish that stops while writing changes nothing, and
+    one that stops while moving leaves every date either old or new.  Replaced
+    folders stay until the storage's own retention removes them."""
+    lk.publish_partitions(counts, version_root, dates)
+    folders = {d: lk.date_folder(version_root, "insert_date", d) for d in dates}
+    cat.place_partitions(spark, table, folders)
+    for date, folder in folders.items():
+        cat.move_partition(spark, table, date, folder)
+    spark.catalog.refreshTable(table)
 
 
 def history_range(history: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:

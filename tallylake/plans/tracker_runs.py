@@ -9,12 +9,14 @@ holds the content of every landed extract (superseded landings included) and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
 from tallylake.operators.landings import current_rows, landing_rounds
-from tallylake.operators.tracker import CURRENT_ROWS_SQL
+from tallylake.operators.tracker import CATEGORY, CURRENT_ROWS_SQL, count_changes, daily_counts
 from tallylake.plans import tracker_jobs as tj
 from tallylake.sources import catalog as cat
 from tallylake.sources import lake as lk
@@ -243,3 +245,46 @@ def loan_raw_zone_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOAN_RAW_ZONE_CATCH_UP_SQL = LOAN_CATCH_UP_SQL
+
+
+def landing_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every landing in order to an empty lake and show what each rerun of a run date changed.
+
+    First landings are published together, then second ones, and so on.  Both
+    counts are read from the served history, just before and just after a rerun."""
+    snapshots = tb.loan_snapshots(spark, tables_dir)
+    lake = new_lake(spark)
+    namespace = _namespace(lake)
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
+    table, raw = f"{namespace}.loan_tracker", lake.raw(tj.TRACKER)
+    cat.define_date_folders_table(spark, table, TRACKER_COLUMNS_DDL, lake.stage(tj.TRACKER), [])
+    changes = []
+    for number, landed in enumerate(landing_rounds(snapshots)):
+        dates = sorted(r["run_date"] for r in landed.collect())
+        before = lk.materialize(spark.table(table).where(F.col("insert_date").isin(dates)))
+        lk.land_extracts(snapshots.join(landed, ["run_date", "landed_at"], "left_semi"), raw)
+        counts = daily_counts(lk.read_raw_zone(spark, raw, required=(CATEGORY,)).where(F.col("run_date").isin(dates)))
+        tj.publish_version(spark, table, counts, dates, f"{lake.stage(tj.TRACKER)}/version={number}")
+        if number:
+            after = lk.materialize(spark.table(table).where(F.col("insert_date").isin(dates)))
+            changes.append(count_changes(before, after).join(landed.withColumnRenamed("run_date", "insert_date"), "insert_date"))
+    columns = ["insert_date", "landed_at", CATEGORY, "previous_count", "count"]
+    if not changes:
+        return spark.createDataFrame([], "insert_date string, landed_at timestamp_ntz, loan_category string, previous_count bigint, count bigint")
+    return reduce(DataFrame.unionByName, changes).select(columns)
+
+
+LANDING_RERUNS_SQL = """
+WITH landed AS (
+  SELECT run_date, landed_at, lag(landed_at) OVER (PARTITION BY run_date ORDER BY landed_at) AS replaced
+  FROM (SELECT DISTINCT run_date, landed_at FROM loan_snapshots)
+),
+c AS (SELECT run_date, landed_at, loan_category, count(*) AS n FROM loan_snapshots GROUP BY ALL),
+both_sides AS (
+  SELECT l.run_date, l.landed_at, loan_category, 0 AS old, n AS new FROM landed l JOIN c USING (run_date, landed_at) WHERE replaced IS NOT NULL
+  UNION ALL
+  SELECT l.run_date, l.landed_at, loan_category, n, 0 FROM landed l JOIN c ON c.run_date = l.run_date AND c.landed_at = replaced
+)
+SELECT run_date AS insert_date, landed_at, loan_category, sum(old)::BIGINT AS previous_count, sum(new)::BIGINT AS count
+FROM both_sides GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ their files and are loaded one date partition at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +69,73 @@ def define_bare_dated_parquet_table(spark: SparkSession, name: str, columns: str
     define_external_table(spark, name, columns, location, "parquet", options={"recursiveFileLookup": "true"})
 
 
+def define_date_folders_table(
+    spark: SparkSession,
+    name: str,
+    columns: str,
+    location: str,
+    dates: Iterable[str],
+    date_column: str = "insert_date",
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    leaf: str = "",
+) -> None:
+    """(Re)define an external table whose partitions are bare date folders (``location/<YYYY-MM-DD>/<leaf>``).
+
+    Each of ``dates`` becomes a partition, whether or not its folder exists yet.
+    Loading partitions writes into these folders, without a marker file beside them,
+    and reading one date opens its folder only."""
+    drop_table(spark, name)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(options or {})}
+    opts = ", ".join(f"{_quote_literal(k)} {_quote_literal(v)}" for k, v in options.items())
+    spark.sql(
+        f"CREATE TABLE {quote_identifier(name)} ({columns}) USING {fmt} OPTIONS ({opts}) PARTITIONED BY ({date_column}) "
+        f"LOCATION {_quote_literal(location)}"
+    )
+    place_partitions(spark, name, {d: f"{location.rstrip('/')}/{d}/{leaf}".rstrip("/") for d in dates}, date_column)
+
+
+def place_partitions(spark: SparkSession, name: str, folders: Mapping[str, str], date_column: str = "insert_date") -> None:
+    """Register date partitions that the table lacks at the given folders."""
+    known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {quote_identifier(name)}").collect()}
+    parts = [f"PARTITION ({date_column} = {_quote_literal(d)}) LOCATION {_quote_literal(f)}" for d, f in sorted(folders.items()) if d not in known]
+    if parts:
+        spark.sql(f"ALTER TABLE {quote_identifier(name)} ADD {' '.join(parts)}")
+    spark.catalog.refreshTable(name)
+
+
+def move_partition(spark: SparkSession, name: str, date: str, folder: str, date_column: str = "insert_date") -> None:
+    """Let a date's partition point to another folder; readers see the old files or the new ones."""
+    spark.sql(
+        f"ALTER TABLE {quote_identifier(name)} PARTITION ({date_column} = {_quote_literal(date)}) "
+        f"SET LOCATION {_quote_literal(folder)}"
+    )
+
+
+def replace_partitions(rows: DataFrame, name: str) -> None:
+    """Replace the partitions of a table that ``rows`` have, leaving the others."""
+    spark, key = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def clear_partition(spark: SparkSession, name: str, date: str, date_column: str = "insert_date") -> None:
+    """Remove the rows of one date partition."""
+    columns = [c for c in spark.table(name).columns if c != date_column]
+    nothing = ", ".join(f"NULL AS {quote_identifier(c)}" for c in columns)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {quote_identifier(name)} PARTITION ({date_column} = {_quote_literal(date)}) "
+        f"SELECT {nothing} WHERE false"
+    )
+
+
 def create_managed_table(spark: SparkSession, name: str, columns: str, partitioned_by: Sequence[str] = ()) -> None:
     """Create a table that owns its files, if it does not exist yet."""
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""

@@ -19,7 +19,9 @@ local disk, HDFS or object stores.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -228,29 +230,81 @@ def scan_extract_files(
     )
 
 
-# A run date written as a bare folder name, e.g. ``.../2024-01-02/loan.csv``.
-BARE_DATE_FOLDER_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+# A run date written as a bare folder name, e.g. ``.../2024-01-02/loan.csv``; the
+# file may itself be a folder of part files.
+BARE_DATE_FOLDER_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+(?:/[^/]+)?$"
+# The same, or a partition folder ``run_date=2024-01-02``.
+ANY_DATE_FOLDER_PATTERN = r"[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+(?:/[^/]+)?$"
 
 
-def read_bare_dated_csv(spark: SparkSession, root: str, date_column: str = "run_date") -> DataFrame:
-    """Read header CSV files kept in bare date folders (``root/<YYYY-MM-DD>/``).
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file in any store that Spark reads, without a Spark job."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(path.getFileSystem(conf).open(path), "UTF-8"))
+    try:
+        return lines.readLine()
+    finally:
+        lines.close()
+
+
+def read_by_header(
+    spark: SparkSession, folders: Mapping[str, str], required: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame | None:
+    """Read dated folders of header CSV files by column name, tolerating header drift between days.
+
+    ``folders`` gives each date's folder.  Dates that share a header are read
+    together, so the number of Spark jobs follows the headers, not the dates.
+    Within a date, files whose headers differ fail the read."""
+    if not folders:
+        return None
+    reader = lambda: spark.read.options(**CSV_READ_OPTIONS).options(**(options or {}))
+    refuse_zero_byte_files(spark, list(folders.values()))
+    files = spark.read.format("text").option("recursiveFileLookup", "true").load(list(folders.values())).inputFiles()
+    one_file = {m.group(1): f for f in sorted(files, reverse=True) if (m := re.search(ANY_DATE_FOLDER_PATTERN, f))}
+    with ThreadPoolExecutor(16) as pool:
+        headers = dict(zip(one_file, pool.map(lambda f: first_line(spark, f), one_file.values()), strict=True))
+    groups: dict[str | None, list[str]] = {}
+    for date in sorted(folders):
+        groups.setdefault(headers.get(date), []).append(folders[date])
+    frames = []
+    for paths in groups.values():
+        columns = [c for c in reader().csv(paths[0]).columns if c != "run_date"]
+        missing = [c for c in required if c not in columns]
+        if not columns or missing:
+            raise ExtractError(f"extract at {paths[0]} has no column(s) {missing}; header is {columns}")
+        schema = StructType([StructField(c, StringType()) for c in columns])
+        frames.append(reader().schema(schema).option("enforceSchema", "false").csv(paths).withColumn("file_path", F.col("_metadata.file_path")))
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame, allowMissingColumns=True)
+    return combined
 
-    Such folders are not ``key=value`` partitions, so files are found by
-    recursive lookup and the date is taken from each file's path."""
-    columns = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").csv(root).columns
-    if not columns:
-        raise ExtractError(f"extract at {root} is empty: a zero-byte file has no header")
-    refuse_zero_byte_files(spark, root)
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    df = (
-        spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("recursiveFileLookup", "true")
-        .csv(root)
-    )
-    date = F.regexp_extract(F.col("_metadata.file_path"), BARE_DATE_FOLDER_PATTERN, 1)
-    return df.withColumn(date_column, F.when(date != "", date))
+
+def read_bare_dated_csv(
+    spark: SparkSession, root: str, date_column: str = "run_date", date: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """Read header CSV files kept in bare date folders (``root/<YYYY-MM-DD>/``), or in one of them.
+
+    Such folders are not ``key=value`` partitions, so the date is taken from each
+    file's path."""
+    dates = bare_date_folders(spark, root) if date is None else [validate_run_date(date)]
+    folders = {d: f"{root.rstrip('/')}/{d}" for d in dates}
+    rows = read_by_header(spark, folders, required, {"recursiveFileLookup": "true"})
+    if rows is None:
+        raise ExtractError(f"no extract files at {root}")
+    return rows.withColumn(date_column, F.regexp_extract("file_path", BARE_DATE_FOLDER_PATTERN, 1)).drop("file_path")
+
+
+def bare_date_folders(spark: SparkSession, root: str) -> list[str]:
+    """The dates of the bare date folders below ``root`` that hold files, from the file listing alone."""
+    try:
+        files = spark.read.format("text").option("recursiveFileLookup", "true").load(root).inputFiles()
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return []
+    return sorted({m.group(1) for m in (re.search(BARE_DATE_FOLDER_PATTERN, f) for f in files) if m})
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -268,39 +322,11 @@ def read_raw_zone(spark: SparkSession, raw_root: str, required: Sequence[str] =
 def read_raw_dates(
     spark: SparkSession, raw_root: str, dates: Sequence[str], required: Sequence[str] = ("loan_category",)
 ) -> DataFrame:
-    """Read the listed run dates of a raw zone, tolerating header drift between days.
-
-    Each date's header is probed (one line of one file per date); dates that
-    share a header are read together, and the groups are combined by column
-    name.  Within one date, files whose headers differ still fail the read."""
-    if dates:
-        refuse_zero_byte_files(spark, [date_folder(raw_root, "run_date", d) for d in sorted(set(dates))])
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for d in sorted(set(dates)):
-        folder = date_folder(raw_root, "run_date", d)
-        columns = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(folder).columns)
-        if not columns:
-            raise ExtractError(f"extract at {folder} is empty: a zero-byte file has no header")
-        missing = [c for c in required if c not in columns]
-        if missing:
-            raise ExtractError(f"extract at {folder} has no column(s) {missing}; header is {list(columns)}")
-        groups.setdefault(columns, []).append(d)
-    frames = []
-    for columns, group_dates in groups.items():
-        schema = StructType([StructField(c, StringType()) for c in (*columns, "run_date")])
-        frames.append(
-            spark.read.schema(schema)
-            .options(**CSV_READ_OPTIONS)
-            .option("enforceSchema", "false")
-            .option("basePath", raw_root)
-            .csv([date_folder(raw_root, "run_date", d) for d in group_dates])
-        )
-    if not frames:
+    """Read the listed run dates of a raw zone, tolerating header drift between days."""
+    rows = read_by_header(spark, {d: date_folder(raw_root, "run_date", d) for d in dates}, required)
+    if rows is None:
         return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in (*required, "run_date")]))
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame, allowMissingColumns=True)
-    return combined
+    return rows.withColumn("run_date", F.regexp_extract("file_path", ANY_DATE_FOLDER_PATTERN, 1)).drop("file_path")
 
 
 # ---------------------------------------------------------------- stage zone

@@ -27,6 +27,7 @@ CASES = [
     (tr.loan_tracker_table, tr.LOAN_TRACKER_TABLE_SQL),
     (tr.category_history, tr.CATEGORY_HISTORY_SQL),
     (tr.loan_raw_zone_catch_up, tr.LOAN_RAW_ZONE_CATCH_UP_SQL),
+    (tr.landing_reruns, tr.LANDING_RERUNS_SQL),
     (lr.loan_tracker_normalized, lr.LOAN_TRACKER_NORMALIZED_SQL),
     (lr.loan_category_variants, lr.LOAN_CATEGORY_VARIANTS_SQL),
     (lr.loan_category_share, lr.LOAN_CATEGORY_SHARE_SQL),
@@ -80,6 +81,7 @@ CASES = [
     (rn.purchase_strict_load, rn.PURCHASE_STRICT_LOAD_SQL),
     (rn.review_stage_landing, rn.REVIEW_STAGE_LANDING_SQL),
     (rn.review_staging_table, rn.REVIEW_STAGING_TABLE_SQL),
+    (rn.inactive_customer_erasure, rn.INACTIVE_CUSTOMER_ERASURE_SQL),
     (rn.behavior_metric_load, rn.BEHAVIOR_METRIC_LOAD_SQL),
     (mr.frequently_bought_together, mr.FREQUENTLY_BOUGHT_TOGETHER_SQL),
 ]
