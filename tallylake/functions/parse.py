@@ -51,7 +51,7 @@ def fitting(value: Column, kind: str, what: str) -> Column:
     return F.when(value.isNotNull() & cast.isNull(), too_large.cast(kind)).otherwise(cast)
 
 
-def plain_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
+def plain_decimal(c: Column | str, precision: int = 38, scale: int = 16) -> Column:
     """Read plain decimal text as ``decimal(precision, scale)``; NULL otherwise.
 
     A readable number too large for the type is an error, so no sum can miss it."""
@@ -59,6 +59,11 @@ def plain_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Colum
     return F.when(is_plain_decimal(c), fitting(c, f"decimal({precision},{scale})", "amount"))
 
 
+def readable_money(c: Column | str) -> Column:
+    """The sum of all plain decimals, rounded to the cent once at the end; NULL if there are none."""
+    return fitting(F.sum(plain_decimal(c)), "decimal(22,2)", "total")
+
+
 def plain_double(c: Column | str) -> Column:
     """Read plain decimal text as a double; NULL otherwise."""
     c = _col(c)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.parse import is_plain_decimal, iso_date, plain_decimal, plain_double
+from tallylake.functions.parse import is_plain_decimal, iso_date, plain_double, readable_money
 from tallylake.operators.joins import join_small
 from tallylake.operators.landings import (
     current_rows,
@@ -176,8 +176,8 @@ def book_by_category(snapshots: DataFrame) -> DataFrame:
     rows = current_rows(snapshots)
     return rows.groupBy("run_date", CATEGORY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(plain_decimal("amount")).cast("decimal(22,2)").alias("amount_total"),
-        F.sum(plain_decimal("balance")).cast("decimal(22,2)").alias("balance_total"),
+        readable_money("amount").alias("amount_total"),
+        readable_money("balance").alias("balance_total"),
         F.count(F.when(~is_plain_decimal("amount"), F.lit(1))).alias("unreadable_amounts"),
     )
 
@@ -209,7 +209,7 @@ def top_customers_by_exposure(snapshots: DataFrame, top: int = 100) -> DataFrame
         rows.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.coalesce(F.sum(plain_decimal("balance")), F.lit(0)).cast("decimal(22,2)").alias("exposure"),
+            F.coalesce(readable_money("balance"), F.lit(0).cast("decimal(22,2)")).alias("exposure"),
             F.countDistinct("loan_id").alias("loans"),
         )
     )
@@ -449,7 +449,7 @@ def portfolio_balance_trend(snapshots: DataFrame) -> DataFrame:
     latest = latest_landing_list(snapshots)
     per_day = current_rows(snapshots, latest).groupBy("run_date").agg(
         F.countDistinct("loan_id").alias("loans"),
-        F.sum(plain_decimal("balance")).cast("decimal(22,2)").alias("balance_total"),
+        readable_money("balance").alias("balance_total"),
     )
     steps = landed_date_steps(snapshots, latest).select("run_date", "previous_run_date")
     before = per_day.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import loan_book as lb
+from tallylake.operators import lifetime_default as ld
 from tallylake.operators import loan_history as lh
 from tallylake.operators import tracker as tr
 from tallylake.operators.tracker import CURRENT_ROWS_SQL
@@ -186,9 +187,9 @@ LOAN_BOOK_BY_CATEGORY_SQL = f"""
 WITH {CURRENT_ROWS_SQL}
 SELECT run_date, loan_category, count(*) AS rows,
   CAST(sum(CASE WHEN regexp_full_match(amount, {PLAIN_DECIMAL_RE})
-           THEN TRY_CAST(amount AS DECIMAL(20,2)) END) AS DECIMAL(22,2)) AS amount_total,
+           THEN TRY_CAST(amount AS DECIMAL(38,16)) END) AS DECIMAL(22,2)) AS amount_total,
   CAST(sum(CASE WHEN regexp_full_match(balance, {PLAIN_DECIMAL_RE})
-           THEN TRY_CAST(balance AS DECIMAL(20,2)) END) AS DECIMAL(22,2)) AS balance_total,
+           THEN TRY_CAST(balance AS DECIMAL(38,16)) END) AS DECIMAL(22,2)) AS balance_total,
   count(*) FILTER (WHERE amount IS NULL OR NOT regexp_full_match(amount, {PLAIN_DECIMAL_RE})) AS unreadable_amounts
 FROM current_rows GROUP BY ALL
 """
@@ -219,7 +220,7 @@ WITH {CURRENT_ROWS_SQL},
 x AS (
   SELECT customer_id,
     CAST(coalesce(sum(CASE WHEN regexp_full_match(balance, {PLAIN_DECIMAL_RE})
-                      THEN TRY_CAST(balance AS DECIMAL(20,2)) END), 0) AS DECIMAL(22,2)) AS exposure,
+                      THEN TRY_CAST(balance AS DECIMAL(38,16)) END), 0) AS DECIMAL(22,2)) AS exposure,
     count(DISTINCT loan_id) AS loans
   FROM current_rows
   WHERE run_date = (SELECT max(run_date) FROM loan_snapshots) AND customer_id IS NOT NULL
@@ -511,7 +512,7 @@ WITH {CURRENT_ROWS_SQL}, {LANDED_STEPS_SQL},
 p AS (
   SELECT run_date, count(DISTINCT loan_id) AS loans,
     CAST(sum(CASE WHEN regexp_full_match(balance, {PLAIN_DECIMAL_RE})
-             THEN TRY_CAST(balance AS DECIMAL(20,2)) END) AS DECIMAL(22,2)) AS balance_total
+             THEN TRY_CAST(balance AS DECIMAL(38,16)) END) AS DECIMAL(22,2)) AS balance_total
   FROM current_rows GROUP BY run_date
 )
 SELECT p.run_date, p.loans, p.balance_total, q.balance_total AS previous_balance_total,
@@ -531,3 +532,8 @@ SELECT run_date, from_status, to_status, loans,
        loans / sum(loans) OVER (PARTITION BY run_date, from_status) AS rate
 FROM m
 """
+
+
+def loan_lifetime_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely and how soon the loans now on the book end in default, and the balance at stake."""
+    return ld.lifetime_default(tb.loan_snapshots(spark, tables_dir))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
+from tallylake.operators.active_borrowers import borrower_summaries
 from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list, latest_landings
 from tallylake.operators.tracker import (
     CATEGORY,
@@ -221,6 +222,14 @@ def publish_version(spark: SparkSession, table: str, counts: DataFrame, dates: S
     spark.catalog.refreshTable(table)
 
 
+def summarize_borrowers(spark: SparkSession, snapshots: DataFrame, summary_root: str) -> list[str]:
+    """Store each landed date's borrower summaries, replacing those of these dates only.  Returns the dates."""
+    latest = latest_landing_list(snapshots)
+    dates = _dates(landed_dates(snapshots), "run_date") if latest is None else sorted(r["run_date"] for r in latest)
+    lk.publish_partitions(borrower_summaries(current_rows(snapshots, latest)), summary_root, dates, "run_date")
+    return dates
+
+
 def history_range(history: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
     """Rows of a stage history with ``first <= insert_date <= last`` (as text),
     ordered by date, then category by code point with NULL first."""

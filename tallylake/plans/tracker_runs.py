@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
+from tallylake.operators import active_borrowers as ab
 from tallylake.operators.landings import current_rows, landing_rounds
 from tallylake.operators.tracker import CATEGORY, CURRENT_ROWS_SQL, count_changes, daily_counts
 from tallylake.plans import tracker_jobs as tj
@@ -288,3 +289,14 @@ both_sides AS (
 SELECT run_date AS insert_date, landed_at, loan_category, sum(old)::BIGINT AS previous_count, sum(new)::BIGINT AS count
 FROM both_sides GROUP BY ALL
 """
+
+
+def loan_active_borrowers(spark: SparkSession, tables_dir: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Estimated distinct borrowers per category over the given periods, from stored daily summaries.
+
+    By default every landed date has a period: the 30 days that end on it."""
+    snapshots = tb.loan_snapshots(spark, tables_dir)
+    lake = new_lake(spark)
+    dates = tj.summarize_borrowers(spark, snapshots, lake.stage("borrower_summaries"))
+    summaries = lk.read_stage(spark, lake.stage("borrower_summaries"), ab.SUMMARY_SCHEMA)
+    return ab.borrowers_in_periods(summaries, ab.days_back(dates) if periods is None else periods)
