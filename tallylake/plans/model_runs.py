@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators import adoption as ad
 from tallylake.operators import baskets as bk
 from tallylake.operators import default_warning as dw
 from tallylake.operators import forecast as fc
@@ -62,6 +63,11 @@ def review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     return result.predictions
 
 
+def product_adoption_paths(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Orders of first purchases that at least a fifth of the customers share."""
+    return ad.adoption_paths(tb.purchase_lines(spark, tables_dir), min_support)
+
+
 def loan_category_forecast(spark: SparkSession, tables_dir: str, known_until: str | None = None) -> DataFrame:
     """Expected loans per category for the two weeks after the last known run date.
 
