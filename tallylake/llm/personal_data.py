@@ -15,10 +15,12 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
+from tallylake.llm.batches import with_columns
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("disguised", "boolean"))
 
@@ -121,6 +123,11 @@ _SPOKEN = re.compile(
 )
 # After a sign for "at", any ending will do.
 _SIGNED = re.compile(rf"{_SIGN}[\w-]++(?:(?: dot |\.)[\w-]++)+", re.IGNORECASE)
+# "name[@]host[.]org", "name @ host . org" and "10 dot 1 dot 2 dot 3".
+_SIGN_IN_BRACKETS = re.compile(rf"(?<=\w)(?:{_OPEN}(@){_CLOSE}|{_OPEN}\.{_CLOSE})(?=\w)")
+_SPACED = re.compile(r"(?<![\w.+-])[\w.+-]++ @ [\w-]++(?:(?: \. |\.)[\w-]++)+")
+_SPACED_SIGN = re.compile(r" (?:(@)|\.) ")
+_SPOKEN_ADDRESS = re.compile(rf"(?<![\w.])[0-9]{{1,3}}(?: (?:{_DOT}) [0-9]{{1,3}}){{3}}(?![\w.])", re.IGNORECASE)
 _SPOKEN_PART = re.compile(rf" (?:({_AT})|({_DOT})) ", re.IGNORECASE)
 
 
@@ -143,8 +150,12 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     # Plain searches spare most texts the patterns.
     if any(f"{name}{gap}" in lower for name in f"{_AT}|{_DOT}".split("|") for gap in (")", "]", "}", ">", " )", " ]", " }", " >")):
         found += [(*m.span(), "@" if m[1] else ".") for m in _BRACKETED.finditer(text)]
+    if any(sign in text for sign in ("@)", "@]", "@}", "@>", "@ ", ".)", ".]", ".}", ".>", ". ]", ". )")):
+        found += [(*m.span(), "@" if m[1] else ".") for m in _SIGN_IN_BRACKETS.finditer(text)]
+        if " @ " in text:
+            found += [(*p.span(), "@" if p[1] else ".") for m in _SPACED.finditer(text) for p in _SPACED_SIGN.finditer(text, *m.span())]
     if found or any(f" {name} " in lower for name in _DOT.split("|")):
-        for m in (*_SPOKEN.finditer(text), *_SIGNED.finditer(text)):
+        for m in (*_SPOKEN.finditer(text), *_SIGNED.finditer(text), *_SPOKEN_ADDRESS.finditer(text)):
             parts = _SPOKEN_PART.finditer(text, m.start(), m.end())
             found += [(*p.span(), "@" if p[1] else ".") for p in parts]
     if any(f"{name}{gap}" in lower for name in DIGIT_WORDS for gap in " -"):
@@ -211,9 +222,11 @@ def mark_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
     """
     docs = docs.drop(spans)
 
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())]))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[s._asdict() for s in find_personal_data(t or "")] for t in batch[text]]
-            yield batch.assign(**{spans: found})
+            found = [[s._asdict() for s in find_personal_data(t or "")] for t in batch.column(text).to_pylist()]
+            yield with_columns(batch, {spans: pa.array(found, kind)})
 
-    return docs.mapInPandas(marked, StructType(docs.schema.fields[:]).add(spans, SPANS))
+    return docs.mapInArrow(marked, StructType(docs.schema.fields[:]).add(spans, SPANS))

@@ -96,10 +96,14 @@ class Discriminant:
 
     @classmethod
     def from_moments(cls, moments: np.ndarray, shrinkage: float, temperature: float) -> Discriminant:
-        """``moments`` holds, per class, the sums of z zᵀ for z = (1, statistics)."""
+        """``moments`` holds, per class, the sums of z zᵀ for z = (1, statistics).
+
+        With fewer than two documents of a class there is nothing to tell them apart
+        by: the classes are taken as alike, and every score is 0.5."""
         counts = moments[:, 0, 0]
         if counts.min() < 2:
-            raise ValueError("both classes need at least two labelled documents")
+            alike = np.zeros((2, moments.shape[1] - 1))
+            return cls(alike, np.stack([np.eye(alike.shape[1])] * 2), np.zeros(2), np.ones(alike.shape[1]), temperature)
         means = moments[:, 0, 1:] / counts[:, None]
         covariances = moments[:, 1:, 1:] / counts[:, None, None] - means[:, :, None] * means[:, None, :]
         scale = np.sqrt(np.maximum(np.einsum("kii->ki", covariances).mean(axis=0), 1e-6))
@@ -148,13 +152,13 @@ def fit(labelled: DataFrame, shrinkage: float = 0.01, temperature: float = 4.0)
     return Discriminant.from_moments(moments, shrinkage, temperature)
 
 
-def score_documents(measured: DataFrame, model: Discriminant, name: str = "score") -> DataFrame:
+def score_documents(measured: DataFrame, model: Discriminant, name: str = "score", statistics: str = "statistics") -> DataFrame:
     """Replace the statistics of every row by its score."""
-    others = [c for c in measured.columns if c not in ("statistics", name)]
+    others = [c for c in measured.columns if c not in (statistics, name)]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("statistics").flatten().to_numpy().reshape(batch.num_rows, len(STATISTICS))
+            values = batch.column(statistics).flatten().to_numpy().reshape(batch.num_rows, len(STATISTICS))
             columns = [*(batch.column(c) for c in others), pa.array(model.score(values))]
             yield pa.RecordBatch.from_arrays(columns, names=[*others, name])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.alignment import align_tokens, score_links
+from tallylake.llm.batches import free_name
 from tallylake.llm.byte_bpe import decode_column, encode_column
 from tallylake.llm.chat import format_chats, read_chats
 from tallylake.llm.exact_copies import mark_copies, text_digest
@@ -22,7 +23,7 @@ from tallylake.llm.mixing import mix_sources
 from tallylake.llm.near_copies import link_near_copies
 from tallylake.llm.near_vectors import link_vectors
 from tallylake.llm.personal_data import KINDS, mark_personal_data
-from tallylake.llm.quality import fit, held_out, score_documents, with_statistics
+from tallylake.llm.quality import Discriminant, fit, held_out, score_documents, with_statistics
 from tallylake.llm.shards import assign_shards
 from tallylake.llm.token_counts import apply_edits, build_trees
 from tallylake.sources.tables import read_table
@@ -83,18 +84,32 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def quality_model(spark: SparkSession, tables_dir: str, measured: DataFrame) -> Discriminant:
+    """A quality model fitted on the labelled documents among ``measured``, the held-out fifth left out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    return fit(measured.join(labels, "doc_id"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score by a model that never saw the held-out fifth."""
     checkpoint_root(spark)
-    every = docs if docs is not None else read_table(spark, tables_dir, "documents")
-    measured = with_statistics(every.select("doc_id", "text")).checkpoint()
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    model = fit(measured.join(labels, "doc_id"))
+    measured = with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text")).checkpoint()
+    model = quality_model(spark, tables_dir, measured)
     return score_documents(measured.withColumn("held_out", held_out()), model).withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int")
     )
 
 
+def good_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose own text scores as good, by a model learnt from the folder's labelled documents."""
+    known = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id").distinct()
+    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(known, "doc_id", "left_semi")
+    model = quality_model(spark, tables_dir, with_statistics(labelled))
+    copy, score = free_name(docs, "measured_text"), free_name(docs, "score")
+    measured = with_statistics(docs.withColumn(copy, F.col("text")), copy, free_name(docs, "statistics"))
+    return score_documents(measured, model, score, free_name(docs, "statistics")).where(F.col(score) >= GOOD_SCORE).select(docs.columns)
+
+
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents connected by sharing at least 85% of their four-word runs."""
     docs = read_table(spark, tables_dir, "documents")
@@ -118,6 +133,7 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
+        "problem",
     )
 
 

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from tallylake.llm.batches import with_columns
 from tallylake.llm.byte_bpe import Vocabulary, ship, vocabulary
 from tallylake.llm.text_arrays import SLICE_BYTES
 
@@ -150,8 +151,9 @@ def in_reverse(text: str, changes: list[dict]) -> list[Edit]:
     return chosen[::-1]
 
 
-def _tree_column(tree: TokenTree) -> dict:
-    return {"chars": tree.chars, "tokens": tree.tokens}
+def _tree_columns(trees: list[TokenTree]) -> dict[str, pa.Array]:
+    lists = [pa.array([getattr(t, k) for t in trees], pa.list_(pa.int64())) for k in ("chars", "tokens")]
+    return {"token_tree": pa.StructArray.from_arrays(lists, names=["chars", "tokens"]), "n_tokens": pa.array([t.total for t in trees], pa.int64())}
 
 
 TREE = StructType().add("chars", ArrayType(LongType())).add("tokens", ArrayType(LongType()))
@@ -165,14 +167,14 @@ def build_trees(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFra
     docs = docs.drop("token_tree", "n_tokens")
     name = ship(docs.sparkSession, ranks_path)
 
-    def built(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(SparkFiles.get(name))
         for batch in batches:
-            trees = trees_of([value or "" for value in batch[text]], words)
-            yield batch.assign(token_tree=[_tree_column(t) for t in trees], n_tokens=[t.total for t in trees])
+            trees = trees_of([value or "" for value in batch.column(text).to_pylist()], words)
+            yield with_columns(batch, _tree_columns(trees))
 
     schema = StructType(docs.schema.fields[:]).add("token_tree", TREE).add("n_tokens", "long")
-    return docs.mapInPandas(built, schema)
+    return docs.mapInArrow(built, schema)
 
 
 def apply_edits(trees: DataFrame, ranks_path: str, edits: str = "edits", text: str = "text") -> DataFrame:
@@ -186,19 +188,17 @@ def apply_edits(trees: DataFrame, ranks_path: str, edits: str = "edits", text: s
     trees = trees.drop("encoded_chars")
     name = ship(trees.sparkSession, ranks_path)
 
-    def changed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(SparkFiles.get(name))
         for batch in batches:
-            texts = [t or "" for t in batch[text]]
-            sums = [TokenTree(*(np.array(t[k], dtype=np.int64) for k in ("chars", "tokens"))) for t in batch["token_tree"]]
-            changes = [in_reverse(t, c) if c is not None else [] for t, c in zip(texts, batch[edits], strict=True)]
+            old = batch.column(text).to_pylist()
+            texts = [t or "" for t in old]
+            kept = batch.column("token_tree")
+            sums = [TokenTree(*(kept.field(k)[i].values.to_numpy().copy() for k in (0, 1))) for i in range(len(texts))]
+            changes = [in_reverse(t, c) if c is not None else [] for t, c in zip(texts, batch.column(edits).to_pylist(), strict=True)]
             encoded = edit_texts(texts, sums, changes, words)
-            kept = [t if c else old for t, c, old in zip(texts, changes, batch[text], strict=True)]
-            yield batch.assign(
-                **{text: kept},
-                token_tree=[_tree_column(t) for t in sums],
-                n_tokens=[t.total for t in sums],
-                encoded_chars=encoded,
-            )
-
-    return trees.mapInPandas(changed, StructType(trees.schema.fields[:]).add("encoded_chars", "long"))
+            now = {text: pa.array([t if c else o for t, c, o in zip(texts, changes, old, strict=True)], pa.string()), **_tree_columns(sums)}
+            others = [now.get(c, batch.column(c)) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(encoded, pa.int64())], names=[*batch.schema.names, "encoded_chars"])
+
+    return trees.mapInArrow(changed, StructType(trees.schema.fields[:]).add("encoded_chars", "long"))
