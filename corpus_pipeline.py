@@ -10,21 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.llm.batches import free_name
 from tallylake.llm.byte_bpe import encode_column
 from tallylake.llm.exact_copies import drop_copies
 from tallylake.llm.mixing import mix_sources
 from tallylake.llm.near_copies import drop_near_copies
-from tallylake.llm.reports import MIX_LEVELS, MIX_WEIGHTS, quality_scores, ranks_path, text_domain
-from tallylake.operators.joins import join_small
+from tallylake.llm.reports import MIX_LEVELS, MIX_WEIGHTS, good_documents, ranks_path, text_domain
 from tallylake.sources.tables import read_table
 from tallylake.sources.workspace import fresh_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = quality_scores(spark, tables_dir, docs)
-    rejected = scores.where("predicted = 0").select("doc_id").distinct().checkpoint()
-    return join_small(docs, rejected, "doc_id", "left_anti").select(docs.columns)
+    return good_documents(spark, tables_dir, docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +37,13 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Choose documents for 80% of the tokens in the target shares, each at most once."""
-    placed = docs.withColumn("domain", text_domain())
-    return mix_sources(placed, MIX_LEVELS, MIX_WEIGHTS, budget_share=0.8, max_epochs=1, seed=1).select(docs.columns)
+    domain = free_name(docs, "domain")
+    levels, weights = [domain, *MIX_LEVELS[1:]], {domain: MIX_WEIGHTS["domain"], "lang": MIX_WEIGHTS["lang"]}
+    # The mix adds columns of its own with these names.
+    renamed = {c: free_name(docs, f"{c}_before") for c in docs.columns if c.lower() in ("tokens", "epochs")}
+    placed = docs.withColumn(domain, text_domain()).withColumnsRenamed(renamed)
+    mixed = mix_sources(placed, levels, weights, budget_share=0.8, max_epochs=1, seed=1)
+    return mixed.drop("tokens", "epochs").withColumnsRenamed({new: c for c, new in renamed.items()}).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
