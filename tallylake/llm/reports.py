@@ -102,9 +102,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose own text scores as good, by a model learnt from the folder's labelled documents."""
-    known = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id").distinct()
-    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(known, "doc_id", "left_semi")
-    model = quality_model(spark, tables_dir, with_statistics(labelled))
+    # Texts are measured before the join with their labels, so that none of them is shuffled.
+    model = quality_model(spark, tables_dir, with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
     copy, score = free_name(docs, "measured_text"), free_name(docs, "score")
     measured = with_statistics(docs.withColumn(copy, F.col("text")), copy, free_name(docs, "statistics"))
     return score_documents(measured, model, score, free_name(docs, "statistics")).where(F.col(score) >= GOOD_SCORE).select(docs.columns)
