@@ -20,6 +20,8 @@ from pyspark.sql.types import StringType
 
 # An optional minus, digits, and optionally a point followed by digits.
 PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+# The same, and the digits before the point may carry commas as thousands separators.
+GROUPED_DECIMAL_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 # An optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal text with an optional sign; digits may sit on either side of the point.
@@ -87,6 +89,15 @@ def trimmed_decimal(c: Column | str, precision: int, scale: int) -> Column:
     return F.when(t.rlike(SIGNED_DECIMAL_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
 
 
+def grouped_decimal(c: Column | str, precision: int, scale: int) -> Column:
+    """Read decimal text such as '1,234.50', ignoring surrounding blanks, as ``decimal(p, s)``.
+
+    Further decimals are rounded, halves away from zero.  Anything else, or a
+    value too large for the type, gives NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(GROUPED_DECIMAL_PATTERN), F.translate(t, ",", "").try_cast(f"decimal({precision},{scale})"))
+
+
 def iso_date(c: Column | str) -> Column:
     """Read 'YYYY-MM-DD' text as a date; impossible dates and other shapes give NULL."""
     c = _col(c)

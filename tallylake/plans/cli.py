@@ -7,6 +7,7 @@ Examples::
     spark-submit tallylake/plans/cli.py backfill --lake s3a://bank-lake --first 2024-01-01 --last 2024-01-31
     spark-submit tallylake/plans/cli.py catch-up --lake s3a://bank-lake
     spark-submit tallylake/plans/cli.py serve --lake s3a://bank-lake --namespace loans
+    spark-submit tallylake/plans/cli.py clean-book --lake s3a://bank-lake --namespace loans
     spark-submit tallylake/plans/cli.py count-folders --input s3a://old/raw/loans --output s3a://old/counts --table loans.tracker
 
 Every command validates its run dates before reading or writing anything.
@@ -39,6 +40,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     serve = sub.add_parser("serve", help="(re)define the tracker table over the stage")
     serve.add_argument("--lake", required=True)
     serve.add_argument("--namespace", required=True)
+    clean = sub.add_parser("clean-book", help="type the landed loans, publish them per run date and serve the table")
+    clean.add_argument("--lake", required=True)
+    clean.add_argument("--namespace", required=True)
+    clean.add_argument("--run-date", help="only this date (default: every landed date)")
     folders = sub.add_parser("count-folders", help="count <input>/<date>/ into <output>/<date>/, wherever they are")
     folders.add_argument("--input", required=True)
     folders.add_argument("--output", required=True)
@@ -52,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     from tallylake.plans.tracker_runs import serve_tracker_table
     from tallylake.sources import lake as lk
     from tallylake.sources.lake import Lake
+    from tallylake.sources.tables import LOAN_EXTRACT_COLUMNS
 
     args = parse_args(sys.argv[1:] if argv is None else argv)
     if getattr(args, "run_date", None) is not None:
@@ -72,6 +78,10 @@ def main(argv: list[str] | None = None) -> None:
         print(tj.catch_up_from_raw(spark, raw, stage, ledger))
     elif args.command == "serve":
         print(serve_tracker_table(spark, lake, args.namespace))
+    elif args.command == "clean-book":
+        dates = [args.run_date] if args.run_date else tj.raw_landed_dates(spark, raw)
+        tj.publish_clean_book(lk.read_raw_dates(spark, raw, dates, LOAN_EXTRACT_COLUMNS), lake.stage(tj.CLEAN_BOOK))
+        print(tj.serve_clean_book(spark, lake, args.namespace))
 
 
 if __name__ == "__main__":

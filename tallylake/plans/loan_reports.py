@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators import clean_book as cb
 from tallylake.operators import loan_book as lb
 from tallylake.operators import lifetime_default as ld
 from tallylake.operators import loan_history as lh
@@ -537,3 +538,11 @@ FROM m
 def loan_lifetime_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely and how soon the loans now on the book end in default, and the balance at stake."""
     return ld.lifetime_default(tb.loan_snapshots(spark, tables_dir))
+
+
+def loan_book_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved each category's outstanding balance from month to month."""
+    return cb.balance_rollforward(_snapshots(spark, tables_dir))
+
+
+LOAN_BOOK_ROLLFORWARD_SQL = cb.BALANCE_ROLLFORWARD_SQL

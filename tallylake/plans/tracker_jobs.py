@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
 from tallylake.operators.active_borrowers import borrower_summaries
+from tallylake.operators.clean_book import CLEAN_BOOK_COLUMNS, clean_rows
 from tallylake.operators.landings import current_rows, landed_dates, latest_landing_list, latest_landings
 from tallylake.operators.tracker import (
     CATEGORY,
@@ -36,6 +37,7 @@ from tallylake.sources import lake as lk
 from tallylake.sources.lake import Lake, validate_run_date
 
 TRACKER = "loan_tracker"
+CLEAN_BOOK = "loan_book"
 # A run-date partition folder in a lake path.
 RUN_DATE_FOLDER = re.compile(r"/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
 
@@ -222,6 +224,30 @@ def publish_version(spark: SparkSession, table: str, counts: DataFrame, dates: S
     spark.catalog.refreshTable(table)
 
 
+def publish_clean_book(landed: DataFrame, stage_root: str) -> None:
+    """Type the rows of landed extracts, one landing per run date, and replace these dates in the clean book.
+
+    Other dates keep their files.  Dates are rebalanced before writing, so a large
+    one is written by many tasks and small ones don't leave many small files."""
+    (
+        clean_rows(landed)
+        .hint("rebalance", F.col("run_date"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", lk.MAX_ROWS_PER_FILE)
+        .partitionBy("run_date")
+        .parquet(stage_root)
+    )
+
+
+def serve_clean_book(spark: SparkSession, lake: Lake, namespace: str) -> str:
+    """(Re)define the table over the clean book and return its name."""
+    cat.create_namespace(spark, namespace, location=lake.catalog(namespace))
+    name = f"{namespace}.loan_book"
+    cat.define_external_table(spark, name, CLEAN_BOOK_COLUMNS, lake.stage(CLEAN_BOOK), partitioned_by=["run_date"])
+    return name
+
+
 def summarize_borrowers(spark: SparkSession, snapshots: DataFrame, summary_root: str) -> list[str]:
     """Store each landed date's borrower summaries, replacing those of these dates only.  Returns the dates."""
     latest = latest_landing_list(snapshots)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.schemas import TRACKER_COLUMNS_DDL
 from tallylake.operators import active_borrowers as ab
+from tallylake.operators.clean_book import CLEAN_BOOK_SQL
 from tallylake.operators.landings import current_rows, landing_rounds
 from tallylake.operators.tracker import CATEGORY, CURRENT_ROWS_SQL, count_changes, daily_counts
 from tallylake.plans import tracker_jobs as tj
@@ -300,3 +301,18 @@ def loan_active_borrowers(spark: SparkSession, tables_dir: str, periods: list[tu
     dates = tj.summarize_borrowers(spark, snapshots, lake.stage("borrower_summaries"))
     summaries = lk.read_stage(spark, lake.stage("borrower_summaries"), ab.SUMMARY_SCHEMA)
     return ab.borrowers_in_periods(summaries, ab.days_back(dates) if periods is None else periods)
+
+
+def loan_clean_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every landing as typed rows, in the order they landed, and read the book through SQL.
+
+    First landings are published together; a later landing then replaces its run date only."""
+    snapshots = tb.loan_snapshots(spark, tables_dir)
+    lake = new_lake(spark)
+    in_turn = [snapshots.join(landed, ["run_date", "landed_at"], "left_semi") for landed in landing_rounds(snapshots)]
+    for landed in in_turn or [snapshots]:
+        tj.publish_clean_book(landed, lake.stage(tj.CLEAN_BOOK))
+    return cat.run_sql(spark, f"SELECT * FROM {tj.serve_clean_book(spark, lake, _namespace(lake))}")
+
+
+LOAN_CLEAN_BOOK_SQL = CLEAN_BOOK_SQL

@@ -28,6 +28,8 @@ CASES = [
     (tr.category_history, tr.CATEGORY_HISTORY_SQL),
     (tr.loan_raw_zone_catch_up, tr.LOAN_RAW_ZONE_CATCH_UP_SQL),
     (tr.landing_reruns, tr.LANDING_RERUNS_SQL),
+    (tr.loan_clean_book, tr.LOAN_CLEAN_BOOK_SQL),
+    (lr.loan_book_rollforward, lr.LOAN_BOOK_ROLLFORWARD_SQL),
     (lr.loan_tracker_normalized, lr.LOAN_TRACKER_NORMALIZED_SQL),
     (lr.loan_category_variants, lr.LOAN_CATEGORY_VARIANTS_SQL),
     (lr.loan_category_share, lr.LOAN_CATEGORY_SHARE_SQL),
