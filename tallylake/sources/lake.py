@@ -248,6 +248,17 @@ def first_line(spark: SparkSession, file: str) -> str | None:
         lines.close()
 
 
+def files_by_header(spark: SparkSession, files: Iterable[str]) -> list[list[str]]:
+    """Files grouped by their first line; files without one are left out."""
+    files = sorted(files)
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in zip(files, pool.map(lambda f: first_line(spark, f), files), strict=True):
+            if header is not None:
+                groups.setdefault(header, []).append(file)
+    return list(groups.values())
+
+
 def read_by_header(
     spark: SparkSession, folders: Mapping[str, str], required: Sequence[str] = (), options: Mapping[str, str] | None = None
 ) -> DataFrame | None:

@@ -9,10 +9,12 @@ exactly-once notification of each new file, and keep the results per date:
 - A ``binaryFile`` stream over the zone lists the new files of each
   micro-batch; only their paths come from the stream.
 - Loan counts (``stream_loan_tracker``): the batch's new files are read once
-  and counted per file and category into a per-file count store (one folder
-  per micro-batch, overwritten on a replay).  Each touched run date is then
-  published as the sum over the files its folder holds now, so a re-landing
-  replaces the old counts and every landed file is read exactly once.  A date
+  and counted per file and category.  The counts are kept in a store keyed by run
+  date; a micro-batch rewrites the entries of the dates it touches and drops
+  those of replaced files, so the store stays as small as the lake's current
+  content.  Each touched run date is then published as the sum over the files
+  its folder holds now, so a re-landing replaces the old counts and every
+  landed file is read exactly once.  A date
   whose files are spread over several micro-batches waits for the last of them;
   one with a zero-byte file stays unpublished until it is landed again.
 - Customer spend (``stream_daily_spend``): each touched load date is
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +44,8 @@ from tallylake.sources import lake as lk
 FILE_KEY_PATTERN = r"(run_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)$"
 FILE_KEY_RE = re.compile(FILE_KEY_PATTERN)
 LANDED_FILES = "*.csv"
-FILE_COUNTS_SCHEMA = "file string, run_date string, loan_category string, count bigint"
+FILE_COUNTS_SCHEMA = "file string, loan_category string, count bigint, batch_id bigint, run_date string"
+FILE_KEYS_SCHEMA = "file string, run_date string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SPEND_SCHEMA = "customerid int, insert_date date, amount_spent decimal(18,5), lines bigint"
 
@@ -93,31 +97,45 @@ def file_key(path: F.Column) -> F.Column:
 
 
 def counted_files(counts_root: str) -> str:
-    """Where the keys of all counted files are kept, files without rows included."""
+    """Where the keys of the counted files are kept, files without rows included."""
     return f"{counts_root}-files"
 
 
-def count_files(spark: SparkSession, raw_root: str, paths: list[str], counts_root: str, batch_id: int) -> None:
-    """Read the given landed files once and store their rows per file and category.
-
-    Files are read per run date, so days whose column order drifted are each
-    bound by their own header."""
-    by_date: dict[str, list[str]] = {}
-    for path in paths:
-        key = FILE_KEY_RE.search(path)
-        by_date.setdefault(key.group(1).split("/")[0] if key else "", []).append(path)
-    partial = None
-    for group in by_date.values():
-        rows = lk.scan_extract_files(spark, group, raw_root, required=("loan_category",))
-        counted = rows.groupBy(
-            file_key(F.col("_metadata.file_path")).alias("file"), "run_date", "loan_category"
-        ).agg(F.count(F.lit(1)).alias("count"))
-        partial = counted if partial is None else partial.unionByName(counted)
-    partial.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
-    keys = sorted({key.group(1) for key in map(FILE_KEY_RE.search, paths) if key})
-    spark.createDataFrame([(k,) for k in keys], "file string").coalesce(1).write.mode("overwrite").parquet(
-        f"{counted_files(counts_root)}/batch_id={batch_id}"
-    )
+def count_files(spark: SparkSession, raw_root: str, paths: list[str], batch_id: int) -> DataFrame:
+    """Read the given landed files once and count their rows per file and category.
+
+    Files that share a header are read together, so days whose column order
+    drifted are each bound by their own header."""
+    partial = [
+        lk.scan_extract_files(spark, group, raw_root, required=("loan_category",))
+        .groupBy(file_key(F.col("_metadata.file_path")).alias("file"), "run_date", "loan_category")
+        .agg(F.count(F.lit(1)).alias("count"))
+        for group in lk.files_by_header(spark, paths)
+    ]
+    return reduce(DataFrame.unionByName, partial).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def replace_counts(
+    spark: SparkSession, raw_root: str, paths: list[str], counts_root: str, dates: list[str], batch_id: int
+) -> None:
+    """Bring the stored counts of the touched run dates up to date with the files they hold now.
+
+    Counts of files that a later landing replaced are dropped, so the store
+    holds no more than the lake's current files.  A replayed micro-batch counts
+    its files again in place of its earlier counts."""
+    new = {key.group(1) for key in map(FILE_KEY_RE.search, paths) if key}
+    kept = sorted({*current_file_keys(spark, raw_root, dates)} - new)
+    for root, schema, added in (
+        (counts_root, FILE_COUNTS_SCHEMA, count_files(spark, raw_root, paths, batch_id)),
+        (counted_files(counts_root), FILE_KEYS_SCHEMA, _keys(spark, sorted(new))),
+    ):
+        stored = lk.read_stage(spark, root, schema).where(F.col("run_date").isin(dates))
+        earlier = join_small(stored, _keys(spark, kept).select("file"), "file", "left_semi")
+        lk.publish_partitions(earlier.select(added.columns).unionByName(added), root, dates, "run_date")
+
+
+def _keys(spark: SparkSession, keys: list[str]) -> DataFrame:
+    return spark.createDataFrame([(k, k.partition("/")[0].partition("=")[2]) for k in keys], FILE_KEYS_SCHEMA)
 
 
 def current_file_keys(spark: SparkSession, raw_root: str, dates: list[str]) -> list[str]:
@@ -140,16 +158,15 @@ def publish_current_counts(
     """Publish each run date as the sum of the stored counts of the files it holds now.
 
     Dates with files that are still to be counted are left for a later micro-batch."""
-    keys = spark.createDataFrame([(k,) for k in current_file_keys(spark, raw_root, dates)], "file string")
-    counted = lk.read_stage(spark, counted_files(counts_root), "file string")
-    date = F.regexp_extract("file", r"^run_date=([^/]+)/", 1)
-    waiting = {r[0] for r in keys.join(counted, "file", "left_anti").select(date).distinct().collect()}
+    keys = _keys(spark, current_file_keys(spark, raw_root, dates))
+    counted = lk.read_stage(spark, counted_files(counts_root), FILE_KEYS_SCHEMA).where(F.col("run_date").isin(dates))
+    waiting = {r[0] for r in keys.join(counted, "file", "left_anti").select("run_date").distinct().collect()}
     dates = [d for d in dates if d not in waiting]
     if not dates:
         return
-    stored = spark.read.schema(FILE_COUNTS_SCHEMA).parquet(counts_root).where(F.col("run_date").isin(dates))
+    stored = lk.read_stage(spark, counts_root, FILE_COUNTS_SCHEMA).where(F.col("run_date").isin(dates))
     counts = (
-        join_small(stored, keys, "file", "left_semi")
+        join_small(stored, keys.select("file"), "file", "left_semi")
         .groupBy("loan_category", "run_date")
         .agg(F.sum("count").cast("bigint").alias("count"))
         .select("loan_category", "count", F.col("run_date").alias("insert_date"))
@@ -172,7 +189,7 @@ def stream_loan_tracker(
     counts_root = f"{checkpoint.rstrip('/')}-file-counts"
 
     def on_files(paths: list[str], dates: list[str], batch_id: int) -> None:
-        count_files(spark, raw_root, paths, counts_root, batch_id)
+        replace_counts(spark, raw_root, paths, counts_root, dates, batch_id)
         publish_current_counts(spark, raw_root, counts_root, stage_root, ledger_root, dates)
 
     watch_files(spark, raw_root, "run_date", on_files, checkpoint, max_files_per_batch=max_files_per_batch)

@@ -105,7 +105,50 @@ def test_a_landing_split_over_micro_batches_is_published_once_it_is_complete(spa
     lk.land_extract(rows, raw, "2024-01-01", max_rows_per_file=2)
     published = []
     publish = lk.publish_partitions
-    monkeypatch.setattr(lk, "publish_partitions", lambda df, *rest: (published.append(df.collect()), publish(df, *rest)))
+
+    def watched(df, root, *rest):
+        if root == stage:
+            published.append(df.collect())
+        publish(df, root, *rest)
+
+    monkeypatch.setattr(lk, "publish_partitions", watched)
     pr.stream_loan_tracker(spark, raw, stage, ledger, os.path.join(scratch_dir, "checkpoint"), max_files_per_batch=1)
     assert [[r["count"] for r in part] for part in published] == [[4]]
     assert counts(spark, stage) == [("HOME", 4, "2024-01-01")]
+
+
+def test_the_count_store_holds_current_files_only(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    raw, stage, ledger = lake.raw("loan_tracker"), lake.stage("loan_tracker"), lake.ledger("loan_tracker")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    sizes = []
+    for n in range(1, 4):
+        land(spark, raw, "2024-01-01", [(str(i), "HOME") for i in range(n)], "")
+        if n == 1:
+            land(spark, raw, "2024-01-02", [("1", "CAR")], "")
+        pr.stream_loan_tracker(spark, raw, stage, ledger, checkpoint)
+        assert counts(spark, stage) == [("CAR", 1, "2024-01-02"), ("HOME", n, "2024-01-01")]
+        stored = {r["file"] for r in spark.read.parquet(checkpoint + "-file-counts-files").collect()}
+        assert stored == set(pr.current_file_keys(spark, raw, ["2024-01-01", "2024-01-02"]))
+        sizes.append(spark.read.parquet(checkpoint + "-file-counts").agg(F.sum("count")).first()[0])
+    assert sizes == [2, 3, 4]
+
+
+def test_a_replayed_micro_batch_changes_no_count(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    raw, stage, ledger = lake.raw("loan_tracker"), lake.stage("loan_tracker"), lake.ledger("loan_tracker")
+    land(spark, raw, "2024-01-01", [("1", "HOME"), ("2", "CAR")], "")
+    files = [f"{raw}/{key}" for key in pr.current_file_keys(spark, raw, ["2024-01-01"])]
+    for batch in (0, 0, 1):
+        pr.replace_counts(spark, raw, files, f"{scratch_dir}/counts", ["2024-01-01"], batch)
+        pr.publish_current_counts(spark, raw, f"{scratch_dir}/counts", stage, ledger, ["2024-01-01"])
+        assert counts(spark, stage) == [("CAR", 1, "2024-01-01"), ("HOME", 1, "2024-01-01")]
+
+
+def test_files_with_another_column_order_are_counted_by_their_own_header(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    raw, stage, ledger = lake.raw("loan_tracker"), lake.stage("loan_tracker"), lake.ledger("loan_tracker")
+    land(spark, raw, "2024-01-01", [("1", "HOME")], "")
+    lk.land_extract(spark.createDataFrame([("CAR", "2")], "loan_category string, loan_id string"), raw, "2024-01-02")
+    pr.stream_loan_tracker(spark, raw, stage, ledger, os.path.join(scratch_dir, "checkpoint"))
+    assert counts(spark, stage) == [("CAR", 1, "2024-01-02"), ("HOME", 1, "2024-01-01")]
