@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallylake.llm import near_copies, near_vectors
+from tallylake.llm import shards as shards_module
 from tallylake.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_column, encode_column
 from tallylake.llm.chat import INSTRUCTIONS, escape, format_chats, order_problem, read_chats, unescape
 from tallylake.llm.components import components
@@ -296,6 +297,29 @@ def test_shard_capacity_is_the_smallest_possible():
         assert cuts[-1] == len(sizes) and largest == smallest_capacity(sizes, shards) == brute(sizes, shards)
 
 
+def test_largest_shard_is_the_smallest_possible_over_groups_of_equal_texts(spark, monkeypatch):
+    # Ranges of 16 keys each, so that many groups share one at first.
+    monkeypatch.setattr(shards_module, "FIRST_BITS", 4)
+    rng = np.random.default_rng(5)
+    for shards, hot in ((2, 1), (7, 1), (7, 900), (40, 30)):
+        texts = ["x" * int(n) + str(i % 300) for i, n in enumerate(rng.integers(1, 60, 700))] + ["hot"] * hot
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = assign_shards(docs, shards, F.length("text"), F.sha2("text", 256)).collect()
+        groups, filled = defaultdict(int), defaultdict(int)
+        for r in rows:
+            groups[hashlib.sha256(r.text.encode()).hexdigest()] += len(r.text)
+            filled[r.shard] += len(r.text)
+        in_order = np.array([groups[k] for k in sorted(groups)])
+        assert max(filled.values()) == smallest_capacity(in_order, shards)
+
+
+def test_shards_leave_columns_of_any_name_alone(spark):
+    names = ["key", "part", "row", "range", "bytes", "offset", "_range", "start"]
+    docs = spark.createDataFrame([(1, *names), (1, *names), (2, *names)], ["doc_id", *names])
+    rows = assign_shards(docs, 3, F.lit(1), F.sha2(F.col("doc_id").cast("string"), 256)).collect()
+    assert len(rows) == 3 and all([r[n] for n in names] == names for r in rows)
+
+
 def test_shards_keep_equal_texts_together_and_number_rows(spark):
     docs = spark.createDataFrame([(i, f"text {i % 400}" if i % 3 else "common") for i in range(2000)], "doc_id long, text string")
     rows = assign_shards(docs, 5, F.length("text"), F.sha2("text", 256)).collect()
