@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ from tallylake.llm.text_arrays import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
-# Longer pieces are merged one by one, all places of a pair at a time.
+# Longer pieces are merged one by one.
 LONGEST_ROW = 128
 # Pieces remembered by a Python worker; the memory starts afresh beyond that.
 REMEMBERED = 150_000
@@ -150,35 +151,41 @@ class Vocabulary:
             merged[inner, place[inner] - 1] = self.pairs.merged(rows[inner, place[inner] - 1], least[inner])
         return out
 
-    def merge_long(self, row: np.ndarray) -> np.ndarray:
-        """Encode one long piece, joining every place of the least pair in a round.
+    @cached_property
+    def joins(self) -> dict[int, int]:
+        """The pair table as a dictionary, for looking up single pairs."""
+        used = self.pairs.keys >= 0
+        return dict(zip(self.pairs.keys[used].tolist(), self.pairs.ids[used].tolist(), strict=True))
 
-        That equals joining them from left to right unless a join brings up a
-        pair of lower rank; then only the leftmost place is joined.
-        """
-        while len(row) > 1:
-            merged = self.pairs.merged(row[:-1], row[1:])
-            least = merged.min()
-            if least == NO_PAIR:
-                break
-            places = np.flatnonzero(merged == least)
-            run = np.concatenate([[0], np.cumsum(np.diff(places) > 1)])
-            first = places[np.searchsorted(run, run)]
-            places = places[(places - first) % 2 == 0]  # places in a row overlap
-            joined = row.copy()
-            joined[places] = least
-            keep = np.ones(len(row), dtype=bool)
-            keep[places + 1] = False
-            after = joined[keep]
-            new = after == least
-            beside = self.pairs.merged(after[:-1], after[1:])[new[:-1] | new[1:]]
-            behind = places[places + 2 < len(row)]
-            ahead = self.pairs.merged(np.full(len(behind), least), row[behind + 2])
-            if min(beside.min(initial=NO_PAIR), ahead.min(initial=NO_PAIR)) < least:
-                after = np.delete(row, places[0] + 1)
-                after[places[0]] = least
-            row = after
-        return row
+    def merge_long(self, row: np.ndarray) -> np.ndarray:
+        """Encode one long piece in time that grows little faster than its length.
+
+        The tokens form a chain, and a heap yields the leftmost pair of least
+        rank; a join looks up its two new neighbours only."""
+        size, none, find = len(row), int(NO_PAIR), self.joins.get
+        ids, ranks = row.tolist(), [*self.pairs.merged(row[:-1], row[1:]).tolist(), none]
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        heap = [rank * size + at for at, rank in enumerate(ranks) if rank < none]
+        heapify(heap)
+        while heap:
+            least, at = divmod(heappop(heap), size)
+            if ranks[at] != least:  # a neighbour was joined meanwhile
+                continue
+            gone = after[at]
+            ids[at], ids[gone], ranks[gone], ranks[at] = least, -1, none, none
+            following, preceding = after[gone], before[at]
+            after[at] = following
+            if following < size:
+                before[following] = at
+                ranks[at] = find(least << 32 | ids[following], none)
+                if ranks[at] < none:
+                    heappush(heap, ranks[at] * size + at)
+            if preceding >= 0:
+                ranks[preceding] = find(ids[preceding] << 32 | least, none)
+                if ranks[preceding] < none:
+                    heappush(heap, ranks[preceding] * size + preceding)
+        merged = np.array(ids, dtype=np.int32)
+        return merged[merged >= 0]
 
     def learn_pieces(self, pieces: list[str]) -> None:
         """Encode new distinct pieces and remember their ids."""

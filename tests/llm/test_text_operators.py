@@ -297,6 +297,17 @@ def test_shard_capacity_is_the_smallest_possible():
         assert cuts[-1] == len(sizes) and largest == smallest_capacity(sizes, shards) == brute(sizes, shards)
 
 
+def test_long_runs_of_letters_get_the_ids_of_tiktoken():
+    with open(ranks_path(), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    reference = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, words = random.Random(3), Vocabulary(ranks_path())
+    texts = ["a" * 100_000, "".join(rng.choices("etaoin", k=50_000)), "ab" * 777, "=" * 1001]
+    texts += ["".join(rng.choices("abcdeé", k=rng.randint(120, 400))) for _ in range(200)]
+    for text in texts:
+        assert words.encode([text])[0].tolist() == reference.encode_ordinary(text)
+
+
 def test_largest_shard_is_the_smallest_possible_over_groups_of_equal_texts(spark, monkeypatch):
     # Ranges of 16 keys each, so that many groups share one at first.
     monkeypatch.setattr(shards_module, "FIRST_BITS", 4)
