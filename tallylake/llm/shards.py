@@ -9,8 +9,6 @@ themselves allow, while the driver never holds more than some ranges per cut.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -131,7 +129,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, digest: Column, ro
     parts = keyed.groupBy("key", "part").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows")).checkpoint()
     starts = shard_starts(parts.groupBy("key").agg(F.sum("bytes").alias("bytes")), shards)
     place = {
-        "shard": reduce(Column.__add__, [(F.col("key") >= s).cast("int") for s in starts], F.lit(0)),
+        "shard": F.size(F.filter(F.lit(starts).cast("array<long>"), lambda start: start <= F.col("key"))),
         "range": F.shiftright("key", KEY_BITS - FIRST_BITS),
     }
     where = [*place, "part"]
