@@ -4,8 +4,9 @@ Loans are identified by ``loan_id`` (NULL ids are ignored) and the calendar is
 the list of landed run dates: the previous date of D is the greatest landed
 date before D.  Comparisons between D and its previous date move the earlier
 date's rows onto D with a join against the small date calendar (broadcast when
-its list is short, see ``landed_date_steps``), then compare
-by grouping or equi-joins, so no per-loan group is ever collected into one task.
+its list is short, see ``landed_date_steps``) and compare by grouping.  Reports
+that follow a loan over time put its distinct states in date order instead, at
+most a few per landed date.
 """
 
 from __future__ import annotations
@@ -105,24 +106,22 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
     """Roll-rate matrix: loans moving between statuses from P to the next landed date D.
 
     Only loans with exactly one distinct status (NULL counts as a value) on
-    both days take part; staying in a status is a transition too."""
+    both days take part; staying in a status is a transition too.  Each loan's
+    distinct statuses are put in date order once, and every date looks back one step."""
     latest = latest_landing_list(snapshots)
-    statuses = _loans(snapshots, latest).select("loan_id", "run_date", "loan_status").distinct()
-    single = (
-        statuses.groupBy("loan_id", "run_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.first("loan_status").alias("status"))
-        .where(F.col("n") == 1)
-        .drop("n")
-    )
-    before = single.join(_next_date_map(landed_date_steps(snapshots, latest)), "run_date").select(
-        "loan_id", F.col("next_date").alias("run_date"), F.col("status").alias("from_status")
-    )
-    return (
-        single.withColumnRenamed("status", "to_status")
-        .join(before, ["loan_id", "run_date"])
-        .groupBy("run_date", "from_status", "to_status")
-        .agg(F.count(F.lit(1)).alias("loans"))
-    )
+    steps = landed_date_steps(snapshots, latest).select("run_date", "date_index")
+    statuses = _loans(snapshots, latest).join(steps, "run_date").select("loan_id", "date_index", "loan_status").distinct()
+    by_date = Window.partitionBy("loan_id").orderBy("date_index")
+    today, before = by_date.rangeBetween(0, 0), by_date.rangeBetween(-1, -1)
+    moves = statuses.select(
+        "date_index",
+        F.first("loan_status").over(before).alias("from_status"),
+        F.col("loan_status").alias("to_status"),
+        F.count(F.lit(1)).over(today).alias("statuses"),
+        F.count(F.lit(1)).over(before).alias("statuses_before"),
+    ).where("statuses = 1 AND statuses_before = 1")
+    counts = moves.groupBy("date_index", "from_status", "to_status").agg(F.count(F.lit(1)).alias("loans"))
+    return counts.join(steps, "date_index").select("run_date", "from_status", "to_status", "loans")
 
 
 def vintage_cohort(snapshots: DataFrame) -> DataFrame:

@@ -53,3 +53,9 @@ def test_label_folding_runs_in_python_only_after_aggregation(spark, tables_small
     python_at = plan.index("ArrowEvalPython")
     assert "functions=[count(1)]" in plan[python_at:]
     assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("run", [lr.loan_status_transitions, lr.loan_status_transition_rates], ids=lambda f: f.__name__)
+def test_loan_histories_are_grouped_by_hash_and_not_joined_with_themselves(spark, tables_small, run):
+    plan = explain_text(run(spark, tables_small), "simple")
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
