@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallylake.sources.workspace import checkpoint_root
+from tallylake.sources.workspace import checkpoint_root, session_setting
 
 # CSV writer options that keep every value as it was: quotes are doubled inside
 # quoted fields, and leading or trailing blanks are not trimmed.
@@ -72,6 +72,8 @@ LEDGER_SCHEMA = "insert_date string, job string, landed_at timestamp_ntz, commit
 
 # Rows of a landed CSV file.  Readers take each file in one task.
 MAX_ROWS_PER_FILE = 1_000_000
+# Dates whose CSV files one task writes side by side; it sorts the rows of any further dates.
+MAX_OPEN_DATES = 400
 
 
 class RunDateError(ValueError):
@@ -156,17 +158,19 @@ def land_extracts(
     overwrite replaces each written date's folder and leaves the others.  Rows
     are not shuffled: each task writes the dates it holds, so input clustered by
     date (as daily extracts are) gives a few files per date, and no file exceeds
-    ``max_rows_per_file`` rows."""
+    ``max_rows_per_file`` rows.  Nor are they sorted: a task keeps one file open
+    per date and writes rows as they come, so it never holds them in memory."""
     text_columns = [F.col(c).cast("string").alias(c) for c in extracts.columns if c != date_column]
-    (
-        extracts.select(*text_columns, date_column)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
-        .partitionBy(date_column)
-        .csv(raw_root)
-    )
+    with session_setting(extracts.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_DATES)):
+        (
+            extracts.select(*text_columns, date_column)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", max_rows_per_file)
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**CSV_WRITE_OPTIONS)
+            .partitionBy(date_column)
+            .csv(raw_root)
+        )
 
 
 def refuse_zero_byte_files(spark: SparkSession, paths: str | Sequence[str]) -> None:
