@@ -24,21 +24,34 @@ CLEAN_BOOK_COLUMNS = (
 MOVEMENTS = ["added", "removed", "changed", "reclassified"]
 
 
-def with_normalized_category(rows: DataFrame) -> DataFrame:
+def with_normalized_category(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``rows`` with spelling variants of a category folded together; NULL stays NULL.
 
-    Each spelling is normalised once, in Python, and joined back to the rows."""
+    Each spelling is normalised once, in Python, and joined back to the rows.
+    ``source`` may name the rows that ``rows`` were made from, to find the spellings there."""
     checkpoint_root(rows.sparkSession)
-    spellings = rows.select(F.col(CATEGORY).alias("spelling")).where("spelling IS NOT NULL").distinct()
+    spellings = (rows if source is None else source).select(F.col(CATEGORY).alias("spelling")).where("spelling IS NOT NULL").distinct()
     names = spellings.select("spelling", normalize_label("spelling").alias("normalized")).checkpoint()
     joined = join_small(rows, names, rows[CATEGORY] == names["spelling"], "left")
     return joined.select(*[F.col("normalized").alias(c) if c == CATEGORY else rows[c] for c in rows.columns])
 
 
+def distinct_by_date(landed: DataFrame) -> DataFrame:
+    """Rows without exact repeats, clustered by run date.
+
+    One shuffle both brings repeats together and gathers the dates for writing:
+    rows are dealt out in ranges of date and row hash, so all tasks get about as
+    many, a large date has several tasks and small dates share one."""
+    # A short hash adds little to the shuffle and still cuts a date finely enough.
+    row_hash = F.pmod(F.xxhash64(*landed.columns), F.lit(4096))
+    dealt = landed.withColumn("row_hash", row_hash).repartitionByRange("run_date", "row_hash")
+    return dealt.distinct().drop("row_hash")
+
+
 def clean_rows(landed: DataFrame) -> DataFrame:
     """Typed rows of extracts, one landing per run date; exact repeats within a date give one row.
 
-    Amounts may carry thousands separators.  Text that can't be read and
+    The rows come clustered by run date, ready to be written by date.  Amounts may carry thousands separators.  Text that can't be read and
     numbers too large for their column give NULL."""
     term = F.trim("term_months")
     typed = {
@@ -49,7 +62,7 @@ def clean_rows(landed: DataFrame) -> DataFrame:
         "opened_on": iso_or_day_first_date(F.trim("opened_on")),
     }
     names = [c.split()[0] for c in CLEAN_BOOK_COLUMNS.split(", ")]
-    return with_normalized_category(landed.distinct()).withColumns(typed).select(names)
+    return with_normalized_category(distinct_by_date(landed), landed).withColumns(typed).select(names)
 
 
 def month_bounds(snapshots: DataFrame) -> list[tuple[str, str, str]]:

@@ -227,11 +227,10 @@ def publish_version(spark: SparkSession, table: str, counts: DataFrame, dates: S
 def publish_clean_book(landed: DataFrame, stage_root: str) -> None:
     """Type the rows of landed extracts, one landing per run date, and replace these dates in the clean book.
 
-    Other dates keep their files.  Dates are rebalanced before writing, so a large
+    Other dates keep their files.  The clean rows come clustered by date, so a large
     one is written by many tasks and small ones don't leave many small files."""
     (
         clean_rows(landed)
-        .hint("rebalance", F.col("run_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", lk.MAX_ROWS_PER_FILE)

@@ -13,6 +13,7 @@ from tallylake.plans import cli
 from tallylake.plans import tracker_jobs as tj
 from tallylake.sources import lake as lk
 from tallylake.sources.tables import LOAN_EXTRACT_COLUMNS
+from tests.oracle import explain_text
 
 LANDED = ", ".join(f"{c} string" for c in (*LOAN_EXTRACT_COLUMNS, "run_date")) + ", landed_at timestamp_ntz"
 
@@ -61,6 +62,15 @@ def test_a_later_landing_replaces_its_run_date_only(spark, scratch_dir):
     assert table.schema == spark.createDataFrame([], cb.CLEAN_BOOK_COLUMNS).schema
 
 
+def test_repeats_and_dates_are_brought_together_by_one_shuffle(spark):
+    rows = [loan(str(i % 50), f"2024-01-0{1 + i % 3}") for i in range(300)]
+    found = cb.distinct_by_date(spark.createDataFrame(rows, LANDED))
+    assert explain_text(found, "simple").count("Exchange") == 1
+    assert sorted((r["loan_id"], r["run_date"]) for r in found.collect()) == sorted({(r[0], r[-2]) for r in rows})
+    plan = explain_text(cb.clean_rows(spark.createDataFrame(rows, LANDED)), "simple")
+    assert plan.count("Exchange rangepartitioning(run_date") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_the_command_line_types_the_raw_zone(spark, scratch_dir):
     raw = lk.Lake(scratch_dir).raw(tj.TRACKER)
     for date, amount in (("2024-01-01", "1,000.00"), ("2024-01-02", "n/a")):
