@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from tallylake.llm.batches import with_columns
 from tallylake.llm.text_arrays import slices, word_hashes, words
 
 # Kinds of bytes whose shares of a text are measured.
@@ -165,6 +166,19 @@ def score_documents(measured: DataFrame, model: Discriminant, name: str = "score
     return measured.mapInArrow(scored, StructType([measured.schema[c] for c in others]).add(name, "double"))
 
 
+def score_texts(docs: DataFrame, model: Discriminant, text: str = "text", name: str = "score") -> DataFrame:
+    """Add every row's score, measured from its whole text in the same pass.
+
+    Texts go to one Python worker per task and only once.  A null text counts as empty."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch, text):
+                yield with_columns(rows, {name: pa.array(model.score(document_statistics(data, offsets)))})
+
+    return docs.mapInArrow(scored, StructType(list(docs.schema)).add(name, "double"))
+
+
 def held_out(row_id: str = "doc_id") -> Column:
     """A fifth of the documents, chosen by id, that the model never learns from."""
     return F.coalesce(F.crc32(F.col(row_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))

@@ -23,7 +23,7 @@ from tallylake.llm.mixing import mix_sources
 from tallylake.llm.near_copies import link_near_copies
 from tallylake.llm.near_vectors import link_vectors
 from tallylake.llm.personal_data import KINDS, mark_personal_data
-from tallylake.llm.quality import Discriminant, fit, held_out, score_documents, with_statistics
+from tallylake.llm.quality import Discriminant, fit, held_out, score_documents, score_texts, with_statistics
 from tallylake.llm.shards import assign_shards
 from tallylake.llm.token_counts import apply_edits, build_trees
 from tallylake.sources.tables import read_table
@@ -102,11 +102,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose own text scores as good, by a model learnt from the folder's labelled documents."""
-    # Texts are measured before the join with their labels, so that none of them is shuffled.
-    model = quality_model(spark, tables_dir, with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
-    copy, score = free_name(docs, "measured_text"), free_name(docs, "score")
-    measured = with_statistics(docs.withColumn(copy, F.col("text")), copy, free_name(docs, "statistics"))
-    return score_documents(measured, model, score, free_name(docs, "statistics")).where(F.col(score) >= GOOD_SCORE).select(docs.columns)
+    # Texts are measured before the join with their labels, so that none of them is shuffled.  The
+    # checkpoint keeps measuring and fitting apart, so that a task needs one Python worker at a time.
+    checkpoint_root(spark)
+    measured = with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text")).checkpoint()
+    score = free_name(docs, "score")
+    scored = score_texts(docs, quality_model(spark, tables_dir, measured), name=score)
+    return scored.where(F.col(score) >= GOOD_SCORE).select(docs.columns)
 
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:

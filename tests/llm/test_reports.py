@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallylake.llm.chat import INSTRUCTIONS, format_chats, read_chats, run_turns
 from tallylake.llm.personal_data import find_personal_data, mark_personal_data
-from tallylake.llm.reports import formatted_chats, personal_data_spans, quality_scores, ranks_path
+from tallylake.llm.reports import formatted_chats, good_documents, personal_data_spans, quality_scores, ranks_path
 from tallylake.llm.token_counts import apply_edits, build_trees
 from tests.llm.odd_documents import LARGE_ID, as_tables, odd_documents, random_texts, sorted_rows
 
@@ -156,3 +156,17 @@ def test_quality_without_anything_to_learn(spark, labelled, scratch_dir):
     as_tables(docs.limit(0), empty)
     assert quality_scores(spark, empty).count() == 0
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_good_documents_pass_through_one_python_step(spark, scratch_dir):
+    """Each Python step in a stage costs every task a worker's memory.  Texts and labels are made up for the test."""
+    plain, noisy = "The ferry left the harbour at {0}, and {1} people watched it go.", "BUY {0} NOW!!! $$$ ||| {1} {1} {1} ###"
+    rows = [(i, (plain if i % 2 else noisy).format(i, i * 7 % 11) * (1 + i % 3), i % 5) for i in range(60)] + [(60, None, 0), (61, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").where("doc_id < 60").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = good_documents(spark, scratch_dir, docs)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    good = {r["doc_id"] for r in quality_scores(spark, scratch_dir).where("predicted = 1").collect()}
+    assert set(range(1, 60, 2)) <= good
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] in good]
